@@ -1,0 +1,20 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Row bound under which a dimension table is shipped to every task.
+DEFAULT_BROADCAST_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for a broadcast join only after checking that it is small.
+
+    The check runs a bounded count (at most ``max_rows + 1`` rows are read).
+    Beyond the bound the frame is returned unchanged and Spark plans a
+    shuffle join, which AQE may still turn into a broadcast at run time.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
