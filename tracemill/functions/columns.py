@@ -27,7 +27,7 @@ def ntz_from_epoch_ns(ns: Column) -> Column:
     Built on a zone-less epoch so the result does not depend on the session
     time zone.
     """
-    return F.timestampadd("MICROSECOND", ns_to_micros(ns),
+    return F.timestamp_add("MICROSECOND", ns_to_micros(ns),
                           F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
 
