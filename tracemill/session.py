@@ -73,7 +73,10 @@ def work_dir(spark: SparkSession, job: str) -> str:
     """
     base = checkpoint_dir(spark)
     if not base:
-        raise RuntimeError(
-            "no output path given and spark.checkpoint.dir is unset; "
-            "pass an output path or configure a shared checkpoint folder")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "no output path given and spark.checkpoint.dir is unset; "
+                "pass an output path or configure a shared checkpoint folder")
+        # a single-machine session may keep its files on the local disk
+        base = ensure_checkpoint_dir(spark)
     return f"{base.rstrip('/')}/tracemill/{job}/{uuid.uuid4().hex}"
