@@ -22,6 +22,10 @@ from tracemill.functions.columns import ms_text_from_ns
 
 REJECTION_REASONS = ["no_spans", "no_root", "no_thread_id", "bad_root_input", "bad_metadata",
                      "wrapper_children", "no_llm_output", "bad_tool_input"]
+EVENT_SCHEMA = ("trace_id string, span_id string, case_id string, identity_id string, time_timestamp string, "
+                "concept_instance string, concept_name string, org_resource string, message string, "
+                "time_finished string, duration bigint, model string, input_tokens bigint, response_tokens bigint, "
+                "tool string")
 EVENT_COLUMNS = ["trace_id", "span_id", "case_id", "identity_id", "time_timestamp", "concept_instance",
                  "concept_name", "org_resource", "message", "time_finished", "duration", "model", "input_tokens",
                  "response_tokens", "tool"]
