@@ -124,30 +124,33 @@ def inventory_snapshot(menu: DataFrame, resolved: DataFrame) -> DataFrame:
 REPLAY_SCHEMA = ("kind string, thread_id string, command_id long, order_id long, tool string, applied boolean, "
                  "status_after string, total_after double, allocated boolean, units long, item string, stock long, "
                  "from_status string, to_status string, ts timestamp")
-_NULL_ROW = {"command_id": None, "order_id": None, "tool": None, "applied": None, "status_after": None,
-             "total_after": None, "allocated": None, "units": None, "item": None, "stock": None,
-             "from_status": None, "to_status": None, "ts": None}
+_FIELDS = [c.split()[0] for c in REPLAY_SCHEMA.split(", ")]
+_POS = {name: i for i, name in enumerate(_FIELDS)}
 
 
 def _replay_thread(cmds: pd.DataFrame, store: pd.DataFrame, menu_rows, full: bool) -> pd.DataFrame:
-    """Fold one conversation's commands in order; returns command, stock, order and audit rows."""
+    """Fold one conversation's commands in order; returns command, stock, order, deduction and audit rows."""
     if cmds.empty:
-        return pd.DataFrame(columns=[c.split()[0] for c in REPLAY_SCHEMA.split(", ")])
+        return pd.DataFrame(columns=_FIELDS)
     thread = cmds["thread_id"].iloc[0]
     menu_stock = {n: int(s) for n, _, s, _ in menu_rows}
     stock = dict(menu_stock)
     orders: dict[int, dict] = {}
-    for r in store.sort_values(["order_id", "line_id"], na_position="first").itertuples(index=False):
-        o = orders.setdefault(int(r.order_id), {"status": r.status, "total": float(r.total), "ts": r.last_modified,
-                                                "lines": [], "changed": False})
-        if pd.notna(r.line_id):
-            o["lines"].append((r.name, int(r.quantity)))
-    out = []
+    st = store.sort_values(["order_id", "line_id"], na_position="first")
+    for oid, status, total, lm, line_id, name, qty in zip(
+            st["order_id"].tolist(), st["status"].tolist(), st["total"].tolist(), st["last_modified"].tolist(),
+            st["line_id"].tolist(), st["name"].tolist(), st["quantity"].tolist()):
+        o = orders.setdefault(int(oid), {"status": status, "total": float(total), "ts": lm, "lines": [],
+                                         "changed": False})
+        if line_id is not None and line_id == line_id:
+            o["lines"].append((name, int(qty)))
+    out: list[list] = []
 
     def emit(**kw):
-        row = dict(_NULL_ROW)
-        row.update(kw)
-        row["thread_id"] = thread
+        row = [None] * len(_FIELDS)
+        row[_POS["thread_id"]] = thread
+        for k, v in kw.items():
+            row[_POS[k]] = v
         out.append(row)
 
     def move(oid, o, to, ts, cmd_id):
@@ -174,27 +177,31 @@ def _replay_thread(cmds: pd.DataFrame, store: pd.DataFrame, menu_rows, full: boo
         for name, qty in per_item.items():
             emit(kind="deduct", command_id=cid, order_id=oid, item=name, units=qty)
 
-    cmds = cmds.sort_values(["seq", "command_id"])
-    for c in cmds.itertuples(index=False):
-        tool, cid, ts = c.tool, int(c.command_id), c.ts
+    def missing(v):
+        return v is None or v != v
+
+    c = cmds.sort_values(["seq", "command_id"])
+    cols = ["tool", "command_id", "ts", "order_id", "item_name", "stock_value", "outcome", "percent"]
+    for tool, cid, ts, ref_id, item_name, stock_value, outcome, percent in zip(*[c[k].tolist() for k in cols]):
+        cid = int(cid)
         if tool == "reset_inventory":
             stock = dict(menu_stock)
             emit(kind="command", command_id=cid, tool=tool, applied=True, ts=ts)
             continue
         if tool == "set_item_stock":
-            ok = c.item_name in menu_stock
-            if ok:
-                stock[c.item_name] = int(c.stock_value) if pd.notna(c.stock_value) else stock[c.item_name]
+            ok = item_name in menu_stock
+            if ok and not missing(stock_value):
+                stock[item_name] = int(stock_value)
             emit(kind="command", command_id=cid, tool=tool, applied=ok, ts=ts)
             continue
-        oid = None if pd.isna(c.order_id) else int(c.order_id)
+        oid = None if missing(ref_id) else int(ref_id)
         o = orders.get(oid) if oid is not None else None
         if not full:
             if tool != "update_stock":
                 continue
             res = deduct(o["lines"]) if o is not None else None
             if res is not None:
-                stock, units = res
+                stock = res[0]
             emit(kind="command", command_id=cid, order_id=oid, tool=tool, allocated=res is not None,
                  units=res[1] if res is not None else 0, ts=ts)
             continue
@@ -217,15 +224,15 @@ def _replay_thread(cmds: pd.DataFrame, store: pd.DataFrame, menu_rows, full: boo
                     move(oid, o, "inventory_issues", ts, cid)
         elif tool == "prepare_order":
             if o["status"] == "inventory_confirmed" and move(oid, o, "in_preparation", ts, cid):
-                move(oid, o, "completed" if c.outcome is True else "preparation_error", ts, cid)
+                move(oid, o, "completed" if outcome is True else "preparation_error", ts, cid)
                 applied = True
         elif tool == "remake_order_item":
-            wanted = c.item_name.lower() if isinstance(c.item_name, str) else None
+            wanted = item_name.lower() if isinstance(item_name, str) else None
             if wanted is not None and any(n == wanted for n, _ in o["lines"]):
-                applied = move(oid, o, "completed", ts, cid) if c.outcome is True else True
+                applied = move(oid, o, "completed", ts, cid) if outcome is True else True
         elif tool in ("calculate_total", "offer_partial_refund"):
             default = DEFAULT_DISCOUNT_PERCENT if tool == "calculate_total" else DEFAULT_PARTIAL_REFUND_PERCENT
-            p = default if pd.isna(c.percent) else int(c.percent)
+            p = default if missing(percent) else int(percent)
             o["total"] = o["total"] - o["total"] * (p / 100)
             o["ts"], o["changed"] = ts, True
             applied = True
@@ -242,7 +249,7 @@ def _replay_thread(cmds: pd.DataFrame, store: pd.DataFrame, menu_rows, full: boo
     for oid, o in orders.items():
         emit(kind="order", order_id=oid, status_after=o["status"], total_after=o["total"], ts=o["ts"],
              applied=o["changed"])
-    return pd.DataFrame(out)
+    return pd.DataFrame(out, columns=_FIELDS)
 
 
 def replay_threads(resolved: DataFrame, orders: DataFrame, lines: DataFrame, menu: DataFrame,
@@ -268,6 +275,11 @@ def replay_threads(resolved: DataFrame, orders: DataFrame, lines: DataFrame, men
     def fn(c: pd.DataFrame, s: pd.DataFrame) -> pd.DataFrame:
         return _replay_thread(c, s, menu_rows, full)
 
+    # An explicit partition count keeps adaptive execution from merging all
+    # conversations into one Python task; both sides share the partitioning.
+    n = int(cmds.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cmds = cmds.repartition(n, "thread_id")
+    store = store.repartition(n, "thread_id")
     return cmds.groupBy("thread_id").cogroup(store.groupBy("thread_id")).applyInPandas(fn, REPLAY_SCHEMA)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracemill.operators import traces as tr
-from tracemill.session import work_dir
+from tracemill.session import cut_lineage, work_dir
 from tracemill.sources import eventlog_io
 from tracemill.sources.tables import read_table
 
@@ -22,7 +22,7 @@ def _norm(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _walked(spark: SparkSession, folder: str) -> DataFrame:
-    return tr.walk(_norm(spark, folder))
+    return cut_lineage(spark, tr.walk(_norm(spark, folder)))
 
 
 def run_trace_store_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,7 +88,6 @@ def flatten_traces(spark: SparkSession, traces: DataFrame, out_dir: str) -> dict
     """Flatten traces, write the event log (parquet and ordered CSV), rejections and the summary."""
     base = out_dir.rstrip("/")
     paths = {n: f"{base}/{n}" for n in ["walked", "events", "event_log_csv", "rejected", "summary"]}
-    walked = tr.walk(tr.normalize_traces(traces)).drop("sp", "agents")
     tr.walk(tr.normalize_traces(traces)).write.mode("error").parquet(paths["walked"])
     w = spark.read.parquet(paths["walked"])
     tr.event_log(w).write.mode("error").parquet(paths["events"])
@@ -96,7 +95,6 @@ def flatten_traces(spark: SparkSession, traces: DataFrame, out_dir: str) -> dict
     eventlog_io.write_log_csv(ev, paths["event_log_csv"], order=["time_timestamp", "trace_id", "pos"])
     tr.rejected(w).write.mode("error").parquet(paths["rejected"])
     tr.ingest_summary(w).write.mode("error").parquet(paths["summary"])
-    del walked
     return paths
 
 

@@ -80,3 +80,15 @@ def work_dir(spark: SparkSession, job: str) -> str:
         # a single-machine session may keep its files on the local disk
         base = ensure_checkpoint_dir(spark)
     return f"{base.rstrip('/')}/tracemill/{job}/{uuid.uuid4().hex}"
+
+
+def cut_lineage(spark: SparkSession, df):
+    """Materialise ``df`` in the shared checkpoint folder and continue from the stored copy.
+
+    Used after expensive per-row expressions (the span-tree walk): later
+    filters would otherwise be pushed below them and re-evaluate them once per
+    reference. A lost executor re-reads the stored copy instead of recomputing.
+    """
+    if not checkpoint_dir(spark):
+        work_dir(spark, "checkpoint")
+    return df.checkpoint(eager=True)
