@@ -9,7 +9,7 @@ variants, not on the number of events.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracemill.functions.columns import parse_ms_text
@@ -43,15 +43,27 @@ def ocdfg_nodes(links: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("links")))
 
 
+OBJECT_BUCKET = "_object_bucket"
+
+
 def _object_events(links: DataFrame) -> DataFrame:
-    # an object meets an event once, whatever the qualifier
-    return links.dropDuplicates(["ocel_object_id", "ocel_event_id"])
+    """An object meets an event once, whatever the qualifier.
+
+    Repeated (object, event) links are adjacent in the object order, so a
+    ``lag`` over the per-object window drops them without an aggregation.
+    """
+    b = links.withColumn(OBJECT_BUCKET, object_bucket())
+    w = Window.partitionBy("ocel_object_id", OBJECT_BUCKET).orderBy(*OBJECT_ORDER)
+    return (b.withColumn("_prev_ev", F.lag("ocel_event_id").over(w))
+            .where(F.col("_prev_ev").isNull() | (F.col("_prev_ev") != F.col("ocel_event_id")))
+            .drop("_prev_ev"))
 
 
 def ocdfg_edges(links: DataFrame) -> DataFrame:
     """Directly-follows pairs per object; aggregated per (object type, source, target)."""
-    seq = with_neighbours(_object_events(links), "ocel_object_id", OBJECT_ORDER, object_bucket(),
-                          carry=["activity", "ocel_event_id", "ocel_time"], prev_col=None)
+    seq = with_neighbours(_object_events(links), "ocel_object_id", OBJECT_ORDER, OBJECT_BUCKET,
+                          carry=["activity", "ocel_event_id", "ocel_time"], prev_col=None,
+                          summary_source=links.withColumn(OBJECT_BUCKET, object_bucket()))
     occ = seq.where(F.col("_next").isNotNull()).select(
         "object_type", F.col("activity").alias("source"), F.col("_next.activity").alias("target"),
         "ocel_object_id", F.col("ocel_event_id").alias("a"), F.col("_next.ocel_event_id").alias("b"),
@@ -67,7 +79,8 @@ def ocdfg_edges(links: DataFrame) -> DataFrame:
 def ocdfg_endpoints(links: DataFrame) -> DataFrame:
     """Start and end activities of objects (partial aggregation per object)."""
     order_key = F.struct(*[F.col(c) for c in OBJECT_ORDER])
-    ends = (_object_events(links).groupBy("ocel_object_id", "object_type")
+    # repeated links of an event cannot change an object's first or last event
+    ends = (links.groupBy("ocel_object_id", "object_type")
             .agg(F.min_by("activity", order_key).alias("start"), F.max_by("activity", order_key).alias("end")))
     both = ends.select("object_type", F.inline(F.array(
         F.struct(F.col("start").alias("activity"), F.lit("start").alias("kind")),
@@ -78,7 +91,7 @@ def ocdfg_endpoints(links: DataFrame) -> DataFrame:
 def flatten_by_type(links: DataFrame, object_type: str) -> DataFrame:
     """Each object of ``object_type`` becomes a case; position ranks its events."""
     mine = _object_events(links.where(F.col("object_type") == F.lit(object_type)))
-    ranked = with_position(mine, "ocel_object_id", OBJECT_ORDER, object_bucket())
+    ranked = with_position(mine, "ocel_object_id", OBJECT_ORDER, OBJECT_BUCKET)
     return ranked.select(F.col("ocel_object_id").alias("case_id"), F.col("ocel_event_id").alias("event_id"),
                          "activity", "ocel_time", "position")
 

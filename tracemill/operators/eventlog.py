@@ -14,7 +14,7 @@ conversation is not sorted in a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracemill.functions.columns import nullif_empty, parse_ms_text
@@ -34,17 +34,23 @@ def dedup_log(log: DataFrame) -> DataFrame:
     return log.dropDuplicates(["identity_id"])
 
 
+def _typed_with_bucket(log: DataFrame) -> DataFrame:
+    return type_events(log.withColumn(CASE_BUCKET, hour_of_ms_text())
+                       .withColumn("message", nullif_empty(F.col("message"))))
+
+
 def prepare_log(log: DataFrame) -> DataFrame:
     """De-duplicate, turn empty messages into NULL, and type every event.
 
-    The result is clustered by ``(case_id, hour)``, which the later
-    per-case windows reuse without another shuffle.
+    Copies share case, time and id, so they are adjacent in the per-case
+    order; a ``lag`` over the same window that later finds neighbours drops
+    them without an extra aggregation or sort.
     """
-    df = (log.withColumn(CASE_BUCKET, hour_of_ms_text())
-          .repartition("case_id", CASE_BUCKET)
-          .dropDuplicates(["case_id", CASE_BUCKET, "identity_id"])
-          .withColumn("message", nullif_empty(F.col("message"))))
-    return type_events(df)
+    typed = _typed_with_bucket(log)
+    w = Window.partitionBy("case_id", CASE_BUCKET).orderBy(*LOG_ORDER)
+    return (typed.withColumn("_prev_id", F.lag("identity_id").over(w))
+            .where(F.col("_prev_id").isNull() | (F.col("_prev_id") != F.col("identity_id")))
+            .drop("_prev_id"))
 
 
 def type_events(df: DataFrame) -> DataFrame:
@@ -67,10 +73,12 @@ def type_events(df: DataFrame) -> DataFrame:
             .withColumn("object_id_message", F.concat(msg_type, F.lit("_"), F.col("identity_id"))))
 
 
-def with_case_neighbours(typed: DataFrame) -> DataFrame:
+def with_case_neighbours(typed: DataFrame, raw_log: DataFrame | None = None) -> DataFrame:
     """Add ``_next`` and ``_prev`` structs of the same case's adjacent events."""
+    summary = _typed_with_bucket(raw_log) if raw_log is not None else None
     return with_neighbours(typed, "case_id", LOG_ORDER, CASE_BUCKET,
-                           carry=["event_type", "org_resource", "object_id_agent", "identity_id"])
+                           carry=["event_type", "org_resource", "object_id_agent", "identity_id"],
+                           summary_source=summary)
 
 
 def flag_handovers(nb: DataFrame) -> DataFrame:
@@ -89,7 +97,7 @@ def flag_handovers(nb: DataFrame) -> DataFrame:
 
 def enrich(log: DataFrame) -> DataFrame:
     """Prepared, typed and flagged events (one row per event)."""
-    return flag_handovers(with_case_neighbours(prepare_log(log)))
+    return flag_handovers(with_case_neighbours(prepare_log(log), raw_log=log))
 
 
 def expand_handovers(flagged: DataFrame) -> DataFrame:

@@ -31,12 +31,17 @@ def _with_bucket(df: DataFrame, bucket: Column | str) -> tuple[DataFrame, str]:
 
 def with_neighbours(df: DataFrame, key: str | Sequence[str], order: Sequence[str], bucket: Column | str,
                     carry: Sequence[str], next_col: str | None = "_next",
-                    prev_col: str | None = "_prev") -> DataFrame:
+                    prev_col: str | None = "_prev", summary_source: DataFrame | None = None) -> DataFrame:
     """Add the next and/or previous element's ``carry`` columns as structs.
 
     ``next_col``/``prev_col`` hold ``struct(carry...)`` of the following or
     preceding element of the same key in ``order``; NULL at the ends. The
     order columns must break all ties.
+
+    ``summary_source`` may give a cheaper frame with the same elements (for
+    example before exact copies were removed, which cannot change a first or
+    last element); the per-bucket first and last elements are then computed
+    from it with map-side partial aggregation instead of re-deriving ``df``.
     """
     keys = [key] if isinstance(key, str) else list(key)
     payload = F.struct(*[F.col(c) for c in carry])
@@ -47,8 +52,13 @@ def with_neighbours(df: DataFrame, key: str | Sequence[str], order: Sequence[str
         b = b.withColumn(next_col, F.lead(payload).over(w))
     if prev_col:
         b = b.withColumn(prev_col, F.lag(payload).over(w))
-    edges = b.groupBy(*keys, bk).agg(F.min_by(payload, order_key).alias("_first"),
-                                      F.max_by(payload, order_key).alias("_last"))
+    src = b
+    if summary_source is not None:
+        src, _ = _with_bucket(summary_source, bucket if not isinstance(bucket, str) else F.col(bucket))
+        if bk != _BKT and bk not in summary_source.columns:
+            raise ValueError("summary_source lacks the bucket column")
+    edges = src.groupBy(*keys, bk).agg(F.min_by(payload, order_key).alias("_first"),
+                                        F.max_by(payload, order_key).alias("_last"))
     wb = Window.partitionBy(*keys).orderBy(bk)
     sel = [*keys, bk]
     if next_col:

@@ -15,7 +15,7 @@ from tracemill.operators import discovery as disc
 from tracemill.operators import eventlog as el
 from tracemill.operators import ocel
 from tracemill.schemas import FLAT_LOG_COLUMNS
-from tracemill.session import work_dir
+from tracemill.session import cut_lineage, work_dir
 from tracemill.sources import eventlog_io, ocel_json
 from tracemill.sources.tables import read_table
 
@@ -188,7 +188,8 @@ def run_ocel_json_import(spark: SparkSession, folder: str, out_dir: str | None =
 # --- discovery ----------------------------------------------------------------
 
 def _links(spark: SparkSession, folder: str) -> DataFrame:
-    return disc.object_links(_enriched(spark, folder))
+    # the enriched log feeds several branches (sequences and their bucket summaries); store it once
+    return disc.object_links(cut_lineage(spark, _enriched(spark, folder)))
 
 
 def run_event_object_type_counts(spark: SparkSession, folder: str) -> DataFrame:
