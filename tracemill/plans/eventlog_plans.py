@@ -284,3 +284,9 @@ def run_event_log_json_export(spark: SparkSession, folder: str, out_dir: str | N
     return eventlog_io.read_log_json(spark, path)
 
 
+
+
+def run_ocpn_discovery(spark: SparkSession, folder: str, variable_threshold: float = 0.9) -> DataFrame:
+    """Object-centric Petri net (places, transitions, arcs per object type, merged on activities)."""
+    from tracemill.operators import petri
+    return petri.discover_ocpn(_links(spark, folder), variable_threshold)
