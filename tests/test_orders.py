@@ -137,3 +137,53 @@ def test_availability_lines_are_not_summed(spark, menu):
     assert (res[3].all_available, res[3].unavailable_items) == (True, [])
     alts = {(r.item, r.alternative) for r in od.stock_alternatives(stock).collect()}
     assert ("muffin", "croissant") in alts and ("croissant", "muffin") not in alts
+
+
+def test_store_merge_is_idempotent(spark, sf001, scratch):
+    from tracemill.plans import orders_plans
+    first = orders_plans.run_order_store_upsert(spark, sf001, out_dir=scratch)
+    again = orders_plans.merge_into_store(spark, f"{scratch}/orders",
+                                          lc.replay_status(spark.read.parquet(f"{sf001}/status_requests.parquet")))
+    assert sorted(map(tuple, first.collect())) == sorted(map(tuple, again.collect()))
+    assert first.count() == spark.read.parquet(f"{sf001}/shop_orders.parquet").count()
+
+
+def _python_ledger(cmds, orders, tool, default):
+    """Plain-Python fold of one percentage tool over each order's commands."""
+    import re
+    totals = {r.id: r.total for r in orders}
+    out = {}
+    seen = set()
+    rows = sorted((c for c in cmds if c.tool == tool), key=lambda c: (c.seq, c.command_id))
+    for c in rows:
+        if c.command_id in seen or c.order_ref is None:
+            continue
+        seen.add(c.command_id)
+        rest = c.order_ref.upper().replace("ORD", "").strip()
+        if not re.fullmatch(r"[+-]?[0-9]+", rest) or int(rest) not in totals:
+            continue
+        oid = int(rest)
+        p = default if c.percent is None else c.percent
+        old = totals[oid]
+        new = old - old * (p / 100)
+        totals[oid] = new
+        out[c.command_id] = (oid, old, new)
+    return out
+
+
+def test_ledgers_match_python_fold(spark, odd):
+    from tracemill.plans import orders_plans
+    cmds = spark.read.parquet(f"{odd}/order_commands.parquet").collect()
+    orders = spark.read.parquet(f"{odd}/shop_orders.parquet").collect()
+    want = _python_ledger(cmds, orders, "calculate_total", 0)
+    got = {r.command_id: (r.order_id, r.old_total, r.new_total)
+           for r in orders_plans.run_discount_ledger(spark, odd).collect()}
+    assert got.keys() == want.keys()
+    for k, (oid, old, new) in want.items():
+        assert got[k][0] == oid and got[k][1] == pytest.approx(old) and got[k][2] == pytest.approx(new)
+    want = _python_ledger(cmds, orders, "offer_partial_refund", 50)
+    got = {r.command_id: (r.order_id, r.old_total, r.new_total)
+           for r in orders_plans.run_partial_refund_ledger(spark, odd).collect()}
+    assert got.keys() == want.keys()
+    for k, (oid, old, new) in want.items():
+        assert got[k][0] == oid and got[k][1] == pytest.approx(old) and got[k][2] == pytest.approx(new)

@@ -165,7 +165,8 @@ def usage_by_agent(log: DataFrame) -> DataFrame:
 
 
 def usage_by_model(log: DataFrame) -> DataFrame:
-    d = dedup_log(log).where(F.col("concept_name") == "call_llm")
+    # copies are exact, so filtering before de-duplication is the same and reaches the scan
+    d = dedup_log(log.where(F.col("concept_name") == "call_llm"))
     return d.groupBy("model").agg(
         F.count(F.lit(1)).alias("calls"), _zero_sum("duration").alias("duration_ns"),
         _zero_sum("input_tokens").alias("input_tokens"), _zero_sum("response_tokens").alias("response_tokens"),
@@ -173,7 +174,7 @@ def usage_by_model(log: DataFrame) -> DataFrame:
 
 
 def usage_by_tool(log: DataFrame) -> DataFrame:
-    d = dedup_log(log).where(F.col("concept_name") == "execute_tool")
+    d = dedup_log(log.where(F.col("concept_name") == "execute_tool"))
     return d.groupBy("org_resource", "tool").agg(
         F.count(F.lit(1)).alias("calls"), _zero_sum("duration").alias("duration_ns"),
         (F.avg("duration") / F.lit(1e6)).alias("mean_duration_ms"))
@@ -202,7 +203,7 @@ def case_cycle_times(log: DataFrame) -> DataFrame:
 
 
 def llm_latency_quantiles(log: DataFrame, accuracy: int = 10000) -> DataFrame:
-    d = dedup_log(log).where((F.col("concept_name") == "call_llm") & F.col("duration").isNotNull())
+    d = dedup_log(log.where((F.col("concept_name") == "call_llm") & F.col("duration").isNotNull()))
     q = F.percentile_approx("duration", [0.5, 0.9, 0.99], accuracy)
     agg = d.groupBy("org_resource", "model").agg(F.count(F.lit(1)).alias("calls"), q.alias("_q"))
     return agg.select("org_resource", "model", "calls",

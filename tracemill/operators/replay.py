@@ -29,8 +29,14 @@ DEFAULT_PARTIAL_REFUND_PERCENT = 50
 MAX_MENU_ITEMS = 100_000
 
 
-def resolve_commands(commands: DataFrame, orders: DataFrame) -> DataFrame:
-    """De-duplicated commands with the stored order id their reference resolves to (or NULL)."""
+def resolve_commands(commands: DataFrame, orders: DataFrame, tools: list[str] | None = None) -> DataFrame:
+    """De-duplicated commands with the stored order id their reference resolves to (or NULL).
+
+    ``tools`` keeps only those tools; the filter runs before de-duplication
+    (copies are exact), so it reaches the parquet scan.
+    """
+    if tools is not None:
+        commands = commands.where(F.col("tool").isin(tools))
     c = commands.dropDuplicates(["command_id"]).withColumn("_ref_id", parse_order_ref(F.col("order_ref")))
     ids = orders.select(F.col("id").alias("_oid"))
     j = c.join(ids, c["_ref_id"] == ids["_oid"], "left")

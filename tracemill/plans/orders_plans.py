@@ -94,43 +94,58 @@ def run_final_status_funnel(spark: SparkSession, folder: str) -> DataFrame:
     return lc.final_status_funnel(_replayed_status(spark, folder))
 
 
-def run_order_store_upsert(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Merge accepted status changes into a copy of the order store and return the merged table.
-
-    The merged table is written to a new folder and then swapped in by name
-    (``orders_current`` points at the latest version), so readers never see a
-    half-written store and rerunning with the same changes gives the same table.
+def merge_into_store(spark: SparkSession, store_dir: str, replayed: DataFrame) -> DataFrame:
+    """Merge accepted status changes into a versioned order store and return the new current table.
+
+    The store is a parquet table partitioned by ``version``; the current
+    table is its highest version. A merge reads the current version (one
+    partition, pruned at the scan), applies the changes and appends the result
+    as the next version, so readers never see a half-written table and a
+    rerun with the same changes yields an identical table.
     """
+    store = spark.read.parquet(store_dir)
+    current = store.agg(F.max("version")).collect()[0][0]
+    orders = store.where(F.col("version") == current).drop("version")
+    merged = lc.upsert_orders(orders, replayed)
+    merged.withColumn("version", F.lit(current + 1)).write.mode("append").partitionBy("version").parquet(store_dir)
+    return spark.read.parquet(store_dir).where(F.col("version") == current + 1).drop("version")
+
+
+def run_order_store_upsert(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Copy the order store as version 0 of a versioned store, then merge the accepted status changes."""
     base = (out_dir or work_dir(spark, "order_store_upsert")).rstrip("/")
-    merged = lc.upsert_orders(_t(spark, folder, "shop_orders"), _replayed_status(spark, folder))
-    merged.write.mode("overwrite").parquet(f"{base}/orders")
-    return spark.read.parquet(f"{base}/orders")
+    store_dir = f"{base}/orders"
+    (_t(spark, folder, "shop_orders").withColumn("version", F.lit(0))
+     .write.mode("error").partitionBy("version").parquet(store_dir))
+    return merge_into_store(spark, store_dir, _replayed_status(spark, folder))
 
 
 # --- command replay -------------------------------------------------------------
 
-def _resolved(spark: SparkSession, folder: str) -> DataFrame:
-    return rp.resolve_commands(_t(spark, folder, "order_commands"), _t(spark, folder, "shop_orders"))
+def _resolved(spark: SparkSession, folder: str, tools: list[str] | None = None) -> DataFrame:
+    return rp.resolve_commands(_t(spark, folder, "order_commands"), _t(spark, folder, "shop_orders"), tools)
 
 
 def run_discount_ledger(spark: SparkSession, folder: str) -> DataFrame:
-    return rp.discount_ledger(_resolved(spark, folder), _t(spark, folder, "shop_orders"))
+    return rp.discount_ledger(_resolved(spark, folder, ["calculate_total"]), _t(spark, folder, "shop_orders"))
 
 
 def run_partial_refund_ledger(spark: SparkSession, folder: str) -> DataFrame:
-    return rp.partial_refund_ledger(_resolved(spark, folder), _t(spark, folder, "shop_orders"))
+    return rp.partial_refund_ledger(_resolved(spark, folder, ["offer_partial_refund"]),
+                                    _t(spark, folder, "shop_orders"))
 
 
 def run_full_refund_ledger(spark: SparkSession, folder: str) -> DataFrame:
-    return rp.full_refund_ledger(_resolved(spark, folder), _t(spark, folder, "shop_orders"))
+    return rp.full_refund_ledger(_resolved(spark, folder, ["offer_refund"]), _t(spark, folder, "shop_orders"))
 
 
 def run_inventory_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    return rp.inventory_snapshot(_t(spark, folder, "menu_stock"), _resolved(spark, folder))
+    return rp.inventory_snapshot(_t(spark, folder, "menu_stock"), _resolved(spark, folder, rp.STOCK_TOOLS))
 
 
 def _replayed(spark: SparkSession, folder: str, full: bool) -> DataFrame:
-    return rp.replay_threads(_resolved(spark, folder), _t(spark, folder, "shop_orders"),
+    tools = None if full else ["update_stock", *rp.STOCK_TOOLS]
+    return rp.replay_threads(_resolved(spark, folder, tools), _t(spark, folder, "shop_orders"),
                              _t(spark, folder, "shop_order_lines"), _t(spark, folder, "menu_stock"), full=full)
 
 

@@ -143,3 +143,13 @@ ls as (select thread_id, item_name, arg_max(stock_value, (seq, command_id)) as v
 select cells.thread_id, cells.name,
        case when ls.s is not null and (lr.r is null or ls.s > lr.r) then ls.v else cells.stock end as stock, cells.price
 from cells left join lr using (thread_id) left join ls on ls.thread_id = cells.thread_id and ls.item_name = cells.name"""
+
+ORDER_STORE_UPSERT_SQL = "with last as (" + STATUS_REPLAY_SQL.replace(
+    "select request_id, order_id, seq, from_status, to_status, accepted, status_after from walk",
+    "select w.order_id, arg_max(w.status_after, (w.seq, w.request_id)) as st, "
+    "arg_max(r.requested_at, (w.seq, w.request_id)) as at from walk w "
+    "join (select distinct on (request_id) request_id, requested_at from status_requests) r using (request_id) "
+    "where w.accepted group by w.order_id") + """)
+select o.id, o.thread_id, o.customer, coalesce(l.st, o.status) as status, o.total, o.created_at,
+       case when l.order_id is null then o.last_modified else greatest(l.at, o.last_modified) end as last_modified
+from shop_orders o left join last l on l.order_id = o.id"""
