@@ -6,7 +6,7 @@ terminal and there are no self-loops. Status text compares exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracemill.operators.sequence import with_neighbours
@@ -46,10 +46,17 @@ def dedup_requests(requests: DataFrame) -> DataFrame:
 
 
 def check_transitions(requests: DataFrame) -> DataFrame:
-    """from_status = the previous request's to_status (pending first); is_valid per allowed pairs."""
-    d = dedup_requests(requests)
-    nb = with_neighbours(d, "order_id", ["seq", "request_id"], F.floor(F.col("seq") / SEQ_BUCKET),
-                         carry=["to_status"], next_col=None, prev_col="_prev")
+    """from_status = the previous request's to_status (pending first); is_valid per allowed pairs.
+
+    Copies of a request are adjacent in (seq, request_id) order and are
+    dropped by a ``lag`` over the same window that finds the previous request.
+    """
+    b = requests.withColumn("_seq_bucket_r", F.floor(F.col("seq") / SEQ_BUCKET))
+    w = Window.partitionBy("order_id", "_seq_bucket_r").orderBy("seq", "request_id")
+    d = (b.withColumn("_p", F.lag("request_id").over(w))
+         .where(F.col("_p").isNull() | (F.col("_p") != F.col("request_id"))).drop("_p"))
+    nb = with_neighbours(d, "order_id", ["seq", "request_id"], "_seq_bucket_r",
+                         carry=["to_status"], next_col=None, prev_col="_prev", summary_source=b)
     frm = F.coalesce(F.col("_prev.to_status"), F.lit(START_STATUS))
     return nb.select("request_id", "order_id", "seq", frm.alias("from_status"), "to_status",
                      is_allowed(frm, F.col("to_status")).alias("is_valid"))
@@ -62,7 +69,8 @@ def replay_status(requests: DataFrame, start: Column | None = None) -> DataFrame
     the state depends on earlier accept decisions and is computed as an
     ordered fold (``aggregate``) over the order's requests.
     """
-    d = dedup_requests(requests)
+    # clustering by order first lets de-duplication and the per-order fold share one shuffle
+    d = requests.repartition("order_id").dropDuplicates(["order_id", "request_id"])
     per_order = d.groupBy("order_id").agg(F.array_sort(F.collect_list(F.struct(
         "seq", "request_id", "to_status", "requested_at", "context"))).alias("_rs"))
     tmap = transitions_map()
