@@ -138,9 +138,12 @@ def variants_over_time(log: DataFrame) -> DataFrame:
 
 
 def activity_follows_counts(log: DataFrame) -> DataFrame:
-    d = dedup_log(log)
-    seq = with_neighbours(d, "case_id", LOG_ORDER, hour_of_ms_text(),
-                          carry=["concept_instance", "time_timestamp"], prev_col=None)
+    b = log.withColumn("_case_bucket", hour_of_ms_text())
+    w = Window.partitionBy("case_id", "_case_bucket").orderBy(*LOG_ORDER)
+    d = (b.withColumn("_prev_id", F.lag("identity_id").over(w))
+         .where(F.col("_prev_id").isNull() | (F.col("_prev_id") != F.col("identity_id"))).drop("_prev_id"))
+    seq = with_neighbours(d, "case_id", LOG_ORDER, "_case_bucket",
+                          carry=["concept_instance", "time_timestamp"], prev_col=None, summary_source=b)
     occ = seq.where(F.col("_next").isNotNull()).select(
         F.col("concept_instance").alias("source"), F.col("_next.concept_instance").alias("target"), "case_id",
         ((F.unix_micros(parse_ms_text(F.col("_next.time_timestamp")).cast("timestamp"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tracemill.operators import discovery as disc
 from tracemill.operators import eventlog as el
 from tracemill.operators import ocel
-from tracemill.schemas import FLAT_LOG_COLUMNS
+from tracemill.schemas import FLAT_LOG_COLUMNS, FLAT_LOG_SCHEMA
 from tracemill.session import cut_lineage, work_dir
 from tracemill.sources import eventlog_io, ocel_json
 from tracemill.sources.tables import read_table
@@ -25,7 +25,7 @@ DEFAULT_AS_OF = "2026-07-01T00:00:00Z"
 
 
 def load_log(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, LOG_TABLE, FLAT_LOG_COLUMNS)
+    return read_table(spark, folder, LOG_TABLE, FLAT_LOG_COLUMNS, schema=FLAT_LOG_SCHEMA)
 
 
 def _enriched(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,12 +13,18 @@ from tracemill.operators import traces as tr
 from tracemill.session import cut_lineage, work_dir
 from tracemill.sources import eventlog_io
 from tracemill.sources.tables import read_table
+from tracemill.schemas import TRACE_ROW_SCHEMA
 
 TRACE_TABLE = "trace_exports"
 
 
+def load_traces(spark: SparkSession, folder: str) -> DataFrame:
+    """Exported traces read with the explicit trace schema."""
+    return read_table(spark, folder, TRACE_TABLE, schema=TRACE_ROW_SCHEMA)
+
+
 def _norm(spark: SparkSession, folder: str) -> DataFrame:
-    return tr.normalize_traces(read_table(spark, folder, TRACE_TABLE))
+    return tr.normalize_traces(load_traces(spark, folder))
 
 
 def _walked(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,7 +105,7 @@ def flatten_traces(spark: SparkSession, traces: DataFrame, out_dir: str) -> dict
 
 
 def run_trace_export_to_event_log(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    paths = flatten_traces(spark, read_table(spark, folder, TRACE_TABLE),
+    paths = flatten_traces(spark, load_traces(spark, folder),
                            out_dir or work_dir(spark, "trace_export_to_event_log"))
     return spark.read.parquet(paths["events"]).select(*tr.EVENT_COLUMNS)
 

@@ -44,6 +44,9 @@ TRACE_SCHEMA = T.StructType([
     T.StructField("data", T.StructType([T.StructField("spans", T.ArrayType(SPAN_SCHEMA))])),
 ])
 
+# One exported trace per row, as stored in the trace table and as streamed.
+TRACE_ROW_SCHEMA = T.StructType([T.StructField("export_path", T.StringType()), *TRACE_SCHEMA.fields])
+
 OBJECT_OBJECT_SCHEMA = T.StructType([
     T.StructField("ocel_source_id", T.StringType()),
     T.StructField("ocel_target_id", T.StringType()),

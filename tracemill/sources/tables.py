@@ -8,6 +8,7 @@ lists so scans read only what a job needs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def table_path(folder: str, name: str) -> str:
@@ -15,6 +16,8 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str,
-               columns: list[str] | None = None) -> DataFrame:
-    df = spark.read.parquet(table_path(folder, name))
+               columns: list[str] | None = None, schema: StructType | None = None) -> DataFrame:
+    """Read one table; with ``schema`` the scan uses it instead of the file footer's types."""
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    df = reader.parquet(table_path(folder, name))
     return df.select(*columns) if columns else df

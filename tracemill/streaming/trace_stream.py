@@ -13,23 +13,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tracemill.operators import traces as tr
-from tracemill.schemas import SPAN_SCHEMA
+from tracemill.schemas import TRACE_ROW_SCHEMA
 from tracemill.streaming.common import read_table_stream, run_until_caught_up
 
-TRACE_ROW_SCHEMA = T.StructType([
-    T.StructField("export_path", T.StringType()),
-    T.StructField("info", T.StructType([
-        T.StructField("trace_id", T.StringType()), T.StructField("experiment_id", T.StringType()),
-        T.StructField("request_time", T.TimestampType()), T.StructField("execution_duration_ms", T.LongType()),
-        T.StructField("state", T.StringType())])),
-    T.StructField("spans", T.ArrayType(SPAN_SCHEMA)),
-    T.StructField("data", T.StructType([T.StructField("spans", T.ArrayType(SPAN_SCHEMA))])),
-])
-
-
 def _process_batch(spark: SparkSession, base: str, batch: DataFrame, batch_id: int) -> None:
     processed_path = f"{base}/processed"
     fresh = batch.dropDuplicates(["export_path"])
