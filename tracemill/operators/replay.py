@@ -116,7 +116,9 @@ def inventory_snapshot(menu: DataFrame, resolved: DataFrame) -> DataFrame:
     stock_cmds = resolved.where(F.col("tool").isin(STOCK_TOOLS))
     last_reset = (stock_cmds.groupBy("thread_id")
                   .agg(F.max(F.when(F.col("tool") == "reset_inventory", F.struct("seq", "command_id"))).alias("_r")))
-    sets = stock_cmds.where((F.col("tool") == "set_item_stock") & F.col("item_name").isin(names))
+    # a setting without a value cannot be stored and leaves the stock as it was
+    sets = stock_cmds.where((F.col("tool") == "set_item_stock") & F.col("item_name").isin(names)
+                            & F.col("stock_value").isNotNull())
     last_set = sets.groupBy("thread_id", F.col("item_name").alias("name")).agg(
         F.max_by("stock_value", F.struct("seq", "command_id")).alias("_v"),
         F.max(F.struct("seq", "command_id")).alias("_s"))
@@ -195,8 +197,8 @@ def _replay_thread(cmds: pd.DataFrame, store: pd.DataFrame, menu_rows, full: boo
             emit(kind="command", command_id=cid, tool=tool, applied=True, ts=ts)
             continue
         if tool == "set_item_stock":
-            ok = item_name in menu_stock
-            if ok and not missing(stock_value):
+            ok = item_name in menu_stock and not missing(stock_value)
+            if ok:
                 stock[item_name] = int(stock_value)
             emit(kind="command", command_id=cid, tool=tool, applied=ok, ts=ts)
             continue

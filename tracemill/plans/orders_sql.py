@@ -139,7 +139,8 @@ th as (select distinct thread_id from c),
 cells as (select th.thread_id, m.name, m.price, m.stock from th, menu_stock m),
 lr as (select thread_id, max((seq, command_id)) as r from c where tool = 'reset_inventory' group by 1),
 ls as (select thread_id, item_name, arg_max(stock_value, (seq, command_id)) as v, max((seq, command_id)) as s
-       from c where tool = 'set_item_stock' and item_name in (select name from menu_stock) group by 1, 2)
+       from c where tool = 'set_item_stock' and item_name in (select name from menu_stock)
+         and stock_value is not null group by 1, 2)
 select cells.thread_id, cells.name,
        case when ls.s is not null and (lr.r is null or ls.s > lr.r) then ls.v else cells.stock end as stock, cells.price
 from cells left join lr using (thread_id) left join ls on ls.thread_id = cells.thread_id and ls.item_name = cells.name"""
