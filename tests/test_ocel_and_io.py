@@ -133,5 +133,9 @@ def test_read_trace_files_records_relative_paths(spark, scratch):
         doc = {"info": {"trace_id": tid}, "spans": [{"span_id": "s", "name": "LangGraph"}]}
         with open(os.path.join(root, exp, "traces", tid, "trace.json"), "w") as f:
             json.dump(doc, f, indent=2)
-    got = {r.export_path: r.info.trace_id for r in read_trace_files(spark, root).collect()}
-    assert got == {"1/traces/a/trace.json": "a", "2/traces/b/trace.json": "b"}
+    with open(os.path.join(root, "broken.json"), "w") as f:
+        f.write("{not json")  # made-up broken export for the test
+    got = {r.export_path: (r.info.trace_id if r.info else None, r.corrupt_record is not None)
+           for r in read_trace_files(spark, root).collect()}
+    assert got == {"1/traces/a/trace.json": ("a", False), "2/traces/b/trace.json": ("b", False),
+                   "broken.json": (None, True)}

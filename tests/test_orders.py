@@ -187,3 +187,16 @@ def test_ledgers_match_python_fold(spark, odd):
     assert got.keys() == want.keys()
     for k, (oid, old, new) in want.items():
         assert got[k][0] == oid and got[k][1] == pytest.approx(old) and got[k][2] == pytest.approx(new)
+
+
+def test_upsert_rows_inserts_and_replaces(spark):
+    t0, t1 = T, T.replace(hour=13)
+    store = spark.createDataFrame([Row(id=1, status="pending", last_modified=t0),
+                                   Row(id=2, status="pending", last_modified=t0)])
+    changes = spark.createDataFrame([Row(id=2, status="cancelled", last_modified=t1),
+                                     Row(id=3, status="pending", last_modified=t1)])
+    once = od.upsert_rows(store, changes)
+    twice = od.upsert_rows(once, changes)
+    expected = [(1, "pending", t0), (2, "cancelled", t1), (3, "pending", t1)]
+    assert sorted(map(tuple, once.collect())) == expected
+    assert sorted(map(tuple, twice.collect())) == expected

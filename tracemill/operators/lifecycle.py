@@ -41,10 +41,6 @@ def is_allowed(from_status: Column, to_status: Column,
     return F.coalesce(F.array_contains(targets, to_status), F.lit(False))
 
 
-def dedup_requests(requests: DataFrame) -> DataFrame:
-    return requests.dropDuplicates(["request_id"])
-
-
 def check_transitions(requests: DataFrame) -> DataFrame:
     """from_status = the previous request's to_status (pending first); is_valid per allowed pairs.
 

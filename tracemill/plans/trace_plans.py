@@ -7,7 +7,6 @@ Each ``run_*`` function takes a session and the folder holding
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tracemill.operators import traces as tr
 from tracemill.session import cut_lineage, work_dir

@@ -11,17 +11,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql.types import StringType, StructField, StructType
+
 from tracemill.schemas import TRACE_SCHEMA
 
 
 def read_trace_files(spark: SparkSession, root: str, multi_line: bool = True) -> DataFrame:
-    """All trace documents under ``root``, read with an explicit schema, with their file paths."""
-    df = (spark.read.schema(TRACE_SCHEMA).option("multiLine", str(multi_line).lower())
-          .option("recursiveFileLookup", "true").option("mode", "PERMISSIVE").json(root))
+    """All trace documents under ``root``, read with an explicit schema, with their file paths.
+
+    A file that is not valid JSON yields a row with NULL trace fields and its
+    raw text in ``corrupt_record``; such a trace is later rejected as having
+    no spans instead of failing the job.
+    """
+    schema = StructType([*TRACE_SCHEMA.fields, StructField("corrupt_record", StringType())])
+    df = (spark.read.schema(schema).option("multiLine", str(multi_line).lower())
+          .option("recursiveFileLookup", "true").option("mode", "PERMISSIVE")
+          .option("columnNameOfCorruptRecord", "corrupt_record").json(root))
     prefix = root.rstrip("/") + "/"
     path = F.col("_metadata.file_path")
     rel = F.regexp_replace(path, "^(file:)?/*" + _escape(prefix.lstrip("/")), "")
-    return df.select(rel.alias("export_path"), "info", "spans", "data")
+    return df.select(rel.alias("export_path"), "info", "spans", "data", "corrupt_record")
 
 
 def _escape(text: str) -> str:
