@@ -87,3 +87,11 @@ def test_trace_stream_equals_batch_across_restart(spark, sf001, scratch):
     assert rows(got) == rows(want)
     rejected = spark.read.parquet(os.path.join(out, "rejected")).select("export_path", "trace_id", "reason")
     assert rows(rejected) == rows(tr.rejected(tr.walk(tr.normalize_traces(traces))))
+
+
+def test_hourly_usage_with_bounded_dedup_state(spark, sf001, scratch):
+    log = read_table(spark, sf001, "agent_event_log")
+    src, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    feed(log, src, 1, "case_id")
+    run_until_caught_up(usage_stream.start_hourly_usage(spark, src, out, name=None, dedup_watermark="3650 days"))
+    assert rows(usage_stream.current_totals(spark, out)) == rows(usage_stream.hourly_usage(log))

@@ -20,10 +20,20 @@ from tracemill.schemas import FLAT_LOG_SCHEMA
 from tracemill.streaming.common import read_table_stream, run_until_caught_up
 
 
-def hourly_usage(events: DataFrame) -> DataFrame:
-    """Streaming (or batch) hourly totals per agent of de-duplicated events."""
+def hourly_usage(events: DataFrame, dedup_watermark: str | None = None) -> DataFrame:
+    """Streaming (or batch) hourly totals per agent of de-duplicated events.
+
+    With ``dedup_watermark`` (for example ``"2 days"``) copies are recognised
+    only within that delay of event time, which bounds the de-duplication
+    state; rows later than the watermark are then dropped by Spark.
+    """
     ts = parse_ms_text(F.col("time_timestamp"))
-    d = events.dropDuplicates(["identity_id"])
+    if dedup_watermark:
+        d = (events.withColumn("_event_time", ts.cast("timestamp"))
+             .withWatermark("_event_time", dedup_watermark)
+             .dropDuplicatesWithinWatermark(["identity_id"]))
+    else:
+        d = events.dropDuplicates(["identity_id"])
     return (d.withColumn("_ts", ts)
             .groupBy(F.window("_ts", "1 hour").alias("w"), "org_resource")
             .agg(F.count(F.lit(1)).alias("events"),
@@ -34,7 +44,7 @@ def hourly_usage(events: DataFrame) -> DataFrame:
 
 
 def start_hourly_usage(spark: SparkSession, source_folder: str, out_dir: str, name: str | None = "agent_event_log",
-                       max_files_per_trigger: int | None = None):
+                       max_files_per_trigger: int | None = None, dedup_watermark: str | None = None):
     """Start the stream over ``source_folder``; changes go to ``{out_dir}/changes``."""
     base = out_dir.rstrip("/")
     stream = read_table_stream(spark, source_folder, name, FLAT_LOG_SCHEMA, max_files_per_trigger)
@@ -43,7 +53,7 @@ def start_hourly_usage(spark: SparkSession, source_folder: str, out_dir: str, na
         (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
          .write.mode("overwrite").parquet(f"{base}/changes/batch_id={batch_id}"))
 
-    return (hourly_usage(stream).writeStream.outputMode("update")
+    return (hourly_usage(stream, dedup_watermark).writeStream.outputMode("update")
             .option("checkpointLocation", f"{base}/checkpoint")
             .foreachBatch(write_changes).trigger(availableNow=True).start())
 
