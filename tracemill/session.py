@@ -83,12 +83,15 @@ def work_dir(spark: SparkSession, job: str) -> str:
 
 
 def cut_lineage(spark: SparkSession, df):
-    """Materialise ``df`` in the shared checkpoint folder and continue from the stored copy.
-
-    Used after expensive per-row expressions (the span-tree walk): later
-    filters would otherwise be pushed below them and re-evaluate them once per
-    reference. A lost executor re-reads the stored copy instead of recomputing.
+    """Write ``df`` as a parquet table in the shared checkpoint folder and continue from it.
+
+    Used after expensive per-row expressions (the span-tree walk) and before
+    a result feeds several branches (the enriched event log): later filters
+    would otherwise be pushed below the expressions and re-evaluate them, and
+    each branch would recompute the shuffles. A lost executor re-reads the
+    stored table instead of recomputing it. Parquet keeps the copy columnar
+    and compressed.
     """
-    if not checkpoint_dir(spark):
-        work_dir(spark, "checkpoint")
-    return df.checkpoint(eager=True)
+    path = work_dir(spark, "stored")
+    df.write.mode("error").parquet(path)
+    return spark.read.parquet(path)
