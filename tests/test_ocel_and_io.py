@@ -139,3 +139,18 @@ def test_read_trace_files_records_relative_paths(spark, scratch):
            for r in read_trace_files(spark, root).collect()}
     assert got == {"1/traces/a/trace.json": ("a", False), "2/traces/b/trace.json": ("b", False),
                    "broken.json": (None, True)}
+
+
+def test_strict_conversion_rejects_unregistered_types(spark):
+    import pytest
+    log = spark.createDataFrame(GOLDEN, FLAT_LOG_SCHEMA)
+    enr = el.enriched_log(log)
+    assert ocel.unregistered_types(enr) == []
+    ocel.type_catalog(enr, strict=True)
+    odd_log = spark.createDataFrame(GOLDEN + [ev("c1", "e8", 800, 810, "execute_tool", "Agent", dur=10,
+                                                  tool="unknown_tool")], FLAT_LOG_SCHEMA)
+    enr2 = el.enriched_log(odd_log)
+    assert ocel.unregistered_types(enr2) == [("event", "unknown_tool"), ("object", "Agent")]
+    with pytest.raises(ValueError):
+        ocel.type_catalog(enr2, strict=True)
+    assert ocel.type_catalog(enr2).where("name = 'event_unknown_tool'").count() == 1

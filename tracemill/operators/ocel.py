@@ -30,6 +30,42 @@ EVENT_KIND_ATTRIBUTES = {
 # Object types that carry the message text; all other object types carry none.
 MESSAGE_OBJECT_TYPES = ["prompt", "response"]
 
+# Type registry of the shop, used by strict conversion. Event types: the prompt and model kinds,
+# then the tools the agents can call.
+REGISTERED_CORE_EVENT_TYPES = ["agent_response", "call_llm", "user_prompt"]
+REGISTERED_TOOL_EVENT_TYPES = ["prepare_order", "estimate_prep_time", "process_order", "check_inventory",
+                               "update_stock", "get_order", "remake_order_item", "transfer_to_customer_service",
+                               "offer_refund", "offer_partial_refund", "get_alternatives", "calculate_total",
+                               "transfer_to_order_agent", "transfer_to_barista", "transfer_to_inventory"]
+# Agents of the shop; a handover type is registered for every ordered pair of two different agents.
+REGISTERED_AGENTS = ["order_agent", "barista_agent", "inventory_agent", "customer_service_agent"]
+REGISTERED_OBJECT_TYPES = ["agent", "user", "prompt", "response", "order_agent", "barista_agent", "inventory_agent",
+                           "customer_service_agent"]
+# Distinct types are few; more than this many means the log is not an agent log.
+MAX_TYPES = 10_000
+
+
+def registered_event_types() -> list[str]:
+    handovers = [f"{a}_handover_{b}" for a in REGISTERED_AGENTS for b in REGISTERED_AGENTS if a != b]
+    return REGISTERED_CORE_EVENT_TYPES + REGISTERED_TOOL_EVENT_TYPES + handovers
+
+
+def unregistered_types(enriched: DataFrame) -> list[tuple[str, str]]:
+    """(kind, type) of every event or object type present but not registered."""
+    ev = (enriched.where(~F.col("event_type").isin(registered_event_types()))
+          .select(F.lit("event").alias("kind"), F.col("event_type").alias("t")))
+    ob = (ocel_objects(enriched).where(~F.col("ocel_type").isin(REGISTERED_OBJECT_TYPES))
+          .select(F.lit("object").alias("kind"), F.col("ocel_type").alias("t")))
+    rows = ev.unionByName(ob).distinct().limit(MAX_TYPES).collect()
+    return sorted((r.kind, r.t) for r in rows)
+
+
+def check_registered(enriched: DataFrame) -> None:
+    """Raise when the log holds event or object types outside the registry (strict conversion)."""
+    missing = unregistered_types(enriched)
+    if missing:
+        raise ValueError(f"unregistered types: {missing}")
+
 
 def _registered(attr: str):
     kinds = [k for k, attrs in EVENT_KIND_ATTRIBUTES.items() if attr in attrs]
@@ -110,8 +146,14 @@ def _attribute_list(attrs: list[str]):
         else F.array().cast("array<struct<name:string,type:string>>")
 
 
-def type_catalog(enriched: DataFrame) -> DataFrame:
-    """Every event and object type present, with attribute names and value types."""
+def type_catalog(enriched: DataFrame, strict: bool = False) -> DataFrame:
+    """Every event and object type present, with attribute names and value types.
+
+    Unregistered types get the default attributes of their kind; with
+    ``strict=True`` they raise instead.
+    """
+    if strict:
+        check_registered(enriched)
     ev = enriched.where(F.col("_role") == F.lit("self")).select("event_type", "_kind").distinct()
     expr = None
     for kind, names in EVENT_KIND_ATTRIBUTES.items():
