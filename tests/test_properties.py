@@ -84,3 +84,21 @@ def test_plans_use_no_row_python_udfs_and_prune_columns(spark, sf001):
     plan = _plan(disc.usage_by_tool(log))
     assert "ReadSchema: struct<case_id" not in plan or "message" not in plan.split("ReadSchema:")[1].split("\n")[0]
     assert "PushedFilters: [IsNotNull(concept_name), EqualTo(concept_name,execute_tool)]" in plan
+
+
+def test_session_time_zone_does_not_change_results(spark, odd):
+    """Times are zone-less text and nanoseconds; a session zone with daylight saving must not matter."""
+    log = read_table(spark, odd, "agent_event_log")
+    traces = read_table(spark, odd, "trace_exports")
+    jobs = [lambda: disc.case_cycle_times(log), lambda: disc.activity_follows_counts(log),
+            lambda: disc.ocdfg_edges(disc.object_links(el.enriched_log(log))),
+            lambda: ocel.nested_event_records(el.enriched_log(log)),
+            lambda: tr.event_log(tr.walk(tr.normalize_traces(traces)))]
+    before = [rows(j()) for j in jobs]
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        after = [rows(j()) for j in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert before == after

@@ -41,6 +41,11 @@ def parse_ms_text(text: Column) -> Column:
     return text.try_cast("timestamp_ntz")
 
 
+def micros_between(start_ntz: Column, end_ntz: Column) -> Column:
+    """Microseconds from one zone-less time to another, independent of the session time zone."""
+    return F.timestamp_diff("MICROSECOND", start_ntz, end_ntz)
+
+
 def py_strip(text: Column) -> Column:
     """Remove surrounding white space as Python's ``str.strip()`` does (tabs too)."""
     return F.regexp_replace(text, f"^{_WS_CLASS}+|{_WS_CLASS}+$", "")

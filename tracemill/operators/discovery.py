@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracemill.functions.columns import parse_ms_text
+from tracemill.functions.columns import micros_between, parse_ms_text
 from tracemill.operators.eventlog import LOG_ORDER, dedup_log, hour_of_ms_text
 from tracemill.operators.ocel import link_rows
 from tracemill.operators.sequence import ordered_list, with_neighbours, with_position
@@ -67,8 +67,7 @@ def ocdfg_edges(links: DataFrame) -> DataFrame:
     occ = seq.where(F.col("_next").isNotNull()).select(
         "object_type", F.col("activity").alias("source"), F.col("_next.activity").alias("target"),
         "ocel_object_id", F.col("ocel_event_id").alias("a"), F.col("_next.ocel_event_id").alias("b"),
-        ((F.unix_micros(F.col("_next.ocel_time").cast("timestamp"))
-          - F.unix_micros(F.col("ocel_time").cast("timestamp"))) / F.lit(1000.0)).alias("elapsed_ms"))
+        (micros_between(F.col("ocel_time"), F.col("_next.ocel_time")) / F.lit(1000.0)).alias("elapsed_ms"))
     return (occ.groupBy("object_type", "source", "target")
             .agg(F.count(F.lit(1)).alias("occurrences"),
                  F.countDistinct("a", "b").alias("event_pairs"),
@@ -146,8 +145,8 @@ def activity_follows_counts(log: DataFrame) -> DataFrame:
                           carry=["concept_instance", "time_timestamp"], prev_col=None, summary_source=b)
     occ = seq.where(F.col("_next").isNotNull()).select(
         F.col("concept_instance").alias("source"), F.col("_next.concept_instance").alias("target"), "case_id",
-        ((F.unix_micros(parse_ms_text(F.col("_next.time_timestamp")).cast("timestamp"))
-          - F.unix_micros(parse_ms_text(F.col("time_finished")).cast("timestamp"))) / F.lit(1000.0)).alias("gap"))
+        (micros_between(parse_ms_text(F.col("time_finished")), parse_ms_text(F.col("_next.time_timestamp")))
+         / F.lit(1000.0)).alias("gap"))
     return (occ.groupBy("source", "target")
             .agg(F.count(F.lit(1)).alias("occurrences"), F.countDistinct("case_id").alias("cases"),
                  F.avg("gap").alias("mean_gap_ms")))
@@ -199,8 +198,7 @@ def case_cycle_times(log: DataFrame) -> DataFrame:
         F.min(parse_ms_text(F.col("time_timestamp"))).alias("first_start"),
         F.max(parse_ms_text(F.col("time_finished"))).alias("last_finish"),
         F.count(F.lit(1)).alias("events"))
-    cycle = (F.unix_micros(F.col("last_finish").cast("timestamp"))
-             - F.unix_micros(F.col("first_start").cast("timestamp")))
+    cycle = micros_between(F.col("first_start"), F.col("last_finish"))
     return agg.select("case_id", "first_start", "last_finish",
                       F.floor(cycle / F.lit(1000)).cast("long").alias("cycle_ms"), "events")
 

@@ -49,7 +49,10 @@ def normalize_traces(traces: DataFrame) -> DataFrame:
     ``sp``: the chosen span array with position, node and raw attribute text.
     """
     d = traces.dropDuplicates(["export_path"])
-    fallback = F.concat(F.lit("sha256-"), F.sha2(F.to_json(F.struct(*[F.col(c) for c in d.columns])), 256))
+    # the content is rendered with a fixed zone so the id does not depend on the session
+    content = F.to_json(F.struct(*[F.col(c) for c in d.columns]),
+                        {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
+    fallback = F.concat(F.lit("sha256-"), F.sha2(content, 256))
     raw = F.coalesce(F.col("spans"), F.col("data.spans"))
     spans_at = (F.when(F.col("spans").isNotNull(), F.lit("spans"))
                 .when(F.col("data.spans").isNotNull(), F.lit("data.spans")).otherwise(F.lit("none")))
