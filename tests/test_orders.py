@@ -200,3 +200,11 @@ def test_upsert_rows_inserts_and_replaces(spark):
     expected = [(1, "pending", t0), (2, "cancelled", t1), (3, "pending", t1)]
     assert sorted(map(tuple, once.collect())) == expected
     assert sorted(map(tuple, twice.collect())) == expected
+
+
+def test_bucketed_status_replay_equals_single_bucket(spark, odd):
+    from compare import canon
+    reqs = spark.read.parquet(f"{odd}/status_requests.parquet")
+    one = sorted(canon(tuple(r)) for r in lc.replay_status(reqs, seq_bucket=1 << 40).collect())
+    tiny = sorted(canon(tuple(r)) for r in lc.replay_status(reqs, seq_bucket=2).collect())
+    assert one == tiny

@@ -58,30 +58,51 @@ def check_transitions(requests: DataFrame) -> DataFrame:
                      is_allowed(frm, F.col("to_status")).alias("is_valid"))
 
 
-def replay_status(requests: DataFrame, start: Column | None = None) -> DataFrame:
-    """Apply each order's requests in (seq, request_id) order from ``start`` (pending).
+def _step(tmap: Column, state: Column, to_status: Column) -> Column:
+    ok = F.coalesce(F.array_contains(F.try_element_at(tmap, state), to_status), F.lit(False))
+    return F.when(ok, to_status).otherwise(state)
+
+
+def replay_status(requests: DataFrame, seq_bucket: int = SEQ_BUCKET) -> DataFrame:
+    """Apply each order's requests in (seq, request_id) order from pending.
 
     A legal request moves the state; an illegal one leaves it unchanged, so
-    the state depends on earlier accept decisions and is computed as an
-    ordered fold (``aggregate``) over the order's requests.
+    the state depends on earlier accept decisions. The replay is split into
+    buckets of ``seq_bucket`` sequence numbers so a hot order is not folded in
+    one task: each bucket first computes its transfer function (the end state
+    for each of the eight start states), the functions of an order's buckets
+    are composed in order (one small row per bucket) to find every bucket's
+    start state, and each bucket then replays its own requests from there.
     """
-    # clustering by order first lets de-duplication and the per-order fold share one shuffle
-    d = requests.repartition("order_id").dropDuplicates(["order_id", "request_id"])
-    per_order = d.groupBy("order_id").agg(F.array_sort(F.collect_list(F.struct(
-        "seq", "request_id", "to_status", "requested_at", "context"))).alias("_rs"))
     tmap = transitions_map()
-    init = F.struct((start if start is not None else F.lit(START_STATUS)).alias("state"),
-                    F.array().cast("array<struct<request_id:bigint,from_status:string,accepted:boolean,"
-                                   "status_after:string>>").alias("out"))
-
-    def step(acc, x):
+    states = list(ALLOWED_TRANSITIONS)
+    state_arr = F.array(*[F.lit(x) for x in states])
+    d = (requests.withColumn("_b", F.floor(F.col("seq") / seq_bucket))
+         .repartition("order_id", "_b")
+         .dropDuplicates(["order_id", "_b", "request_id"]))
+    per_bucket = d.groupBy("order_id", "_b").agg(F.array_sort(F.collect_list(F.struct(
+        "seq", "request_id", "to_status", "requested_at", "context"))).alias("_rs"))
+    per_bucket = per_bucket.withColumn("_fn", F.transform(
+        state_arr, lambda s0: F.aggregate("_rs", s0, lambda st, x: _step(tmap, st, x["to_status"]))))
+    fns = per_bucket.groupBy("order_id").agg(
+        F.array_sort(F.collect_list(F.struct("_b", "_fn"))).alias("_fns"))
+    init = F.struct(F.lit(START_STATUS).alias("cur"),
+                    F.array().cast("array<struct<b:bigint,start:string>>").alias("out"))
+    starts = fns.select("order_id", F.inline(F.aggregate("_fns", init, lambda acc, f: F.struct(
+        F.element_at(f["_fn"], F.array_position(state_arr, acc["cur"]).cast("int")).alias("cur"),
+        F.concat(acc["out"], F.array(F.struct(f["_b"].alias("b"), acc["cur"].alias("start")))).alias("out")))["out"]))
+    j = per_bucket.join(starts.withColumnRenamed("b", "_b"), ["order_id", "_b"])
+    out_t = "array<struct<request_id:bigint,from_status:string,accepted:boolean,status_after:string>>"
+    init2 = F.struct(F.col("start").alias("state"), F.array().cast(out_t).alias("out"))
+
+    def replay(acc, x):
+        new_state = _step(tmap, acc["state"], x["to_status"])
         ok = F.coalesce(F.array_contains(F.try_element_at(tmap, acc["state"]), x["to_status"]), F.lit(False))
-        new_state = F.when(ok, x["to_status"]).otherwise(acc["state"])
         rec = F.struct(x["request_id"].alias("request_id"), acc["state"].alias("from_status"),
                        ok.alias("accepted"), new_state.alias("status_after"))
         return F.struct(new_state.alias("state"), F.concat(acc["out"], F.array(rec)).alias("out"))
 
-    folded = per_order.select("order_id", "_rs", F.aggregate("_rs", init, step)["out"].alias("_out"))
+    folded = j.select("order_id", "_rs", F.aggregate("_rs", init2, replay)["out"].alias("_out"))
     rows = folded.select("order_id", F.inline(F.arrays_zip(F.col("_rs").alias("r"), F.col("_out").alias("o"))))
     return rows.select(F.col("r.request_id").alias("request_id"), "order_id", F.col("r.seq").alias("seq"),
                        F.col("o.from_status").alias("from_status"), F.col("r.to_status").alias("to_status"),
