@@ -208,3 +208,17 @@ def test_bucketed_status_replay_equals_single_bucket(spark, odd):
     one = sorted(canon(tuple(r)) for r in lc.replay_status(reqs, seq_bucket=1 << 40).collect())
     tiny = sorted(canon(tuple(r)) for r in lc.replay_status(reqs, seq_bucket=2).collect())
     assert one == tiny
+
+
+def test_bucketed_ledger_equals_single_bucket(spark, odd):
+    from tracemill.operators import replay
+    cmds = spark.read.parquet(f"{odd}/order_commands.parquet")
+    orders = spark.read.parquet(f"{odd}/shop_orders.parquet")
+    resolved = replay.resolve_commands(cmds, orders, ["calculate_total"])
+    resolved = resolved.where("order_id is not null and tool = 'calculate_total'")
+    whole = {r.c.command_id: r.o.new_total for r in replay._ordered_fold(resolved, orders, "total", 0).collect()}
+    split = {r.c.command_id: r.o.new_total
+             for r in replay._ordered_fold(resolved, orders, "total", 0, seq_bucket=1).collect()}
+    assert whole.keys() == split.keys()
+    for k, v in whole.items():
+        assert split[k] == pytest.approx(v, rel=1e-12, abs=1e-12)

@@ -54,12 +54,12 @@ MESSAGE_COLUMNS = ["update_id", "thread_id", "turn", "seq", "name", "msg_type",
 def dedup_messages(updates: DataFrame) -> DataFrame:
     """Keep the first update (by seq, update_id) of each (thread, turn, name, content).
 
-    The input is clustered by ``(thread_id, turn)`` first, so the later
-    per-turn reply aggregation reuses the same partitioning.
+    A ``min`` aggregate with map-side partial aggregation: repeated messages
+    collapse before the shuffle, so even a turn with very many repeats never
+    sends them all to one task.
     """
     first = F.min(F.struct("seq", "update_id", "msg_type", "ts")).alias("_k")
-    kept = (updates.repartition("thread_id", "turn")
-            .groupBy("thread_id", "turn", "name", "content").agg(first))
+    kept = updates.groupBy("thread_id", "turn", "name", "content").agg(first)
     return kept.select(F.col("_k.update_id").alias("update_id"), "thread_id", "turn", F.col("_k.seq").alias("seq"),
                        "name", F.col("_k.msg_type").alias("msg_type"), "content", F.col("_k.ts").alias("ts"))
 

@@ -43,13 +43,41 @@ def resolve_commands(commands: DataFrame, orders: DataFrame, tools: list[str] |
     return j.withColumn("order_id", F.col("_oid")).drop("_ref_id", "_oid")
 
 
-def _ordered_fold(cmds: DataFrame, orders: DataFrame, init_col: str, step) -> DataFrame:
-    per_order = cmds.groupBy("order_id").agg(
+# Commands of one order in a bucket of this many sequence numbers are folded together.
+SEQ_BUCKET = 4096
+
+
+def _ordered_fold(cmds: DataFrame, orders: DataFrame, init_col: str, default: int,
+                  seq_bucket: int = SEQ_BUCKET) -> DataFrame:
+    """Compounding percentage changes per order, in (seq, command_id) order.
+
+    Each bucket of ``seq_bucket`` sequence numbers folds its commands in
+    order. A bucket's effect on the total is a factor, so the start total of
+    every bucket is the stored total times the factors of the earlier buckets
+    (composed over one small row per bucket). An order with fewer commands
+    than a bucket is folded exactly as one sequence; only very long orders
+    are split, at the cost of float rounding in the last digits.
+    """
+    c = cmds.withColumn("_b", F.floor(F.col("seq") / seq_bucket))
+    per_bucket = c.groupBy("order_id", "_b").agg(
         F.array_sort(F.collect_list(F.struct("seq", "command_id", "percent"))).alias("_cs"))
-    j = per_order.join(orders.select(F.col("id").alias("order_id"), F.col(init_col).alias("_init")), "order_id")
+
+    def shrink(acc, x):
+        p = F.coalesce(x["percent"], F.lit(default)).cast("double")
+        return acc - acc * (p / F.lit(100.0))
+
+    per_bucket = per_bucket.withColumn("_factor", F.aggregate("_cs", F.lit(1.0), shrink))
+    totals = orders.select(F.col("id").alias("order_id"), F.col(init_col).alias("_init"))
+    factors = (per_bucket.groupBy("order_id").agg(F.array_sort(F.collect_list(F.struct("_b", "_factor"))).alias("_fs"))
+               .join(totals, "order_id"))
+    init = F.struct(F.col("_init").alias("cur"), F.array().cast("array<struct<b:bigint,start:double>>").alias("out"))
+    starts = factors.select("order_id", F.inline(F.aggregate("_fs", init, lambda acc, f: F.struct(
+        (acc["cur"] * f["_factor"]).alias("cur"),
+        F.concat(acc["out"], F.array(F.struct(f["_b"].alias("b"), acc["cur"].alias("start")))).alias("out")))["out"]))
+    j = per_bucket.join(starts.withColumnRenamed("b", "_b"), ["order_id", "_b"])
     out_t = "array<struct<old_total:double,delta:double,new_total:double>>"
-    init = F.struct(F.col("_init").alias("cur"), F.array().cast(out_t).alias("out"))
-    folded = j.select("order_id", "_cs", F.aggregate("_cs", init, step)["out"].alias("_o"))
+    init2 = F.struct(F.col("start").alias("cur"), F.array().cast(out_t).alias("out"))
+    folded = j.select("order_id", "_cs", F.aggregate("_cs", init2, _percent_step(default))["out"].alias("_o"))
     return folded.select("order_id", F.inline(F.arrays_zip(F.col("_cs").alias("c"), F.col("_o").alias("o"))))
 
 
@@ -65,7 +93,7 @@ def _percent_step(default: int):
 
 def discount_ledger(resolved: DataFrame, orders: DataFrame) -> DataFrame:
     cmds = resolved.where((F.col("tool") == "calculate_total") & F.col("order_id").isNotNull())
-    rows = _ordered_fold(cmds, orders, "total", _percent_step(DEFAULT_DISCOUNT_PERCENT))
+    rows = _ordered_fold(cmds, orders, "total", DEFAULT_DISCOUNT_PERCENT)
     return rows.select(F.col("c.command_id").alias("command_id"), "order_id", F.col("c.percent").alias("percent"),
                        F.col("o.old_total").alias("old_total"), F.col("o.delta").alias("discount"),
                        F.col("o.new_total").alias("new_total"))
@@ -73,7 +101,7 @@ def discount_ledger(resolved: DataFrame, orders: DataFrame) -> DataFrame:
 
 def partial_refund_ledger(resolved: DataFrame, orders: DataFrame) -> DataFrame:
     cmds = resolved.where((F.col("tool") == "offer_partial_refund") & F.col("order_id").isNotNull())
-    rows = _ordered_fold(cmds, orders, "total", _percent_step(DEFAULT_PARTIAL_REFUND_PERCENT))
+    rows = _ordered_fold(cmds, orders, "total", DEFAULT_PARTIAL_REFUND_PERCENT)
     return rows.select(F.col("c.command_id").alias("command_id"), "order_id", F.col("c.percent").alias("percent"),
                        F.col("o.delta").alias("refund"), F.col("o.old_total").alias("old_total"),
                        F.col("o.new_total").alias("new_total"))
