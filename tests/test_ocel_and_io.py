@@ -21,6 +21,7 @@ def ev(case, eid, start, end, name, res, msg=None, dur=None, model=None, tin=Non
     return (case, eid, ts, inst, name, res, msg, fin, dur, model, tin, tout, tool)
 
 
+# A made-up conversation: one prompt, two agents, a handover and a final reply.
 GOLDEN = [
     ev("c1", "e1", 0, 0, "user_prompt", "user", msg="2 lattes"),
     ev("c1", "e2", 10, 110, "call_llm", "order_agent", msg="", dur=100, model="m", tin=100, tout=10),
@@ -71,6 +72,7 @@ def test_case_ending_in_model_call_and_reply_after_prompt(spark):
     assert actors["r"] == "c_Agent" and actors["p"] == "c"
 
 
+# Made-up log rows with commas, quotes, newlines, tabs, blanks and non-ASCII text in the messages.
 TRICKY = [
     ("c,1", "id1", "2026-03-01T10:00:00.000", "prompt", "user_prompt", "user",
      ' He said "hi",\n then\tleft ', "2026-03-01T10:00:00.000", None, None, None, None, None),
@@ -154,3 +156,15 @@ def test_strict_conversion_rejects_unregistered_types(spark):
     with pytest.raises(ValueError):
         ocel.type_catalog(enr2, strict=True)
     assert ocel.type_catalog(enr2).where("name = 'event_unknown_tool'").count() == 1
+
+
+def test_ocel_json_lines_form(spark, scratch):
+    from tracemill.plans import eventlog_plans
+    log = spark.createDataFrame(GOLDEN, FLAT_LOG_SCHEMA)
+    path = eventlog_plans.export_ocel(spark, log, scratch, single_document=False)
+    sections = ocel_json.read_jsonl(spark, path)
+    assert sections["events"].count() == 7 and sections["objects"].count() == 5
+    tables = ocel_json.tables_from_records(sections["events"], sections["objects"])
+    got = sorted(canon(tuple(r)) for r in tables["event_object"].collect())
+    want = sorted(canon(tuple(r)) for r in ocel.event_object(el.enriched_log(log)).collect())
+    assert got == want

@@ -9,6 +9,7 @@ from tracemill.operators import lifecycle as lc
 from tracemill.operators import orders as od
 from tracemill.operators import replay as rp
 
+# A small made-up menu with the shop's item names and prices.
 MENU = [("espresso", 2.50, 20, "coffee"), ("latte", 4.00, 15, "coffee"), ("cappuccino", 3.75, 18, "coffee"),
         ("americano", 3.00, 22, "coffee"), ("croissant", 2.75, 8, "pastry"), ("muffin", 3.25, 12, "pastry"),
         ("sandwich", 6.50, 5, "food")]
@@ -29,6 +30,7 @@ def requests(spark, rows):
 
 
 def test_pricing_goldens(spark, menu):
+    # made-up order requests, including padded names, unknown items and a bad extra
     reqs = requests(spark, [
         ("big", [(" Latte\t", 2, "large", ["almond milk"]), ("croissant", None, None, [])]),
         ("small", [("latte", 1, "large", []), ("croissant", 1, None, None)]),

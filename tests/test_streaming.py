@@ -59,6 +59,7 @@ def test_status_stream_single_batch_equals_replay(spark, sf001, scratch):
 
 def test_status_stream_reports_stale_requests(spark, scratch):
     schema = "request_id long, order_id long, seq long, requested_at timestamp, to_status string, context string"
+    # made-up requests of one order; the second file repeats one and brings an older one late
     first = spark.createDataFrame([(1, 5, 1, None, "inventory_confirmed", "c"), (2, 5, 3, None, "in_preparation", "c")],
                                   schema)
     late = spark.createDataFrame([(3, 5, 2, None, "cancelled", "c"), (2, 5, 3, None, "in_preparation", "c"),

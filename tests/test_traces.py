@@ -70,6 +70,7 @@ def tool_in(name):
 
 
 def golden_spans():
+    """A made-up two-agent trace: prompt, order agent, handover, inventory agent."""
     root = span("r", None, "LangGraph", None, 0, 1000,
                 **{"metadata": json.dumps({"thread_id": "c1"}),
                    "mlflow.spanInputs": json.dumps({"messages": [{"role": "user", "content": "2 lattes"}]})})
