@@ -42,6 +42,12 @@ def test_tiny_buckets_give_same_neighbours(spark, odd):
     fine = with_neighbours(log, "case_id", order, F.substring("time_timestamp", 1, 19), carry=["identity_id"])
     pick = ["identity_id", "_next", "_prev"]
     assert rows(coarse.select(*pick)) == rows(fine.select(*pick))
+    from tracemill.operators.sequence import with_running_sum
+    one = F.when(F.col("concept_name") == "user_prompt", 1).otherwise(0)
+    rc = with_running_sum(log, "case_id", order, F.lit(0), one).select("identity_id", "running")
+    rf = with_running_sum(log, "case_id", order, F.substring("time_timestamp", 1, 19), one).select(
+        "identity_id", "running")
+    assert rows(rc) == rows(rf)
     pc = with_position(log, "case_id", order, F.lit(0)).select("identity_id", "position")
     pf = with_position(log, "case_id", order, F.substring("time_timestamp", 1, 19)).select("identity_id", "position")
     assert rows(pc) == rows(pf)

@@ -160,3 +160,19 @@ def test_empty_input_gives_empty_log(spark):
     assert (summary.total, summary.successful, summary.failed) == (1, 0, 1)
     empty = tr.ingest_summary(tr.walk(tr.normalize_traces(df.limit(0)))).collect()[0]
     assert (empty.total, empty.successful, empty.failed) == (0, 0, 0)
+
+
+def test_rejection_reasons_match_walker(spark, odd):
+    from collections import Counter
+    raw = read_table(spark, odd, "trace_exports")
+    total, rejected = Counter(), Counter()
+    for r in raw.dropDuplicates(["export_path"]).collect():
+        doc = r.asDict(recursive=True)
+        exp = (doc.get("info") or {}).get("experiment_id")
+        total[exp] += 1
+        reason, _ = W.walk(doc)
+        if reason:
+            rejected[(exp, reason)] += 1
+    got = {(r.experiment_id, r.reason): (r.traces, r.share)
+           for r in tr.rejection_reasons(tr.walk(tr.normalize_traces(raw))).collect()}
+    assert got == {k: (v, v / total[k[0]]) for k, v in rejected.items()}

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tracemill.functions.columns import micros_between, parse_ms_text
 from tracemill.operators.eventlog import LOG_ORDER, dedup_log, hour_of_ms_text
 from tracemill.operators.ocel import link_rows
-from tracemill.operators.sequence import ordered_list, with_neighbours, with_position
+from tracemill.operators.sequence import ordered_list, with_neighbours, with_position, with_running_sum
 
 # An object's events are ordered by event time, then by the flat log order.
 OBJECT_ORDER = ["ocel_time", "time_timestamp", "time_finished", "ocel_event_id"]
@@ -152,6 +152,32 @@ def activity_follows_counts(log: DataFrame) -> DataFrame:
                  F.avg("gap").alias("mean_gap_ms")))
 
 
+def turn_summary(log: DataFrame) -> DataFrame:
+    """One row per conversation turn: the events from a user prompt up to the next prompt.
+
+    Turn numbers count the prompts up to each event in case order (a skew-safe
+    running sum), so events before a case's first prompt form turn 0. Per turn:
+    start (earliest start), end (latest finish), duration, events, model and
+    tool calls, and the agents involved.
+    """
+    b = log.withColumn("_case_bucket", hour_of_ms_text())
+    w = Window.partitionBy("case_id", "_case_bucket").orderBy(*LOG_ORDER)
+    d = (b.withColumn("_prev_id", F.lag("identity_id").over(w))
+         .where(F.col("_prev_id").isNull() | (F.col("_prev_id") != F.col("identity_id"))).drop("_prev_id"))
+    is_prompt = F.when(F.col("concept_name") == "user_prompt", 1).otherwise(0)
+    t = with_running_sum(d, "case_id", LOG_ORDER, "_case_bucket", is_prompt, name="turn")
+    agg = t.groupBy("case_id", "turn").agg(
+        F.min(parse_ms_text(F.col("time_timestamp"))).alias("turn_start"),
+        F.max(parse_ms_text(F.col("time_finished"))).alias("turn_end"),
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(F.col("concept_name") == "call_llm").alias("llm_calls"),
+        F.count_if(F.col("concept_name") == "execute_tool").alias("tool_calls"),
+        F.countDistinct(F.when(F.col("org_resource") != "user", F.col("org_resource"))).alias("agents"))
+    return agg.select("case_id", "turn", "turn_start", "turn_end",
+                      F.floor(micros_between(F.col("turn_start"), F.col("turn_end")) / F.lit(1000)).cast("long")
+                      .alias("duration_ms"), "events", "llm_calls", "tool_calls", "agents")
+
+
 def _zero_sum(c: str):
     return F.coalesce(F.sum(c), F.lit(0)).cast("long")
 

@@ -93,6 +93,26 @@ def with_position(df: DataFrame, key: str, order: Sequence[str], bucket: Column
     return out.drop(_BKT) if bk == _BKT else out
 
 
+def with_running_sum(df: DataFrame, key: str, order: Sequence[str], bucket: Column | str, value: Column,
+                     name: str = "running") -> DataFrame:
+    """Add the running sum of ``value`` over each key's elements in ``order`` (current row included).
+
+    Sums run per ``(key, bucket)``; each bucket adds the total of the key's
+    earlier buckets, taken from a small per-key window over bucket totals.
+    """
+    b, bk = _with_bucket(df, bucket)
+    b = b.withColumn("_v", value)
+    w = (Window.partitionBy(key, bk).orderBy(*_cols(order))
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    b = b.withColumn("_in", F.sum("_v").over(w))
+    totals = b.groupBy(key, bk).agg(F.sum("_v").alias("_t"))
+    wb = Window.partitionBy(key).orderBy(bk).rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.select(key, bk, F.coalesce(F.sum("_t").over(wb), F.lit(0)).alias("_before"))
+    out = b.join(totals, on=[key, bk], how="left")
+    out = out.withColumn(name, (F.col("_before") + F.col("_in")).cast("long")).drop("_v", "_in", "_before")
+    return out.drop(_BKT) if bk == _BKT else out
+
+
 def ordered_list(df: DataFrame, key: str, order: Sequence[str], bucket: Column, value: Column,
                  name: str = "items") -> DataFrame:
     """Per key, the list of ``value`` in ``order``.

@@ -245,3 +245,16 @@ def ingest_summary(walked: DataFrame) -> DataFrame:
 
 def store_scan(norm: DataFrame) -> DataFrame:
     return norm.select("export_path", "trace_id", "has_trace_id", "experiment_id", "spans_at", "span_count")
+
+
+def rejection_reasons(walked: DataFrame) -> DataFrame:
+    """Rejected traces per experiment and reason, with the share of the experiment's traces.
+
+    Two partial aggregates (rejections per reason, traces per experiment)
+    joined on the experiment; a NULL experiment is a group of its own.
+    """
+    rejected_counts = (walked.where(F.col("reason").isNotNull())
+                       .groupBy("experiment_id", "reason").agg(F.count(F.lit(1)).alias("traces")))
+    totals = walked.groupBy(F.col("experiment_id").alias("_exp")).agg(F.count(F.lit(1)).alias("_all"))
+    j = rejected_counts.join(totals, rejected_counts["experiment_id"].eqNullSafe(totals["_exp"]))
+    return j.select("experiment_id", "reason", "traces", (F.col("traces") / F.col("_all")).alias("share"))

@@ -257,6 +257,10 @@ def run_usage_by_case(spark: SparkSession, folder: str) -> DataFrame:
     return disc.usage_by_case(load_log(spark, folder))
 
 
+def run_turn_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return disc.turn_summary(load_log(spark, folder))
+
+
 def run_case_cycle_times(spark: SparkSession, folder: str) -> DataFrame:
     return disc.case_cycle_times(load_log(spark, folder))
 

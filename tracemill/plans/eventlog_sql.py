@@ -226,6 +226,20 @@ select case_id, min(cast(replace(time_timestamp, 'T', ' ') as timestamp)) as fir
   count(*) as events
 from d group by 1"""
 
+TURN_SUMMARY_SQL = _DEDUP + """,
+t as (select *, sum(case when concept_name = 'user_prompt' then 1 else 0 end)
+                  over (partition by case_id order by time_timestamp, time_finished, identity_id
+                        rows between unbounded preceding and current row) as turn
+      from d)
+select case_id, turn, min(cast(replace(time_timestamp, 'T', ' ') as timestamp)) as turn_start,
+  max(cast(replace(time_finished, 'T', ' ') as timestamp)) as turn_end,
+  epoch_ms(max(cast(replace(time_finished, 'T', ' ') as timestamp)))
+    - epoch_ms(min(cast(replace(time_timestamp, 'T', ' ') as timestamp))) as duration_ms,
+  count(*) as events, count(*) filter (concept_name = 'call_llm') as llm_calls,
+  count(*) filter (concept_name = 'execute_tool') as tool_calls,
+  count(distinct org_resource) filter (org_resource <> 'user') as agents
+from t group by case_id, turn"""
+
 DAILY_ACTIVE_CASES_APPROX_SQL = """
 select cast(substr(time_timestamp, 1, 10) as date) as day, count(distinct case_id) as cases
 from agent_event_log group by 1"""

@@ -58,6 +58,10 @@ def run_rejected_traces(spark: SparkSession, folder: str) -> DataFrame:
     return tr.rejected(_walked(spark, folder))
 
 
+def run_rejection_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    return tr.rejection_reasons(_walked(spark, folder))
+
+
 def run_trace_ingest_summary(spark: SparkSession, folder: str) -> DataFrame:
     return tr.ingest_summary(_walked(spark, folder))
 
