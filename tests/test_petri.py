@@ -66,3 +66,23 @@ def test_discovery_on_log(spark, sf001):
         if r.kind == "transition" and r.label:
             shared[r.id].add(r.object_type)
     assert any(len(v) > 1 for v in shared.values())
+
+
+def test_noise_filter_keeps_strong_edges():
+    from tracemill.operators.petri import filter_edges
+    edges = [("a", "b", 100), ("a", "c", 5), ("b", "c", 10), ("c", "a", 1)]
+    assert filter_edges(edges, 0.0) == [("a", "b"), ("a", "c"), ("b", "c"), ("c", "a")]
+    assert filter_edges(edges, 0.2) == [("a", "b"), ("b", "c"), ("c", "a")]
+
+
+def test_noise_filtered_nets_are_workflow_nets(spark, sf001):
+    net = eventlog_plans.run_ocpn_discovery(spark, sf001, noise_threshold=0.2).collect()
+    by_type = defaultdict(list)
+    for r in net:
+        by_type[r.object_type].append(r)
+    for otype, rs in by_type.items():
+        source = [r.id for r in rs if r.kind == "place" and r.label == "source"][0]
+        sink = [r.id for r in rs if r.kind == "place" and r.label == "sink"][0]
+        assert workflow_net_ok(source, sink, [r.id for r in rs if r.kind == "place"],
+                               [(r.id, r.label) for r in rs if r.kind == "transition"],
+                               [(r.source, r.target) for r in rs if r.kind == "arc"]), otype

@@ -186,10 +186,20 @@ def tree_to_net(tree, object_type: str):
     return source, sink, places, transitions, arcs
 
 
-def _net_rows(pdf: pd.DataFrame) -> pd.DataFrame:
+def filter_edges(edges: list[tuple[str, str, int]], noise_threshold: float) -> list[tuple[str, str]]:
+    """Keep an edge when its count reaches ``noise_threshold`` times the source's strongest outgoing edge."""
+    strongest: dict[str, int] = {}
+    for a, _, n in edges:
+        strongest[a] = max(strongest.get(a, 0), n)
+    return [(a, b) for a, b, n in edges if n >= noise_threshold * strongest[a]]
+
+
+def _net_rows(pdf: pd.DataFrame, noise_threshold: float = 0.0) -> pd.DataFrame:
     otype = pdf["object_type"].iloc[0]
     acts = [a for a in pdf["activity"].dropna().unique().tolist()]
-    edges = [(a, b) for a, b in zip(pdf["source"], pdf["target"]) if a is not None and b is not None]
+    weighted = [(a, b, int(n)) for a, b, n in zip(pdf["source"], pdf["target"], pdf["occurrences"])
+                if a is not None and b is not None]
+    edges = filter_edges(weighted, noise_threshold)
     starts = pdf.loc[pdf["kind"] == "start", "activity"].tolist()
     ends = pdf.loc[pdf["kind"] == "end", "activity"].tolist()
     variable = dict(zip(pdf.loc[pdf["kind"] == "node", "activity"], pdf.loc[pdf["kind"] == "node", "is_variable"]))
@@ -204,21 +214,29 @@ def _net_rows(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["object_type", "kind", "id", "label", "source", "target", "is_variable"])
 
 
-def discover_ocpn(links: DataFrame, variable_threshold: float = 0.9) -> DataFrame:
+def discover_ocpn(links: DataFrame, variable_threshold: float = 0.9, noise_threshold: float = 0.0) -> DataFrame:
     """Object-centric Petri net as rows of places, transitions and arcs per object type.
 
     Visible transitions are named ``t:{activity}`` and therefore shared by the
     nets of all object types (the merge on activities); arcs touching a
     visible transition carry whether the activity has variable arcs for the type.
+    ``noise_threshold`` (0 keeps every edge) drops directly-follows edges
+    weaker than that fraction of their source's strongest edge before mining,
+    which turns near-complete graphs into structured nets.
     """
+    null_s, null_b, null_l = (F.lit(None).cast("string"), F.lit(None).cast("boolean"),
+                              F.lit(None).cast("long"))
     edges = disc.ocdfg_edges(links).select("object_type", "source", "target", F.lit("edge").alias("kind"),
-                                           F.lit(None).cast("string").alias("activity"),
-                                           F.lit(None).cast("boolean").alias("is_variable"))
-    ends = disc.ocdfg_endpoints(links).select("object_type", F.lit(None).cast("string").alias("source"),
-                                              F.lit(None).cast("string").alias("target"), "kind", "activity",
-                                              F.lit(None).cast("boolean").alias("is_variable"))
+                                           null_s.alias("activity"), null_b.alias("is_variable"), "occurrences")
+    ends = disc.ocdfg_endpoints(links).select("object_type", null_s.alias("source"), null_s.alias("target"),
+                                              "kind", "activity", null_b.alias("is_variable"),
+                                              null_l.alias("occurrences"))
     nodes = disc.variable_arcs(links, variable_threshold).select(
-        "object_type", F.lit(None).cast("string").alias("source"), F.lit(None).cast("string").alias("target"),
-        F.lit("node").alias("kind"), "activity", "is_variable")
+        "object_type", null_s.alias("source"), null_s.alias("target"), F.lit("node").alias("kind"), "activity",
+        "is_variable", null_l.alias("occurrences"))
     graph = edges.unionByName(ends).unionByName(nodes)
-    return graph.groupBy("object_type").applyInPandas(_net_rows, NET_SCHEMA)
+
+    def mine_type(pdf: pd.DataFrame) -> pd.DataFrame:
+        return _net_rows(pdf, noise_threshold)
+
+    return graph.groupBy("object_type").applyInPandas(mine_type, NET_SCHEMA)

@@ -289,7 +289,8 @@ def run_event_log_json_export(spark: SparkSession, folder: str, out_dir: str | N
 
 
 
-def run_ocpn_discovery(spark: SparkSession, folder: str, variable_threshold: float = 0.9) -> DataFrame:
+def run_ocpn_discovery(spark: SparkSession, folder: str, variable_threshold: float = 0.9,
+                       noise_threshold: float = 0.0) -> DataFrame:
     """Object-centric Petri net (places, transitions, arcs per object type, merged on activities)."""
     from tracemill.operators import petri
-    return petri.discover_ocpn(_links(spark, folder), variable_threshold)
+    return petri.discover_ocpn(_links(spark, folder), variable_threshold, noise_threshold)
