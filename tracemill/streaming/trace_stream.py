@@ -20,14 +20,8 @@ from tracemill.streaming.common import read_table_stream, run_until_caught_up
 
 def _process_batch(spark: SparkSession, base: str, batch: DataFrame, batch_id: int) -> None:
     processed_path = f"{base}/processed"
-    fresh = batch.dropDuplicates(["export_path"])
-    try:
-        done = spark.read.parquet(processed_path).where(F.col("batch_id") < batch_id).select("export_path")
-        fresh = fresh.join(done, "export_path", "left_anti")
-    except Exception as err:  # no earlier batch has written yet
-        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err) \
-                and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-            raise
+    done = spark.read.parquet(processed_path).where(F.col("batch_id") < batch_id).select("export_path")
+    fresh = batch.dropDuplicates(["export_path"]).join(done, "export_path", "left_anti")
     part = f"batch_id={batch_id}"
     tr.walk(tr.normalize_traces(fresh)).write.mode("overwrite").parquet(f"{base}/walked/{part}")
     w = spark.read.parquet(f"{base}/walked/{part}")
@@ -37,9 +31,18 @@ def _process_batch(spark: SparkSession, base: str, batch: DataFrame, batch_id: i
     w.select("export_path").write.mode("overwrite").parquet(f"{processed_path}/{part}")
 
 
+def _init_tables(spark: SparkSession, base: str) -> None:
+    """Create the output tables with an empty part (batch -1), so the first batch can read them."""
+    empty = {"processed": "export_path string", "events": tr.EVENT_SCHEMA + ", export_path string, pos int",
+             "rejected": "export_path string, trace_id string, reason string"}
+    for name, schema in empty.items():
+        spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{base}/{name}/batch_id=-1")
+
+
 def start_trace_log(spark: SparkSession, source_folder: str, out_dir: str, name: str | None = "trace_exports",
                     max_files_per_trigger: int | None = None):
     base = out_dir.rstrip("/")
+    _init_tables(spark, base)
     stream = read_table_stream(spark, source_folder, name, TRACE_ROW_SCHEMA, max_files_per_trigger)
     return (stream.writeStream.option("checkpointLocation", f"{base}/checkpoint")
             .foreachBatch(lambda df, bid: _process_batch(spark, base, df, bid))
@@ -53,9 +56,4 @@ def events_of(spark: SparkSession, out_dir: str) -> DataFrame:
 def trace_log_stream(spark: SparkSession, source_folder: str, out_dir: str,
                      name: str | None = "trace_exports") -> DataFrame:
     run_until_caught_up(start_trace_log(spark, source_folder, out_dir, name))
-    try:
-        return events_of(spark, out_dir)
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
-            raise
-        return spark.createDataFrame([], tr.EVENT_SCHEMA)
+    return events_of(spark, out_dir)
