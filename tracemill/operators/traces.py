@@ -35,11 +35,26 @@ def _children(span: str, var: str) -> str:
     return f"filter(sp, {var} -> {var}.parent = {span}.span_id)"
 
 
-def _is_agent(span: str, depth: int) -> str:
-    c, g = f"c{depth}", f"g{depth}"
-    return (f"exists(sp, {c} -> {c}.parent = {span}.span_id and ("
-            f"(startswith({c}.name, 'agent_') and exists(sp, {g} -> {g}.parent = {c}.span_id "
-            f"and startswith({g}.name, 'call_model'))) or coalesce({c}.node = 'tools', false)))")
+def _is_agent(span: str) -> str:
+    return f"coalesce({span}.is_agent, false)"
+
+
+def _flag_agents(df: DataFrame) -> DataFrame:
+    """Add ``has_model`` and ``is_agent`` to every span, in two passes over the span array.
+
+    A span drives an agent loop when a child named ``agent_*`` has a
+    ``call_model*`` child, or a child's node is ``tools``. Testing for model
+    children once per span keeps the walk quadratic in the number of spans of
+    a trace rather than cubic. Unknown answers (missing ids) count as false.
+    """
+    sp = F.col("sp")
+    df = df.withColumn("sp", F.transform(sp, lambda x: x.withField("has_model", F.coalesce(F.exists(
+        sp, lambda g: (g["parent"] == x["span_id"]) & g["name"].startswith("call_model")), F.lit(False)))))
+    sp = F.col("sp")
+    return df.withColumn("sp", F.transform(sp, lambda x: x.withField("is_agent", F.coalesce(F.exists(
+        sp, lambda c: (c["parent"] == x["span_id"])
+        & ((c["name"].startswith("agent_") & c["has_model"]) | F.coalesce(c["node"] == "tools", F.lit(False)))),
+        F.lit(False)))))
 
 
 def normalize_traces(traces: DataFrame) -> DataFrame:
@@ -63,17 +78,25 @@ def normalize_traces(traces: DataFrame) -> DataFrame:
         'node', get_json_object(try_element_at(s.attributes, 'metadata'), '$.langgraph_node'),
         'inp', try_element_at(s.attributes, 'mlflow.spanInputs'),
         'out', try_element_at(s.attributes, 'mlflow.spanOutputs')))""")
-    return d.select("export_path", "info", F.coalesce(F.col("info.trace_id"), fallback).alias("trace_id"),
-                    F.col("info.trace_id").isNotNull().alias("has_trace_id"),
-                    F.col("info.experiment_id").alias("experiment_id"), spans_at.alias("spans_at"),
-                    F.coalesce(F.size(raw), F.lit(0)).cast("long").alias("span_count"), sp.alias("sp"))
+    out = d.select("export_path", "info", F.coalesce(F.col("info.trace_id"), fallback).alias("trace_id"),
+                   F.col("info.trace_id").isNotNull().alias("has_trace_id"),
+                   F.col("info.experiment_id").alias("experiment_id"), spans_at.alias("spans_at"),
+                   F.coalesce(F.size(raw), F.lit(0)).cast("long").alias("span_count"), sp.alias("sp"))
+    return out
+
 
+def walk(norm: DataFrame, materialize: bool = True) -> DataFrame:
+    """Root, case, agents with their steps, and the rejection reason of every trace.
 
-def walk(norm: DataFrame) -> DataFrame:
-    """Root, case, agents with their steps, and the rejection reason of every trace."""
+    The walk is a chain of array expressions that reference each other. A
+    later filter on one of them (the rejection reason) would be pushed below
+    the chain and re-evaluate it per reference, so by default the result is
+    written to the session's shared checkpoint folder and read back
+    (``materialize=False`` for callers that write it themselves).
+    """
     root = F.expr("get(filter(sp, s -> s.name = 'LangGraph'), 0)")
-    w = norm.withColumn("root", root).withColumn("case_id", F.get_json_object(F.col("root.meta"), "$.thread_id"))
-    w = w.withColumn("root_is_agent", F.expr(_is_agent("root", 0)))
+    w = _flag_agents(norm).withColumn("root", root).withColumn("case_id", F.get_json_object(F.col("root.meta"), "$.thread_id"))
+    w = w.withColumn("root_is_agent", F.expr(_is_agent("root")))
     agents = F.expr(f"""case when root_is_agent then array(named_struct('span', root, 'agent', 'Agent'))
         else transform(filter({_children('root', 'a')}, a -> a.name = 'LangGraph' or not coalesce(a.node = '__start__', false)),
                        a -> named_struct('span', a, 'agent', case when a.name = 'LangGraph' then 'Agent' else a.node end))
@@ -81,7 +104,7 @@ def walk(norm: DataFrame) -> DataFrame:
     w = w.withColumn("agents", agents)
     # per agent: flag, children, step holder and steps (model-calling or tool-calling children)
     w = w.withColumn("agents", F.expr(f"""transform(agents, a -> named_struct(
-        'span', a.span, 'agent', a.agent, 'is_agent', {_is_agent('a.span', 1)},
+        'span', a.span, 'agent', a.agent, 'is_agent', {_is_agent('a.span')},
         'kids', {_children('a.span', 'k')}))"""))
     w = w.withColumn("agents", F.expr(f"""transform(agents, a -> named_struct(
         'span', a.span, 'agent', a.agent, 'is_agent', a.is_agent, 'kids', a.kids,
@@ -110,7 +133,11 @@ def walk(norm: DataFrame) -> DataFrame:
                and not coalesce(startswith(schema_of_variant(try_variant_get(try_parse_json(s.span.inp), '$[0]')), 'OBJECT'), false))
           then 'bad_tool_input'
         end""")
-    return w.withColumn("reason", reason)
+    w = w.withColumn("reason", reason)
+    if materialize:
+        from tracemill.session import cut_lineage
+        return cut_lineage(w.sparkSession, w)
+    return w
 
 
 def trace_roots(walked: DataFrame) -> DataFrame:
@@ -125,9 +152,9 @@ def span_edges(norm: DataFrame) -> DataFrame:
         F.col("c.name").alias("child_name"), F.col("c.node").alias("child_node"))
 
 
-def agent_span_flags(norm: DataFrame) -> DataFrame:
-    flagged = norm.select("export_path", F.expr(f"transform(sp, x -> named_struct('span_id', x.span_id, "
-                                                f"'is_agent', {_is_agent('x', 9)}))").alias("f"))
+def agent_span_flags(walked: DataFrame) -> DataFrame:
+    flagged = walked.select("export_path", F.expr(f"transform(sp, x -> named_struct('span_id', x.span_id, "
+                                                  f"'is_agent', {_is_agent('x')}))").alias("f"))
     return flagged.select("export_path", F.inline("f"))
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tracemill.operators import traces as tr
-from tracemill.session import cut_lineage, work_dir
+from tracemill.session import work_dir
 from tracemill.sources import eventlog_io
 from tracemill.sources.tables import read_table
 from tracemill.schemas import TRACE_ROW_SCHEMA
@@ -27,7 +27,7 @@ def _norm(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _walked(spark: SparkSession, folder: str) -> DataFrame:
-    return cut_lineage(spark, tr.walk(_norm(spark, folder)))
+    return tr.walk(_norm(spark, folder))
 
 
 def run_trace_store_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,7 +43,7 @@ def run_span_edges(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_agent_span_flags(spark: SparkSession, folder: str) -> DataFrame:
-    return tr.agent_span_flags(_norm(spark, folder))
+    return tr.agent_span_flags(_walked(spark, folder))
 
 
 def run_agent_resolution(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,7 +97,7 @@ def flatten_traces(spark: SparkSession, traces: DataFrame, out_dir: str) -> dict
     """Flatten traces, write the event log (parquet and ordered CSV), rejections and the summary."""
     base = out_dir.rstrip("/")
     paths = {n: f"{base}/{n}" for n in ["walked", "events", "event_log_csv", "rejected", "summary"]}
-    tr.walk(tr.normalize_traces(traces)).write.mode("error").parquet(paths["walked"])
+    tr.walk(tr.normalize_traces(traces), materialize=False).write.mode("error").parquet(paths["walked"])
     w = spark.read.parquet(paths["walked"])
     tr.event_log(w).write.mode("error").parquet(paths["events"])
     ev = spark.read.parquet(paths["events"])
