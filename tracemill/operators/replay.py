@@ -5,8 +5,8 @@ Commands apply in ``(seq, command_id)`` order within their conversation
 (discounts, partial and full refunds) depend only on the order's own
 commands and run as ordered folds per order. Stock depends on every earlier
 command of the conversation, including rejected ones, so it is replayed as a
-fold per conversation with ``cogroup().applyInPandas``: conversations run in
-parallel, each one in order. Python only sees one conversation's commands and
+fold per conversation with ``mapInPandas`` over rows sorted by conversation:
+conversations run in parallel, each one in order. Python only sees one conversation's commands and
 the orders they reference.
 """
 
@@ -164,21 +164,26 @@ _FIELDS = [c.split()[0] for c in REPLAY_SCHEMA.split(", ")]
 _POS = {name: i for i, name in enumerate(_FIELDS)}
 
 
-def _replay_thread(cmds: pd.DataFrame, store: pd.DataFrame, menu_rows, full: bool) -> pd.DataFrame:
-    """Fold one conversation's commands in order; returns command, stock, order, deduction and audit rows."""
-    if cmds.empty:
-        return pd.DataFrame(columns=_FIELDS)
-    thread = cmds["thread_id"].iloc[0]
+def _missing(v) -> bool:
+    return v is None or v != v
+
+
+def fold_thread(thread, cmd_rows: list[tuple], store_rows: list[tuple], menu_rows, full: bool) -> list[list]:
+    """Fold one conversation's commands in order; returns command, stock, order, deduction and audit rows.
+
+    ``cmd_rows`` hold (seq, command_id, tool, ts, order_id, item_name,
+    stock_value, outcome, percent); ``store_rows`` hold (order_id, status,
+    total, last_modified, line_id, name, quantity), one per stored line (line
+    fields NULL for an order without lines).
+    """
     menu_stock = {n: int(s) for n, _, s, _ in menu_rows}
     stock = dict(menu_stock)
     orders: dict[int, dict] = {}
-    st = store.sort_values(["order_id", "line_id"], na_position="first")
-    for oid, status, total, lm, line_id, name, qty in zip(
-            st["order_id"].tolist(), st["status"].tolist(), st["total"].tolist(), st["last_modified"].tolist(),
-            st["line_id"].tolist(), st["name"].tolist(), st["quantity"].tolist()):
+    for oid, status, total, lm, line_id, name, qty in sorted(
+            store_rows, key=lambda r: (r[0], -1 if _missing(r[4]) else r[4])):
         o = orders.setdefault(int(oid), {"status": status, "total": float(total), "ts": lm, "lines": [],
                                          "changed": False})
-        if line_id is not None and line_id == line_id:
+        if not _missing(line_id):
             o["lines"].append((name, int(qty)))
     out: list[list] = []
 
@@ -213,24 +218,20 @@ def _replay_thread(cmds: pd.DataFrame, store: pd.DataFrame, menu_rows, full: boo
         for name, qty in per_item.items():
             emit(kind="deduct", command_id=cid, order_id=oid, item=name, units=qty)
 
-    def missing(v):
-        return v is None or v != v
-
-    c = cmds.sort_values(["seq", "command_id"])
-    cols = ["tool", "command_id", "ts", "order_id", "item_name", "stock_value", "outcome", "percent"]
-    for tool, cid, ts, ref_id, item_name, stock_value, outcome, percent in zip(*[c[k].tolist() for k in cols]):
+    for _seq, cid, tool, ts, ref_id, item_name, stock_value, outcome, percent in sorted(
+            cmd_rows, key=lambda r: (r[0], r[1])):
         cid = int(cid)
         if tool == "reset_inventory":
             stock = dict(menu_stock)
             emit(kind="command", command_id=cid, tool=tool, applied=True, ts=ts)
             continue
         if tool == "set_item_stock":
-            ok = item_name in menu_stock and not missing(stock_value)
+            ok = item_name in menu_stock and not _missing(stock_value)
             if ok:
                 stock[item_name] = int(stock_value)
             emit(kind="command", command_id=cid, tool=tool, applied=ok, ts=ts)
             continue
-        oid = None if missing(ref_id) else int(ref_id)
+        oid = None if _missing(ref_id) else int(ref_id)
         o = orders.get(oid) if oid is not None else None
         if not full:
             if tool != "update_stock":
@@ -268,7 +269,7 @@ def _replay_thread(cmds: pd.DataFrame, store: pd.DataFrame, menu_rows, full: boo
                 applied = move(oid, o, "completed", ts, cid) if outcome is True else True
         elif tool in ("calculate_total", "offer_partial_refund"):
             default = DEFAULT_DISCOUNT_PERCENT if tool == "calculate_total" else DEFAULT_PARTIAL_REFUND_PERCENT
-            p = default if missing(percent) else int(percent)
+            p = default if _missing(percent) else int(percent)
             o["total"] = o["total"] - o["total"] * (p / 100)
             o["ts"], o["changed"] = ts, True
             applied = True
@@ -285,7 +286,42 @@ def _replay_thread(cmds: pd.DataFrame, store: pd.DataFrame, menu_rows, full: boo
     for oid, o in orders.items():
         emit(kind="order", order_id=oid, status_after=o["status"], total_after=o["total"], ts=o["ts"],
              applied=o["changed"])
-    return pd.DataFrame(out, columns=_FIELDS)
+    return out
+
+
+_CMD_COLS = ["seq", "command_id", "tool", "ts", "order_id", "item_name", "stock_value", "outcome", "percent"]
+_STORE_COLS = ["order_id", "status", "total", "last_modified", "line_id", "name", "quantity"]
+# Output rows are handed back in frames of about this many rows.
+_OUT_ROWS = 10_000
+
+
+def _replay_partition(batches, menu_rows, full: bool):
+    """Fold the conversations of one partition, whose rows arrive sorted by conversation.
+
+    Rows of a conversation are gathered across Arrow batches; the fold runs
+    when the next conversation starts, and output is handed back in frames of
+    many conversations, so no per-conversation frame is built.
+    """
+    none_yet = object()
+    current, cmd_rows, store_rows, out = none_yet, [], [], []
+    for pdf in batches:
+        cols = {c: pdf[c].tolist() for c in pdf.columns}
+        for i, thread in enumerate(cols["thread_id"]):
+            if current is none_yet or thread != current:
+                if current is not none_yet and cmd_rows:
+                    out.extend(fold_thread(current, cmd_rows, store_rows, menu_rows, full))
+                current, cmd_rows, store_rows = thread, [], []
+                if len(out) >= _OUT_ROWS:
+                    yield pd.DataFrame(out, columns=_FIELDS)
+                    out = []
+            if cols["_is_command"][i]:
+                cmd_rows.append(tuple(cols[c][i] for c in _CMD_COLS))
+            else:
+                store_rows.append(tuple(cols[c][i] for c in _STORE_COLS))
+    if current is not none_yet and cmd_rows:
+        out.extend(fold_thread(current, cmd_rows, store_rows, menu_rows, full))
+    if out:
+        yield pd.DataFrame(out, columns=_FIELDS)
 
 
 def replay_threads(resolved: DataFrame, orders: DataFrame, lines: DataFrame, menu: DataFrame,
@@ -295,28 +331,38 @@ def replay_threads(resolved: DataFrame, orders: DataFrame, lines: DataFrame, men
     ``full=True`` applies all order rules (lifecycle, stock, pricing,
     refunds). ``full=False`` replays only stock: resets, settings and the
     all-or-nothing deduction of ``update_stock`` without a status check.
+
+    Commands and the stored orders they reference are put into one frame,
+    hash-partitioned and sorted by conversation, and each partition is folded
+    by one ``mapInPandas`` task: conversations run in parallel, each in order.
     """
     menu_rows = small_menu_rows(menu)
     cmds = resolved.select("command_id", "thread_id", "seq", "ts", "tool", "order_id", "percent", "item_name",
                            "stock_value", "outcome")
     if not full:
         cmds = cmds.where(F.col("tool").isin(["update_stock", *STOCK_TOOLS]))
-    # fresh attributes (aliases) keep the two cogrouped sides apart in the plan
-    refs = (cmds.where(F.col("order_id").isNotNull())
-            .select(F.col("thread_id").alias("thread_id"), F.col("order_id").alias("order_id")).distinct())
+    refs = cmds.where(F.col("order_id").isNotNull()).select("thread_id", "order_id").distinct()
     o = orders.select(F.col("id").alias("order_id"), "status", "total", "last_modified")
     ln = lines.select("order_id", F.col("id").alias("line_id"), "name", "quantity")
     store = refs.join(o, "order_id").join(ln, "order_id", "left")
-
-    def fn(c: pd.DataFrame, s: pd.DataFrame) -> pd.DataFrame:
-        return _replay_thread(c, s, menu_rows, full)
-
+    null = {"seq": "long", "command_id": "long", "ts": "timestamp", "tool": "string", "percent": "int",
+            "item_name": "string", "stock_value": "long", "outcome": "boolean", "status": "string",
+            "total": "double", "last_modified": "timestamp", "line_id": "long", "name": "string",
+            "quantity": "long"}
+    cols = ["thread_id", "order_id", *null]
+    both = (cmds.select(*[F.col(c) if c in cmds.columns else F.lit(None).cast(null[c]).alias(c) for c in cols],
+                        F.lit(True).alias("_is_command"))
+            .unionByName(store.select(*[F.col(c) if c in store.columns else F.lit(None).cast(null[c]).alias(c)
+                                        for c in cols], F.lit(False).alias("_is_command"))))
     # An explicit partition count keeps adaptive execution from merging all
-    # conversations into one Python task; both sides share the partitioning.
+    # conversations into one Python task.
     n = int(cmds.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cmds = cmds.repartition(n, "thread_id")
-    store = store.repartition(n, "thread_id")
-    return cmds.groupBy("thread_id").cogroup(store.groupBy("thread_id")).applyInPandas(fn, REPLAY_SCHEMA)
+    ordered = both.repartition(n, "thread_id").sortWithinPartitions("thread_id")
+
+    def fn(batches):
+        return _replay_partition(batches, menu_rows, full)
+
+    return ordered.mapInPandas(fn, REPLAY_SCHEMA)
 
 
 def command_results(replayed: DataFrame) -> DataFrame:
