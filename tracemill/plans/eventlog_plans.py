@@ -31,6 +31,11 @@ def _enriched(spark: SparkSession, folder: str) -> DataFrame:
     return el.enriched_log(load_log(spark, folder))
 
 
+def _enriched_stored(spark: SparkSession, folder: str) -> DataFrame:
+    """The enriched log written once, for jobs that read it in several branches."""
+    return cut_lineage(spark, _enriched(spark, folder))
+
+
 # --- per-event steps ---------------------------------------------------------
 
 def run_typed_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,7 +85,7 @@ def run_object_object_links(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_ocel_type_maps(spark: SparkSession, folder: str) -> DataFrame:
-    enr = _enriched(spark, folder)
+    enr = _enriched_stored(spark, folder)
     return ocel.type_maps(ocel.ocel_events(enr), ocel.ocel_objects(enr))
 
 
@@ -89,11 +94,11 @@ def run_typed_event_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_typed_object_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return ocel.typed_object_tables(_enriched(spark, folder))
+    return ocel.typed_object_tables(_enriched_stored(spark, folder))
 
 
 def run_ocel_type_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    return ocel.type_catalog(_enriched(spark, folder))
+    return ocel.type_catalog(_enriched_stored(spark, folder))
 
 
 def run_nested_event_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,7 +108,7 @@ def run_nested_event_records(spark: SparkSession, folder: str) -> DataFrame:
 def run_nested_object_records(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     if as_of == "now":
         as_of = datetime.now(timezone.utc).isoformat()
-    enr = _enriched(spark, folder)
+    enr = _enriched_stored(spark, folder)
     return ocel.nested_object_records(ocel.typed_object_tables(enr), ocel.object_object(spark),
                                       ocel.as_of_text(as_of))
 
@@ -188,7 +193,7 @@ def run_ocel_json_import(spark: SparkSession, folder: str, out_dir: str | None =
 
 def _links(spark: SparkSession, folder: str) -> DataFrame:
     # the enriched log feeds several branches (sequences and their bucket summaries); store it once
-    return disc.object_links(cut_lineage(spark, _enriched(spark, folder)))
+    return disc.object_links(_enriched_stored(spark, folder))
 
 
 def run_event_object_type_counts(spark: SparkSession, folder: str) -> DataFrame:
