@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracemill.functions.columns import nullif_empty, parse_ms_text
+from tracemill.functions.columns import micros_between, nullif_empty, parse_ms_text
 from tracemill.operators.sequence import with_neighbours
 
 LOG_ORDER = ["time_timestamp", "time_finished", "identity_id"]
@@ -77,7 +77,7 @@ def with_case_neighbours(typed: DataFrame, raw_log: DataFrame | None = None) ->
     """Add ``_next`` and ``_prev`` structs of the same case's adjacent events."""
     summary = _typed_with_bucket(raw_log) if raw_log is not None else None
     return with_neighbours(typed, "case_id", LOG_ORDER, CASE_BUCKET,
-                           carry=["event_type", "org_resource", "object_id_agent", "identity_id"],
+                           carry=["event_type", "org_resource", "object_id_agent", "identity_id", "time_timestamp"],
                            summary_source=summary)
 
 
@@ -179,3 +179,19 @@ def handover_matrix(log: DataFrame) -> DataFrame:
     return (enrich(log).where("handover_flag")
             .groupBy(F.col("org_resource").alias("from_agent"), F.col("next_resource").alias("to_agent"))
             .agg(F.count(F.lit(1)).alias("handovers"), F.countDistinct("case_id").alias("cases")))
+
+
+def handover_latency(log: DataFrame) -> DataFrame:
+    """How long the receiving agent takes to start after a handover, per pair of agents.
+
+    Gap = start of the next event (the receiving agent's model call) minus the
+    finish of the handing agent's model call, in milliseconds; it may be
+    negative when the calls overlap.
+    """
+    flagged = enrich(log).where("handover_flag")
+    gap = micros_between(parse_ms_text(F.col("time_finished")),
+                         parse_ms_text(F.col("_next.time_timestamp"))) / F.lit(1000.0)
+    return (flagged.withColumn("_gap", gap)
+            .groupBy(F.col("org_resource").alias("from_agent"), F.col("next_resource").alias("to_agent"))
+            .agg(F.count(F.lit(1)).alias("handovers"), F.avg("_gap").alias("mean_gap_ms"),
+                 F.min("_gap").alias("min_gap_ms"), F.max("_gap").alias("max_gap_ms")))

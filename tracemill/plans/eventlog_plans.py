@@ -62,6 +62,10 @@ def run_handover_expansion(spark: SparkSession, folder: str) -> DataFrame:
     return _enriched(spark, folder).select(*el.ENRICHED_COLUMNS)
 
 
+def run_handover_latency(spark: SparkSession, folder: str) -> DataFrame:
+    return el.handover_latency(load_log(spark, folder))
+
+
 def run_handover_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return el.handover_matrix(load_log(spark, folder))
 

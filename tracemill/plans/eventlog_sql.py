@@ -87,6 +87,16 @@ select org_resource as from_agent, next_resource as to_agent, count(*) as handov
        count(distinct case_id) as cases
 from f where handover_flag group by 1, 2"""
 
+HANDOVER_LATENCY_SQL = _ENRICHED + """,
+g as (select org_resource as from_agent, next_resource as to_agent,
+             (epoch_us(cast(replace(lead_ts, 'T', ' ') as timestamp))
+              - epoch_us(cast(replace(time_finished, 'T', ' ') as timestamp))) / 1000.0 as gap
+      from (select *, lead(time_timestamp) over (partition by case_id order by time_timestamp, time_finished,
+                                                  identity_id) as lead_ts from f) where handover_flag)
+select from_agent, to_agent, count(*) as handovers, avg(gap) as mean_gap_ms, min(gap) as min_gap_ms,
+       max(gap) as max_gap_ms
+from g group by 1, 2"""
+
 OCEL_EVENTS_SQL = _ENRICHED + """
 select event_id as ocel_id, event_type as ocel_type, ocel_time from enriched where role = 'self'"""
 
