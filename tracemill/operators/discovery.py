@@ -22,7 +22,8 @@ OBJECT_ORDER = ["ocel_time", "time_timestamp", "time_finished", "ocel_event_id"]
 
 
 def object_bucket():
-    return F.date_trunc("hour", F.col("ocel_time"))
+    """Hour of the zone-less event time as text; sorts like the time and ignores the session zone."""
+    return F.date_format(F.col("ocel_time"), "yyyy-MM-dd HH")
 
 
 def object_links(enriched: DataFrame) -> DataFrame:
