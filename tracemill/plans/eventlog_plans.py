@@ -195,9 +195,9 @@ def run_ocel_json_import(spark: SparkSession, folder: str, out_dir: str | None =
 
 # --- discovery ----------------------------------------------------------------
 
-def _links(spark: SparkSession, folder: str) -> DataFrame:
-    # the enriched log feeds several branches (sequences and their bucket summaries); store it once
-    return disc.object_links(_enriched_stored(spark, folder))
+def _links(spark: SparkSession, folder: str, stored: bool = False) -> DataFrame:
+    # sequences read the enriched log in several branches (rows and bucket summaries); those store it once
+    return disc.object_links(_enriched_stored(spark, folder) if stored else _enriched(spark, folder))
 
 
 def run_event_object_type_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -209,7 +209,7 @@ def run_ocdfg_nodes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_ocdfg_edges(spark: SparkSession, folder: str) -> DataFrame:
-    return disc.ocdfg_edges(_links(spark, folder))
+    return disc.ocdfg_edges(_links(spark, folder, stored=True))
 
 
 def run_ocdfg_endpoints(spark: SparkSession, folder: str) -> DataFrame:
@@ -217,7 +217,7 @@ def run_ocdfg_endpoints(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_flatten_ocel_by_type(spark: SparkSession, folder: str, object_type: str = "order_agent") -> DataFrame:
-    return disc.flatten_by_type(_links(spark, folder), object_type)
+    return disc.flatten_by_type(_links(spark, folder, stored=True), object_type)
 
 
 def run_variable_arcs(spark: SparkSession, folder: str, threshold: float = 0.9) -> DataFrame:
@@ -302,4 +302,4 @@ def run_ocpn_discovery(spark: SparkSession, folder: str, variable_threshold: flo
                        noise_threshold: float = 0.0) -> DataFrame:
     """Object-centric Petri net (places, transitions, arcs per object type, merged on activities)."""
     from tracemill.operators import petri
-    return petri.discover_ocpn(_links(spark, folder), variable_threshold, noise_threshold)
+    return petri.discover_ocpn(_links(spark, folder, stored=True), variable_threshold, noise_threshold)
