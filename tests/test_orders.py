@@ -224,3 +224,18 @@ def test_bucketed_ledger_equals_single_bucket(spark, odd):
     assert whole.keys() == split.keys()
     for k, v in whole.items():
         assert split[k] == pytest.approx(v, rel=1e-12, abs=1e-12)
+
+
+def test_order_intake_rerun_creates_no_second_order(spark, odd, scratch):
+    from tracemill.plans import orders_plans
+    first = orders_plans.run_order_intake(spark, odd, out_dir=scratch)
+    accepted = first.where("verdict = 'accepted'").count()
+    ids_once = sorted(r.id for r in spark.read.parquet(f"{scratch}/orders").collect())
+    orders_plans.run_order_intake(spark, odd, out_dir=scratch)
+    orders = spark.read.parquet(f"{scratch}/orders")
+    assert orders.count() == accepted == len(ids_once)
+    assert sorted(r.id for r in orders.collect()) == ids_once
+    assert orders.where("display_id not like 'ORD%' or status <> 'pending'").count() == 0
+    lines = spark.read.parquet(f"{scratch}/order_lines")
+    priced = orders_plans.run_line_pricing(spark, odd)
+    assert lines.count() == priced.count()
