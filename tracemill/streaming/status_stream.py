@@ -36,23 +36,23 @@ def apply_requests(key: tuple, batches: Iterator[pd.DataFrame], state: GroupStat
         seen = set(seen or [])
     else:
         status, max_seq, seen = START_STATUS, None, set()
-    rows = pd.concat(list(batches), ignore_index=True).sort_values(["seq", "request_id"])
+    rows = pd.concat(list(batches), ignore_index=True)
     out = []
     batch_max = max_seq
-    for r in rows.itertuples(index=False):
-        rid = int(r.request_id)
+    cols = [rows[c].tolist() for c in ("seq", "request_id", "order_id", "to_status")]
+    for seq, rid, oid, to_status in sorted(zip(*cols), key=lambda r: (r[0], r[1])):
+        rid, seq, oid = int(rid), int(seq), int(oid)
         if rid in seen:
             continue
         seen.add(rid)
-        seq = int(r.seq)
         if max_seq is not None and seq <= max_seq:
-            out.append((rid, int(r.order_id), seq, status, r.to_status, False, status, True))
+            out.append((rid, oid, seq, status, to_status, False, status, True))
             continue
-        ok = r.to_status in ALLOWED_TRANSITIONS.get(status, [])
+        ok = to_status in ALLOWED_TRANSITIONS.get(status, [])
         before = status
         if ok:
-            status = r.to_status
-        out.append((rid, int(r.order_id), seq, before, r.to_status, ok, status, False))
+            status = to_status
+        out.append((rid, oid, seq, before, to_status, ok, status, False))
         batch_max = seq if batch_max is None else max(batch_max, seq)
     state.update((status, batch_max, sorted(seen)))
     yield pd.DataFrame(out, columns=["request_id", "order_id", "seq", "from_status", "to_status", "accepted",
