@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tracemill.llm import exact_copies, mixing, near_copies, packing
+from tracemill.llm import exact_copies, mixing, near_copies, packing, quality, toxicity
 from tracemill.sources.tables import read_table
 
 PACKING_VOCABULARY = "word_bpe_49k.json"
@@ -28,3 +29,26 @@ def packed_sequences(spark: SparkSession, folder: str, tokenizer: str | None = N
 
 def exact_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     return exact_copies.exact_copies(read_table(spark, folder, "documents"))
+
+
+def _held_out(folds: int) -> Column:
+    """Whether a document is kept from training: a checksum of its id falls into the first of ``folds`` parts."""
+    return (F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % folds == 0).alias("held_out")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity; a fifth of the labels is held out to judge the scores by."""
+    docs = read_table(spark, folder, "documents")
+    labels = read_table(spark, folder, "labels").filter(~_held_out(5))
+    scored = docs.select("doc_id", _held_out(5), toxicity.toxicity(
+        toxicity.train_from(docs, labels), F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality; a fifth of the labels is held out to judge the scores by."""
+    docs = read_table(spark, folder, "documents")
+    labels = read_table(spark, folder, "labels").filter(~_held_out(5))
+    scored = docs.select("doc_id", _held_out(5), quality.quality(
+        quality.train_from(docs, labels), F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= quality.THRESHOLD).cast("int"))

@@ -22,6 +22,11 @@ _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _BYTE_CODE = _rng.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BYTE_CODE[ord("A"):ord("Z") + 1] = _BYTE_CODE[ord("a"):ord("z") + 1]
 _BYTE_CODE[_SPACE] = 0
+
+#: Separators that leave words of letters only: every ASCII byte but A-Z and a-z.
+NOT_LETTERS = np.arange(256) < 128
+NOT_LETTERS[ord("A"):ord("Z") + 1] = False
+NOT_LETTERS[ord("a"):ord("z") + 1] = False
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
@@ -60,11 +65,11 @@ def utf8_chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[in
         row = end
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def find_words(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
     """Start byte of every word, and the number of words before each row's start (and after the last)."""
     if not len(data):
         return np.zeros(0, np.int64), np.zeros(len(offsets), np.int64)
-    space = _SPACE[data]
+    space = separators[data]
     begins = ~space
     begins[1:] &= space[:-1]
     first = offsets[:-1][offsets[:-1] < offsets[1:]]
@@ -81,6 +86,26 @@ def hash_words(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return mix(np.add.reduceat(_BYTE_CODE[data] * power[:len(data)], starts) * inverse[starts])
 
 
+def hash_prefixes(data: np.ndarray, starts: np.ndarray, separators: np.ndarray,
+                  lengths: tuple[int, ...]) -> list[np.ndarray]:
+    """Hashes of the whole word at each start and of its first bytes; a shorter word stands for itself."""
+    if not len(starts):
+        return [np.zeros(0, np.uint64)] * (1 + len(lengths))
+    power, inverse = _power_tables(len(data))
+    codes = np.where(separators, np.uint64(0), _BYTE_CODE)[data] * power[:len(data)]
+    inside = codes != 0
+    inside[starts] = False  # a prefix ends where the next word begins
+    total, alive = codes[starts], np.ones(len(starts), bool)
+    hashes = [mix(np.add.reduceat(codes, starts) * inverse[starts])]
+    for k in range(1, max(lengths)):
+        at = np.minimum(starts + k, len(data) - 1)
+        alive &= inside[at] & (starts + k < len(data))
+        total = total + np.where(alive, codes[at], np.uint64(0))
+        if k + 1 in lengths:
+            hashes.append(mix(total * inverse[starts] + np.uint64(k)))
+    return hashes
+
+
 def word_chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield (first row, word hashes, word offsets of the rows) for runs of rows."""
     for row, data, offsets in utf8_chunks(column, limit):
