@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracemill.llm import exact_copies, mixing, near_copies, packing, quality, toxicity
+from tracemill.llm import (article_text, dialogues, exact_copies, language_model, mixing, near_copies, neighbours,
+                           packing, quality, toxicity)
 from tracemill.sources.tables import read_table
 
 PACKING_VOCABULARY = "word_bpe_49k.json"
@@ -52,3 +53,24 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     scored = docs.select("doc_id", _held_out(5), quality.quality(
         quality.train_from(docs, labels), F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= quality.THRESHOLD).cast("int"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest neighbours of every hundredth vector among all others."""
+    vectors = read_table(spark, folder, "embeddings")
+    return neighbours.nearest(vectors, vectors.filter(F.col("vec_id") % 100 == 0), 10)
+
+
+def participant_dialogues(spark: SparkSession, folder: str) -> DataFrame:
+    return dialogues.rotate_perspectives(read_table(spark, folder, "conversations"))
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability under a model of nine tenths of the documents."""
+    docs = read_table(spark, folder, "documents")
+    scores = language_model.score_texts(docs, docs.filter(~_held_out(10)))
+    return scores.select("doc_id", _held_out(10), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def page_articles(spark: SparkSession, folder: str) -> DataFrame:
+    return article_text.extract_articles(read_table(spark, folder, "pages"))
