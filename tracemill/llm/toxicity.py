@@ -112,11 +112,12 @@ def logits(model: Model, texts: pa.Array) -> np.ndarray:
     return out
 
 
-def _first_model(texts: list[Words], toxic: np.ndarray, rng: np.random.Generator) -> Model:
+def _first_model(texts: pa.Array, toxic: np.ndarray, rng: np.random.Generator) -> Model:
     """Embeddings start from how much more toxic texts hold a word than others do."""
     held = np.zeros((2, BUCKETS), np.float32)
-    for words, label in zip(texts, toxic):
-        held[int(label), np.unique(words.features)] += 1
+    for row, words in read_words(texts):
+        for k, (a, b) in enumerate(zip(words.bounds[:-1], words.bounds[1:])):
+            held[int(toxic[row + k]), np.unique(words.features[a:b])] += 1
     odds = np.log((held[1] + 1) / (toxic.sum() + 2)) - np.log((held[0] + 1) / ((~toxic).sum() + 2))
     seen = held.sum(0)
     embeddings = rng.normal(0, 0.02, (BUCKETS, SIZE)).astype(np.float32) * (seen > 0)[:, None]
@@ -130,33 +131,35 @@ def _first_model(texts: list[Words], toxic: np.ndarray, rng: np.random.Generator
                  np.zeros(1 + len(FUNCTION_WORDS)))
 
 
-def _join(texts: list[Words]) -> Words:
+def _join(texts: pa.Array) -> Words:
+    """The words of a few texts at once."""
+    texts = [words for _, words in read_words(texts)]
+    ends = np.cumsum([0] + [t.bounds[-1] for t in texts])
     return Words(np.concatenate([t.features for t in texts]),
-                 np.concatenate([[0], np.cumsum([len(t.features) for t in texts])]),
+                 np.concatenate([[0]] + [t.bounds[1:] + end for t, end in zip(texts, ends)]),
                  np.concatenate([t.language for t in texts]))
 
 
 def train(texts: pa.Array, toxic: np.ndarray, share: np.ndarray, seed: int = 1) -> Model:
     """Fit the classifier; ``share`` says how many labelled texts of the corpus each one stands for.
 
-    A fifth of the texts is set aside to calibrate the thresholds.
+    A fifth of the texts is set aside to calibrate the thresholds. Words are read anew
+    for each step, so only the texts themselves stay in memory.
     """
     rng = np.random.default_rng(seed)
-    each = [Words(w.features[a:b], np.array([0, b - a]), w.language[k:k + 1]) for _, w in read_words(texts)
-            for k, (a, b) in enumerate(zip(w.bounds[:-1], w.bounds[1:]))]
     toxic = toxic.astype(bool)
-    order = rng.permutation(len(each))
-    aside, used = order[:len(each) // 5], order[len(each) // 5:]
+    order = rng.permutation(len(texts))
+    aside, used = order[:len(texts) // 5], order[len(texts) // 5:]
     if not toxic[used].any() or toxic[used].all():
         rate = (toxic.sum() + 1) / (len(toxic) + 2)
-        empty = _first_model([], np.zeros(0, bool), rng)
+        empty = _first_model(texts.slice(0, 0), np.zeros(0, bool), rng)
         return empty._replace(bias=float(np.log(rate / (1 - rate))))
-    model = _first_model([each[i] for i in used], toxic[used], rng)
+    model = _first_model(texts.take(pa.array(used)), toxic[used], rng)
     bias = model.bias
     squares = [np.full_like(x, 1e-2) for x in (model.embeddings[:, :1], model.filters, model.output)]
     for _ in range(STEPS):
         some = rng.choice(used, min(BATCH, len(used)), replace=False)
-        words, label = _join([each[i] for i in some]), toxic[some]
+        words, label = _join(texts.take(pa.array(some))), toxic[some]
         responses, embedded = _respond(model, words)
         pooled = _pool(responses, words.bounds)
         error = (1 / (1 + np.exp(-(pooled @ model.output + bias))) - label).astype(np.float32) / len(some)
@@ -190,13 +193,13 @@ def train(texts: pa.Array, toxic: np.ndarray, share: np.ndarray, seed: int = 1)
         model.output[:] -= 0.05 * step_out / np.sqrt(squares[2])
         bias -= 0.5 * float(error.sum())
     model = model._replace(bias=bias)
-    return model._replace(thresholds=_calibrate(model, [each[i] for i in aside], toxic[aside], share[aside]))
+    return model._replace(thresholds=_calibrate(model, texts.take(pa.array(aside)), toxic[aside], share[aside]))
 
 
-def _calibrate(model: Model, texts: list[Words], toxic: np.ndarray, share: np.ndarray) -> np.ndarray:
+def _calibrate(model: Model, texts: pa.Array, toxic: np.ndarray, share: np.ndarray) -> np.ndarray:
     """Threshold of each language with the best F1 over the corpus; of all texts where a language has few."""
-    found = np.array([float(_pool(_respond(model, t)[0], t.bounds)[0] @ model.output) + model.bias for t in texts])
-    language = np.array([t.language[0] for t in texts])
+    found = logits(model, texts)
+    language = np.concatenate([words.language for _, words in read_words(texts)])
 
     def best(some: np.ndarray, fallback: float) -> float:
         if toxic[some].sum() < 10 or (~toxic[some]).sum() < 10:
