@@ -11,6 +11,7 @@ large for any corpus; the pieces find their places in it on the executors.
 
 from __future__ import annotations
 
+import gc
 import os
 import re
 import zlib
@@ -27,7 +28,7 @@ SEQUENCE_TOKENS = 2048
 RANK_BUCKETS = 256
 WORD_CACHE = 1_000_000
 
-_GAP = re.compile("[ \t\n\r]+")
+_GAPS = str.maketrans("\t\n\r", "   ")
 _PLAIN = re.compile("[!-;=-~À-ÿ]+")
 _PARTS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
 _encoders: dict[str, "WordEncoder"] = {}
@@ -54,21 +55,22 @@ class WordEncoder:
 
     def _learn(self, words: list[str]) -> None:
         plain = [w for w in words if _PLAIN.fullmatch(w)]
+        known = self.parts
         pieces = [_PARTS.findall(w.lower()) for w in plain]
-        new = list({p for parts in pieces for p in parts if p not in self.parts})
+        new = list({p for parts in pieces for p in parts if p not in known})
         if new:
-            ids = np.array(self.tokenizer.encode(" ".join(new), add_special_tokens=False).ids, "<u4")
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(new)], add_special_tokens=False)[0].ids, "<u4")
             cuts = np.flatnonzero(self.closes[ids]) + 1
             if len(cuts) == len(new):
                 data, begin = ids.tobytes(), 0
                 for part, end in zip(new, (cuts * 4).tolist()):
-                    self.parts[part] = data[begin:end]
+                    known[part] = data[begin:end]
                     begin = end
             else:
                 for part in new:
-                    self.parts[part] = self._whole(part)
+                    known[part] = self._whole(part)
         for word, parts in zip(plain, pieces):
-            self.words[word] = b"".join([self.parts[p] for p in parts])
+            self.words[word] = known[parts[0]] if len(parts) == 1 else b"".join([known[p] for p in parts])
         for word in words:
             if word not in self.words:
                 self.words[word] = self._whole(word)
@@ -79,13 +81,17 @@ class WordEncoder:
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         if len(self.words) > WORD_CACHE:
-            self.words, self.parts = {}, {}
-        split = [_GAP.split(text) for text in texts]
-        new = set().union(*split) - self.words.keys()
+            self.words = {}
+        if len(self.parts) > WORD_CACHE:
+            self.parts = {}
+        split = [text.translate(_GAPS).split(" ") if "\t" in text or "\r" in text else
+                 text.replace("\n", " ").split(" ") for text in texts]
+        new = set().union(*split).difference(self.words)
         if new:
             self._learn(list(new))
+        ids_of = self.words.__getitem__
         for words in split:
-            yield b"".join([self.words[w] for w in words])
+            yield b"".join(map(ids_of, words))
 
 
 def token_pieces(path: str, length: int):
@@ -95,9 +101,10 @@ def token_pieces(path: str, length: int):
         if path not in _encoders:  # a worker keeps its words from task to task
             _encoders[path] = WordEncoder(path)
         encoder = _encoders[path]
+        gc.disable()  # the kept words form no cycles, and there are too many to look through again and again
         for batch in batches:
-            for low in range(0, batch.num_rows, 256):
-                part = batch.slice(low, 256)
+            for low in range(0, batch.num_rows, 512):
+                part = batch.slice(low, 512)
                 row, piece, start, size, crc = [], [], [], [], []
                 for k, ids in enumerate(encoder.encode(part.column("text").fill_null("").to_pylist())):
                     ids += b"\0\0\0\0"
