@@ -239,3 +239,63 @@ def test_order_intake_rerun_creates_no_second_order(spark, odd, scratch):
     lines = spark.read.parquet(f"{scratch}/order_lines")
     priced = orders_plans.run_line_pricing(spark, odd)
     assert lines.count() == priced.count()
+
+
+def test_replay_keeps_large_order_ids_and_settings_without_a_value(spark, menu):
+    big = 2305843009213706297      # above the integers that a double holds exactly
+    orders = spark.createDataFrame([Row(id=big, thread_id="t1", customer="c", status="pending", total=8.0,
+                                        created_at=T, last_modified=T)])
+    lines = spark.createDataFrame([Row(id=1, order_id=big, name="latte", quantity=2, price=8.0)])
+    cmds = cmd_frame(spark, [
+        (1, "t1", 1, T, "get_order", "nonsense", None, None, None, None),
+        (2, "t1", 2, T, "set_item_stock", None, None, "latte", None, None),
+        (3, "t1", 3, T, "check_inventory", str(big), None, None, None, None),
+        (4, "t1", 4, T, "set_item_stock", None, None, "latte", 2, None),
+        (5, "t1", 5, T, "update_stock", str(big), None, None, None, None)])
+    replayed = rp.replay_threads(rp.resolve_commands(cmds, orders), orders, lines, menu)
+    found = {r.command_id: (r.order_id, r.applied) for r in rp.command_results(replayed).collect()}
+    assert found == {1: (None, False), 2: (None, False), 3: (big, True), 4: (None, True), 5: (big, True)}
+    stock = {r.name: r.stock for r in rp.final_stock(replayed, menu).collect()}
+    assert stock == {name: 0 if name == "latte" else left for name, _, left, _ in MENU}
+    depletion = {r.name: (r.threads, r.sold_out, r.units_deducted)
+                 for r in rp.stock_depletion(replayed, menu).collect()}
+    assert depletion["latte"] == (1, 1, 2) and depletion["muffin"] == (1, 0, 0)
+
+
+def test_order_named_by_two_conversations_ends_once(spark, menu):
+    later = T + dt.timedelta(hours=1)
+    orders = spark.createDataFrame([Row(id=1, thread_id="t1", customer="c", status="pending", total=8.0,
+                                        created_at=T, last_modified=T)])
+    lines = spark.createDataFrame([Row(id=1, order_id=1, name="latte", quantity=2, price=8.0)])
+    cmds = cmd_frame(spark, [(1, "t1", 1, T, "calculate_total", "1", 50, None, None, None),
+                             (2, "t2", 1, later, "calculate_total", "1", 150, None, None, None),
+                             (3, "t3", 1, later, "get_order", "1", None, None, None, None)])
+    replayed = rp.replay_threads(rp.resolve_commands(cmds, orders), orders, lines, menu)
+    assert [(r.order_id, r.total_after, r.ts, r.changed) for r in rp.final_orders(replayed).collect()] == [
+        (1, -4.0, later, True)]
+    assert [tuple(r) for r in rp.negative_total_orders(replayed).collect()] == [(1, -4.0, 2)]
+
+
+def test_long_conversation_is_handed_back_in_batches(monkeypatch):
+    import pyarrow as pa
+    monkeypatch.setattr(rp, "_OUT_ROWS", 10)
+    row = {"thread_id": "t", "is_command": True, "tool": "reset_inventory", "ts": 0}
+    batches = [pa.RecordBatch.from_pylist([{**row, "command_id": 7 * b + i} for i in range(7)]) for b in range(9)]
+    out = list(rp._replay_sorted(iter(batches), True))
+    assert [n for b in out for n in b.column("command_id").to_pylist()] == list(range(63))
+    assert max(b.num_rows for b in out) == 10
+
+
+def test_second_intake_keeps_the_first_orders(spark, menu, scratch):
+    from tracemill.plans import orders_plans
+    menu.write.parquet(f"{scratch}/a/menu_stock.parquet")
+    menu.write.parquet(f"{scratch}/b/menu_stock.parquet")
+    for folder, rows in [("a", [("A", [("latte", 1, None, [])])]), ("b", [("B", [("muffin", 2, None, [])]),
+                                                                         ("C", [("soup", 1, None, [])])])]:
+        requests(spark, rows).write.parquet(f"{scratch}/{folder}/order_requests.parquet")
+    for folder in "abab":
+        orders_plans.run_order_intake(spark, f"{scratch}/{folder}", out_dir=f"{scratch}/store")
+    stored = spark.read.parquet(f"{scratch}/store/orders")
+    assert sorted(r.request_id for r in stored.collect()) == ["A", "B"]
+    assert spark.read.parquet(f"{scratch}/store/order_lines").count() == 2
+    assert spark.read.parquet(f"{scratch}/store/rejected_requests").count() == 1

@@ -5,14 +5,16 @@ Commands apply in ``(seq, command_id)`` order within their conversation
 (discounts, partial and full refunds) depend only on the order's own
 commands and run as ordered folds per order. Stock depends on every earlier
 command of the conversation, including rejected ones, so it is replayed as a
-fold per conversation with ``mapInPandas`` over rows sorted by conversation:
-conversations run in parallel, each one in order. Python only sees one conversation's commands and
-the orders they reference.
+fold over rows sorted by conversation and command order: conversations run in
+parallel, each one command by command. A task holds the orders of the
+conversation at hand and the stock of the items they name, not its commands.
 """
 
 from __future__ import annotations
 
-import pandas as pd
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,8 +27,6 @@ ORDER_TOOLS = ["check_inventory", "update_stock", "calculate_total", "prepare_or
 STOCK_TOOLS = ["reset_inventory", "set_item_stock"]
 DEFAULT_DISCOUNT_PERCENT = 0
 DEFAULT_PARTIAL_REFUND_PERCENT = 50
-# Menus larger than this are not shipped to the replay tasks.
-MAX_MENU_ITEMS = 100_000
 
 
 def resolve_commands(commands: DataFrame, orders: DataFrame, tools: list[str] | None = None) -> DataFrame:
@@ -54,9 +54,9 @@ def _ordered_fold(cmds: DataFrame, orders: DataFrame, init_col: str, default: in
     Each bucket of ``seq_bucket`` sequence numbers folds its commands in
     order. A bucket's effect on the total is a factor, so the start total of
     every bucket is the stored total times the factors of the earlier buckets
-    (composed over one small row per bucket). An order with fewer commands
-    than a bucket is folded exactly as one sequence; only very long orders
-    are split, at the cost of float rounding in the last digits.
+    (composed over one small row per bucket). An order whose commands fall into
+    one bucket is folded exactly as one sequence; others are split, at the cost
+    of float rounding in the last digits.
     """
     c = cmds.withColumn("_b", F.floor(F.col("seq") / seq_bucket))
     per_bucket = c.groupBy("order_id", "_b").agg(
@@ -119,17 +119,8 @@ def full_refund_ledger(resolved: DataFrame, orders: DataFrame) -> DataFrame:
                     F.when(accepted, F.col("_tot")).alias("refund_amount"), after.alias("status_after"))
 
 
-def small_menu_rows(menu: DataFrame, max_items: int = MAX_MENU_ITEMS) -> list[tuple[str, float, int, str]]:
-    """The menu as (name, price, stock, category) rows, after checking it is small."""
-    rows = menu.select("name", "price", "stock", "category").limit(max_items + 1).collect()
-    if len(rows) > max_items:
-        raise ValueError(f"menu has more than {max_items} items; replay needs a bounded menu")
-    return [(r["name"], r["price"], r["stock"], r["category"]) for r in rows]
-
-
-def _menu_literal(menu_rows: list[tuple[str, float, int, str]]):
-    return F.array(*[F.struct(F.lit(n).alias("name"), F.lit(p).cast("double").alias("price"),
-                              F.lit(s).cast("long").alias("_menu_stock")) for n, p, s, _ in menu_rows])
+def _menu_stock(menu: DataFrame) -> DataFrame:
+    return menu.select("name", F.col("stock").cast("long").alias("menu_stock"), "price").dropDuplicates(["name"])
 
 
 def inventory_snapshot(menu: DataFrame, resolved: DataFrame) -> DataFrame:
@@ -138,190 +129,171 @@ def inventory_snapshot(menu: DataFrame, resolved: DataFrame) -> DataFrame:
     The later of an item's last valid setting and the conversation's last
     reset decides its stock, so this is an aggregate (``max_by``), not a fold.
     Every conversation with such a command gets a row for every menu item.
+    A setting without a value leaves the stock as it was.
     """
-    menu_rows = small_menu_rows(menu)
-    names = [n for n, _, _, _ in menu_rows]
     stock_cmds = resolved.where(F.col("tool").isin(STOCK_TOOLS))
     last_reset = (stock_cmds.groupBy("thread_id")
                   .agg(F.max(F.when(F.col("tool") == "reset_inventory", F.struct("seq", "command_id"))).alias("_r")))
-    # a setting without a value cannot be stored and leaves the stock as it was
-    sets = stock_cmds.where((F.col("tool") == "set_item_stock") & F.col("item_name").isin(names)
-                            & F.col("stock_value").isNotNull())
+    sets = stock_cmds.where((F.col("tool") == "set_item_stock") & F.col("stock_value").isNotNull())
     last_set = sets.groupBy("thread_id", F.col("item_name").alias("name")).agg(
         F.max_by("stock_value", F.struct("seq", "command_id")).alias("_v"),
         F.max(F.struct("seq", "command_id")).alias("_s"))
-    cells = last_reset.select("thread_id", "_r", F.inline(_menu_literal(menu_rows)))
-    j = cells.join(last_set, ["thread_id", "name"], "left")
+    j = last_reset.crossJoin(_menu_stock(menu)).join(last_set, ["thread_id", "name"], "left")
     use_set = F.col("_s").isNotNull() & (F.col("_r").isNull() | (F.col("_s") > F.col("_r")))
-    return j.select("thread_id", "name", F.when(use_set, F.col("_v")).otherwise(F.col("_menu_stock"))
+    return j.select("thread_id", "name", F.when(use_set, F.col("_v")).otherwise(F.col("menu_stock"))
                     .cast("long").alias("stock"), "price")
 
 
+_REPLAYED = pa.schema([
+    ("kind", pa.string()), ("thread_id", pa.string()), ("command_id", pa.int64()), ("order_id", pa.int64()),
+    ("tool", pa.string()), ("applied", pa.bool_()), ("status_after", pa.string()), ("total_after", pa.float64()),
+    ("allocated", pa.bool_()), ("units", pa.int64()), ("item", pa.string()), ("stock", pa.int64()),
+    ("from_status", pa.string()), ("to_status", pa.string()), ("ts", pa.int64())])
 REPLAY_SCHEMA = ("kind string, thread_id string, command_id long, order_id long, tool string, applied boolean, "
                  "status_after string, total_after double, allocated boolean, units long, item string, stock long, "
-                 "from_status string, to_status string, ts timestamp")
-_FIELDS = [c.split()[0] for c in REPLAY_SCHEMA.split(", ")]
-_POS = {name: i for i, name in enumerate(_FIELDS)}
-
-
-def _missing(v) -> bool:
-    return v is None or v != v
+                 "from_status string, to_status string, ts long")
+# Output rows are handed back in batches of about this many rows.
+_OUT_ROWS = 10_000
 
 
-def fold_thread(thread, cmd_rows: list[tuple], store_rows: list[tuple], menu_rows, full: bool) -> list[list]:
-    """Fold one conversation's commands in order; returns command, stock, order, deduction and audit rows.
+class Conversation:
+    """Orders and stock of one conversation while its commands apply one after another.
 
-    ``cmd_rows`` hold (seq, command_id, tool, ts, order_id, item_name,
-    stock_value, outcome, percent); ``store_rows`` hold (order_id, status,
-    total, last_modified, line_id, name, quantity), one per stored line (line
-    fields NULL for an order without lines).
+    ``stock`` holds only items whose stock differs from the menu's; ``menu``
+    holds the menu stock of the items that orders and settings name. Times are
+    microseconds since 1970.
     """
-    menu_stock = {n: int(s) for n, _, s, _ in menu_rows}
-    stock = dict(menu_stock)
-    orders: dict[int, dict] = {}
-    for oid, status, total, lm, line_id, name, qty in sorted(
-            store_rows, key=lambda r: (r[0], -1 if _missing(r[4]) else r[4])):
-        o = orders.setdefault(int(oid), {"status": status, "total": float(total), "ts": lm, "lines": [],
-                                         "changed": False})
-        if not _missing(line_id):
-            o["lines"].append((name, int(qty)))
-    out: list[list] = []
-
-    def emit(**kw):
-        row = [None] * len(_FIELDS)
-        row[_POS["thread_id"]] = thread
-        for k, v in kw.items():
-            row[_POS[k]] = v
-        out.append(row)
-
-    def move(oid, o, to, ts, cmd_id):
-        if to in ALLOWED_TRANSITIONS.get(o["status"], []):
-            emit(kind="audit", command_id=cmd_id, order_id=oid, from_status=o["status"], to_status=to, ts=ts)
-            o["status"], o["ts"], o["changed"] = to, ts, True
-            return True
-        return False
 
-    def deduct(lines):
-        trial = dict(stock)
-        units = 0
-        for name, qty in lines:
-            if name not in trial or trial[name] < qty:
+    def __init__(self, thread_id: str | None, full: bool):
+        self.thread_id, self.full = thread_id, full
+        self.menu: dict[str, int] = {}
+        self.stock: dict[str, int] = {}
+        self.orders: dict[int, dict] = {}
+        self.out: list[dict] = []
+
+    def _emit(self, kind: str, **values) -> None:
+        self.out.append({"kind": kind, "thread_id": self.thread_id, **values})
+
+    def _in_stock(self, name: str) -> int | None:
+        return self.stock.get(name, self.menu.get(name))
+
+    def _move(self, row: dict, order: dict, to: str) -> bool:
+        if to not in ALLOWED_TRANSITIONS.get(order["status"], []):
+            return False
+        self._emit("audit", command_id=row["command_id"], order_id=row["order_id"], from_status=order["status"],
+                   to_status=to, ts=row["ts"])
+        order.update(status=to, ts=row["ts"], changed=True)
+        return True
+
+    def _deduct(self, lines: list[tuple[str, int]]) -> int | None:
+        """Take all lines from stock and return the units, or take nothing and return None."""
+        left: dict[str, int] = {}
+        for name, quantity in lines:
+            have = left.get(name, self._in_stock(name))
+            if have is None or have < quantity:
                 return None
-            trial[name] -= qty
-            units += qty
-        return trial, units
-
-    def emit_deductions(cid, oid, lines):
-        per_item: dict[str, int] = {}
-        for name, qty in lines:
-            per_item[name] = per_item.get(name, 0) + qty
-        for name, qty in per_item.items():
-            emit(kind="deduct", command_id=cid, order_id=oid, item=name, units=qty)
-
-    for _seq, cid, tool, ts, ref_id, item_name, stock_value, outcome, percent in sorted(
-            cmd_rows, key=lambda r: (r[0], r[1])):
-        cid = int(cid)
+            left[name] = have - quantity
+        self.stock.update(left)
+        return sum(quantity for _, quantity in lines)
+
+    def add_stored(self, row: dict) -> None:
+        """Take in one line of a stored order (line fields NULL for an order without lines)."""
+        order = self.orders.setdefault(row["order_id"], {"status": row["status"], "total": row["total"],
+                                                         "ts": row["last_modified"], "lines": [], "changed": False})
+        if row["line_id"] is not None:
+            order["lines"].append((row["item_name"], row["quantity"]))
+            if row["menu_stock"] is not None:
+                self.menu[row["item_name"]] = row["menu_stock"]
+
+    def apply(self, row: dict) -> None:
+        tool, told = row["tool"], {k: row[k] for k in ("command_id", "tool", "ts")}
         if tool == "reset_inventory":
-            stock = dict(menu_stock)
-            emit(kind="command", command_id=cid, tool=tool, applied=True, ts=ts)
-            continue
-        if tool == "set_item_stock":
-            ok = item_name in menu_stock and not _missing(stock_value)
-            if ok:
-                stock[item_name] = int(stock_value)
-            emit(kind="command", command_id=cid, tool=tool, applied=ok, ts=ts)
-            continue
-        oid = None if _missing(ref_id) else int(ref_id)
-        o = orders.get(oid) if oid is not None else None
-        if not full:
-            if tool != "update_stock":
-                continue
-            res = deduct(o["lines"]) if o is not None else None
-            if res is not None:
-                stock = res[0]
-            emit(kind="command", command_id=cid, order_id=oid, tool=tool, allocated=res is not None,
-                 units=res[1] if res is not None else 0, ts=ts)
-            continue
-        if o is None:
-            emit(kind="command", command_id=cid, order_id=oid, tool=tool, applied=False, ts=ts)
-            continue
-        applied, units = False, None
+            self.stock.clear()
+            self._emit("command", applied=True, **told)
+        elif tool == "set_item_stock":
+            known = row["menu_stock"] is not None and row["stock_value"] is not None
+            if known:
+                self.menu[row["item_name"]] = row["menu_stock"]
+                self.stock[row["item_name"]] = row["stock_value"]
+            self._emit("command", applied=known, **told)
+        elif not self.full:
+            order = self.orders.get(row["order_id"])
+            units = self._deduct(order["lines"]) if order else None
+            self._emit("command", order_id=row["order_id"], allocated=units is not None, units=units or 0, **told)
+        elif row["order_id"] not in self.orders:
+            self._emit("command", order_id=row["order_id"], applied=False, **told)
+        else:
+            order = self.orders[row["order_id"]]
+            applied = self._apply_to_order(row, order)
+            self._emit("command", order_id=row["order_id"], applied=applied, status_after=order["status"],
+                       total_after=order["total"], **told)
+
+    def _apply_to_order(self, row: dict, order: dict) -> bool:
+        tool, lines = row["tool"], order["lines"]
         if tool == "check_inventory":
-            if all(n in stock for n, _ in o["lines"]):
-                ok_all = all(stock[n] >= q for n, q in o["lines"])
-                applied = move(oid, o, "inventory_confirmed" if ok_all else "inventory_issues", ts, cid)
-        elif tool == "update_stock":
-            if o["status"] == "inventory_confirmed":
-                res = deduct(o["lines"])
-                if res is not None:
-                    stock, units = res
-                    applied = True
-                    emit_deductions(cid, oid, o["lines"])
-                else:
-                    move(oid, o, "inventory_issues", ts, cid)
-        elif tool == "prepare_order":
-            if o["status"] == "inventory_confirmed" and move(oid, o, "in_preparation", ts, cid):
-                move(oid, o, "completed" if outcome is True else "preparation_error", ts, cid)
-                applied = True
-        elif tool == "remake_order_item":
-            wanted = item_name.lower() if isinstance(item_name, str) else None
-            if wanted is not None and any(n == wanted for n, _ in o["lines"]):
-                applied = move(oid, o, "completed", ts, cid) if outcome is True else True
-        elif tool in ("calculate_total", "offer_partial_refund"):
+            if any(self._in_stock(name) is None for name, _ in lines):
+                return False
+            enough = all(self._in_stock(name) >= quantity for name, quantity in lines)
+            return self._move(row, order, "inventory_confirmed" if enough else "inventory_issues")
+        if tool == "update_stock":
+            if order["status"] != "inventory_confirmed":
+                return False
+            if self._deduct(lines) is None:
+                self._move(row, order, "inventory_issues")
+                return False
+            for name, quantity in lines:
+                self._emit("deduct", command_id=row["command_id"], order_id=row["order_id"], item=name, units=quantity)
+            return True
+        if tool == "prepare_order":
+            if order["status"] != "inventory_confirmed" or not self._move(row, order, "in_preparation"):
+                return False
+            self._move(row, order, "completed" if row["outcome"] else "preparation_error")
+            return True
+        if tool == "remake_order_item":
+            wanted = row["item_name"].lower() if row["item_name"] else None
+            if all(name != wanted for name, _ in lines):
+                return False
+            return self._move(row, order, "completed") if row["outcome"] else True
+        if tool in ("calculate_total", "offer_partial_refund"):
             default = DEFAULT_DISCOUNT_PERCENT if tool == "calculate_total" else DEFAULT_PARTIAL_REFUND_PERCENT
-            p = default if _missing(percent) else int(percent)
-            o["total"] = o["total"] - o["total"] * (p / 100)
-            o["ts"], o["changed"] = ts, True
-            applied = True
-        elif tool == "offer_refund":
-            if move(oid, o, "refunded", ts, cid):
-                o["total"] = 0.0
-                applied = True
-        else:  # read-only tools: estimate_prep_time, get_order
-            applied = True
-        emit(kind="command", command_id=cid, order_id=oid, tool=tool, applied=applied, status_after=o["status"],
-             total_after=o["total"], units=units, ts=ts)
-    for name, value in stock.items():
-        emit(kind="stock", item=name, stock=int(value))
-    for oid, o in orders.items():
-        emit(kind="order", order_id=oid, status_after=o["status"], total_after=o["total"], ts=o["ts"],
-             applied=o["changed"])
-    return out
-
-
-_CMD_COLS = ["seq", "command_id", "tool", "ts", "order_id", "item_name", "stock_value", "outcome", "percent"]
-_STORE_COLS = ["order_id", "status", "total", "last_modified", "line_id", "name", "quantity"]
-# Output rows are handed back in frames of about this many rows.
-_OUT_ROWS = 10_000
-
-
-def _replay_partition(batches, menu_rows, full: bool):
-    """Fold the conversations of one partition, whose rows arrive sorted by conversation.
-
-    Rows of a conversation are gathered across Arrow batches; the fold runs
-    when the next conversation starts, and output is handed back in frames of
-    many conversations, so no per-conversation frame is built.
-    """
-    none_yet = object()
-    current, cmd_rows, store_rows, out = none_yet, [], [], []
-    for pdf in batches:
-        cols = {c: pdf[c].tolist() for c in pdf.columns}
-        for i, thread in enumerate(cols["thread_id"]):
-            if current is none_yet or thread != current:
-                if current is not none_yet and cmd_rows:
-                    out.extend(fold_thread(current, cmd_rows, store_rows, menu_rows, full))
-                current, cmd_rows, store_rows = thread, [], []
-                if len(out) >= _OUT_ROWS:
-                    yield pd.DataFrame(out, columns=_FIELDS)
-                    out = []
-            if cols["_is_command"][i]:
-                cmd_rows.append(tuple(cols[c][i] for c in _CMD_COLS))
+            percent = default if row["percent"] is None else row["percent"]
+            order.update(total=order["total"] - order["total"] * (percent / 100), ts=row["ts"], changed=True)
+            return True
+        if tool == "offer_refund":
+            if not self._move(row, order, "refunded"):
+                return False
+            order["total"] = 0.0
+        return True     # the other tools only read
+
+    def finish(self) -> None:
+        for name, left in self.stock.items():
+            self._emit("stock", item=name, stock=left)
+        for order_id, order in self.orders.items():
+            self._emit("order", order_id=order_id, status_after=order["status"], total_after=order["total"],
+                       ts=order["ts"], applied=order["changed"])
+
+
+def _replay_sorted(batches: Iterator[pa.RecordBatch], full: bool) -> Iterator[pa.RecordBatch]:
+    """Replay rows sorted by conversation, its stored orders first and then its commands in order."""
+    now = None
+    for batch in batches:
+        for row in batch.to_pylist():
+            if now is None or row["thread_id"] != now.thread_id:
+                done = now.out if now else []
+                if now:
+                    now.finish()
+                now = Conversation(row["thread_id"], full)
+                now.out = done
+            if row["is_command"]:
+                now.apply(row)
             else:
-                store_rows.append(tuple(cols[c][i] for c in _STORE_COLS))
-    if current is not none_yet and cmd_rows:
-        out.extend(fold_thread(current, cmd_rows, store_rows, menu_rows, full))
-    if out:
-        yield pd.DataFrame(out, columns=_FIELDS)
+                now.add_stored(row)
+            if len(now.out) >= _OUT_ROWS:
+                yield pa.RecordBatch.from_pylist(now.out, _REPLAYED)
+                now.out = []
+    if now:
+        now.finish()
+        yield pa.RecordBatch.from_pylist(now.out, _REPLAYED)
 
 
 def replay_threads(resolved: DataFrame, orders: DataFrame, lines: DataFrame, menu: DataFrame,
@@ -332,37 +304,47 @@ def replay_threads(resolved: DataFrame, orders: DataFrame, lines: DataFrame, men
     refunds). ``full=False`` replays only stock: resets, settings and the
     all-or-nothing deduction of ``update_stock`` without a status check.
 
-    Commands and the stored orders they reference are put into one frame,
-    hash-partitioned and sorted by conversation, and each partition is folded
-    by one ``mapInPandas`` task: conversations run in parallel, each in order.
+    Rows of kind ``stock`` tell the items whose stock ends up set or reduced;
+    all others keep the menu's (see ``final_stock``).
     """
-    menu_rows = small_menu_rows(menu)
-    cmds = resolved.select("command_id", "thread_id", "seq", "ts", "tool", "order_id", "percent", "item_name",
-                           "stock_value", "outcome")
+    cmds = resolved.select("command_id", "thread_id", "seq", F.unix_micros("ts").alias("ts"), "tool", "order_id",
+                           "percent", "item_name", "stock_value", "outcome")
     if not full:
         cmds = cmds.where(F.col("tool").isin(["update_stock", *STOCK_TOOLS]))
+    in_menu = _menu_stock(menu).select(F.col("name").alias("item_name"), "menu_stock")
     refs = cmds.where(F.col("order_id").isNotNull()).select("thread_id", "order_id").distinct()
-    o = orders.select(F.col("id").alias("order_id"), "status", "total", "last_modified")
-    ln = lines.select("order_id", F.col("id").alias("line_id"), "name", "quantity")
-    store = refs.join(o, "order_id").join(ln, "order_id", "left")
-    null = {"seq": "long", "command_id": "long", "ts": "timestamp", "tool": "string", "percent": "int",
-            "item_name": "string", "stock_value": "long", "outcome": "boolean", "status": "string",
-            "total": "double", "last_modified": "timestamp", "line_id": "long", "name": "string",
-            "quantity": "long"}
-    cols = ["thread_id", "order_id", *null]
-    both = (cmds.select(*[F.col(c) if c in cmds.columns else F.lit(None).cast(null[c]).alias(c) for c in cols],
-                        F.lit(True).alias("_is_command"))
-            .unionByName(store.select(*[F.col(c) if c in store.columns else F.lit(None).cast(null[c]).alias(c)
-                                        for c in cols], F.lit(False).alias("_is_command"))))
+    o = orders.select(F.col("id").alias("order_id"), "status", "total",
+                      F.unix_micros("last_modified").alias("last_modified"))
+    ln = lines.select("order_id", F.col("id").alias("line_id"), F.col("name").alias("item_name"), "quantity")
+    store = refs.join(o, "order_id").join(ln, "order_id", "left").withColumn("is_command", F.lit(False))
+    both = (cmds.withColumn("is_command", F.lit(True)).unionByName(store, allowMissingColumns=True)
+            .join(in_menu, "item_name", "left"))
     # An explicit partition count keeps adaptive execution from merging all
     # conversations into one Python task.
     n = int(cmds.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = both.repartition(n, "thread_id").sortWithinPartitions("thread_id")
+    ordered = both.repartition(n, "thread_id").sortWithinPartitions(
+        "thread_id", "is_command", "seq", "command_id", "order_id", "line_id")
+    replayed = ordered.mapInArrow(lambda batches: _replay_sorted(batches, full), REPLAY_SCHEMA)
+    return replayed.withColumn("ts", F.timestamp_micros("ts"))
 
-    def fn(batches):
-        return _replay_partition(batches, menu_rows, full)
 
-    return ordered.mapInPandas(fn, REPLAY_SCHEMA)
+def final_stock(replayed: DataFrame, menu: DataFrame) -> DataFrame:
+    """Stock of every menu item at the end of every conversation that has a command."""
+    threads = replayed.where(F.col("kind") == "command").select("thread_id").distinct()
+    changed = replayed.where(F.col("kind") == "stock").select("thread_id", F.col("item").alias("name"), "stock")
+    return threads.crossJoin(_menu_stock(menu)).join(changed, ["thread_id", "name"], "left").select(
+        "thread_id", "name", F.coalesce("stock", "menu_stock").alias("stock"))
+
+
+def final_orders(replayed: DataFrame) -> DataFrame:
+    """One row per order that a command names: its status, total and time at the end, and whether it changed.
+
+    Conversations do not see each other's changes. Where several name an order,
+    the one that changed it last decides.
+    """
+    state = F.struct("status_after", "total_after", "ts", F.col("applied").alias("changed"))
+    return (replayed.where(F.col("kind") == "order").groupBy("order_id")
+            .agg(F.max_by(state, F.struct("applied", "ts", "thread_id")).alias("s")).select("order_id", "s.*"))
 
 
 def command_results(replayed: DataFrame) -> DataFrame:
@@ -377,7 +359,7 @@ def stock_allocation(replayed_stock: DataFrame) -> DataFrame:
 
 
 def negative_total_orders(replayed: DataFrame) -> DataFrame:
-    finals = replayed.where((F.col("kind") == "order") & (F.col("total_after") < 0)).select(
+    finals = final_orders(replayed).where(F.col("total_after") < 0).select(
         "order_id", F.col("total_after").alias("final_total"))
     changes = (replayed.where((F.col("kind") == "command") & F.col("applied")
                               & F.col("tool").isin("calculate_total", "offer_partial_refund"))
@@ -386,14 +368,18 @@ def negative_total_orders(replayed: DataFrame) -> DataFrame:
         "order_id", "final_total", F.coalesce(F.col("changes"), F.lit(0)).cast("long").alias("changes"))
 
 
-def stock_depletion(replayed: DataFrame) -> DataFrame:
+def stock_depletion(replayed: DataFrame, menu: DataFrame) -> DataFrame:
     """Per menu item: conversations considered, sold out at the end, and units deducted."""
-    finals = replayed.where(F.col("kind") == "stock").groupBy(F.col("item").alias("name")).agg(
-        F.countDistinct("thread_id").alias("threads"), F.count_if(F.col("stock") == 0).alias("sold_out"))
+    threads = replayed.where(F.col("kind") == "command").agg(F.countDistinct("thread_id").alias("threads"))
+    changed = replayed.where(F.col("kind") == "stock").groupBy(F.col("item").alias("name")).agg(
+        F.count("thread_id").alias("_changed"), F.count_if(F.col("stock") == 0).alias("_empty"))
     deducted = (replayed.where(F.col("kind") == "deduct").groupBy(F.col("item").alias("name"))
                 .agg(F.sum("units").alias("_u")))
-    return finals.join(deducted, "name", "left").select(
-        "name", "threads", "sold_out", F.coalesce(F.col("_u"), F.lit(0)).cast("long").alias("units_deducted"))
+    j = _menu_stock(menu).crossJoin(threads).join(changed, "name", "left").join(deducted, "name", "left")
+    # conversations that never changed the item end with the menu's stock
+    untouched = F.when(F.col("menu_stock") == 0, F.col("threads") - F.coalesce("_changed", F.lit(0))).otherwise(0)
+    return j.select("name", "threads", (F.coalesce("_empty", F.lit(0)) + untouched).alias("sold_out"),
+                    F.coalesce("_u", F.lit(0)).cast("long").alias("units_deducted"))
 
 
 def tool_rejection_rates(replayed: DataFrame, resolved: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tracemill.operators import lifecycle as lc
 from tracemill.operators import orders as od
 from tracemill.operators import replay as rp
-from tracemill.session import work_dir
+from tracemill.session import cut_lineage, work_dir
 from tracemill.sources.tables import read_table
 
 
@@ -36,18 +36,25 @@ def run_order_totals(spark: SparkSession, folder: str) -> DataFrame:
     return od.order_totals(_evaluated(spark, folder))
 
 
+def _add_missing(spark: SparkSession, path: str, rows: DataFrame, key: str) -> None:
+    """Append the rows whose ``key`` the table at ``path`` does not hold yet."""
+    rows.limit(0).write.mode("ignore").parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path).select(key).distinct()
+    rows.join(stored, key, "left_anti").write.mode("append").parquet(path)
+
+
 def run_order_intake(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Validate and price requests; write new pending orders, their lines and rejected requests.
+    """Validate and price requests; add new pending orders, their lines and rejected requests to a store.
 
-    Order ids derive from request ids, and every table is overwritten as a
-    whole, so a rerun on the same input leaves one order per request.
+    Order ids derive from request ids, and a table only takes rows it does not
+    hold yet: earlier orders stay, and a rerun adds none. Lines are stored
+    before their orders, so every order in the store is complete.
     """
     base = (out_dir or work_dir(spark, "order_intake")).rstrip("/")
-    evaluated_path = f"{base}/evaluated"
-    _evaluated(spark, folder).write.mode("overwrite").parquet(evaluated_path)
-    ev = spark.read.parquet(evaluated_path)
-    for name, df in od.intake_tables(ev).items():
-        df.write.mode("overwrite").parquet(f"{base}/{name}")
+    ev = cut_lineage(spark, _evaluated(spark, folder))
+    tables = od.intake_tables(ev)
+    for name, key in [("order_lines", "order_id"), ("orders", "id"), ("rejected_requests", "request_id")]:
+        _add_missing(spark, f"{base}/{name}", tables[name], key)
     return ev.select("request_id", "verdict", "offenders", "total")
 
 
@@ -100,8 +107,9 @@ def merge_into_store(spark: SparkSession, store_dir: str, replayed: DataFrame) -
     The store is a parquet table partitioned by ``version``; the current
     table is its highest version. A merge reads the current version (one
     partition, pruned at the scan), applies the changes and appends the result
-    as the next version, so readers never see a half-written table and a
-    rerun with the same changes yields an identical table.
+    as the next version; a rerun with the same changes yields an identical
+    table. Jobs that read during a merge name the version they want, as files
+    of the next one may still be arriving.
     """
     store = spark.read.parquet(store_dir)
     current = store.agg(F.max("version")).collect()[0][0]
@@ -154,8 +162,7 @@ def run_stock_allocation(spark: SparkSession, folder: str, out_dir: str | None =
     base = (out_dir or work_dir(spark, "stock_allocation")).rstrip("/")
     _replayed(spark, folder, full=False).write.mode("overwrite").parquet(f"{base}/replay")
     rep = spark.read.parquet(f"{base}/replay")
-    rep.where("kind = 'stock'").select("thread_id", F.col("item").alias("name"), "stock") \
-        .write.mode("overwrite").parquet(f"{base}/final_stock")
+    rp.final_stock(rep, _t(spark, folder, "menu_stock")).write.mode("overwrite").parquet(f"{base}/final_stock")
     return rp.stock_allocation(rep)
 
 
@@ -165,17 +172,16 @@ def replay_commands(spark: SparkSession, folder: str, out_dir: str) -> DataFrame
     _replayed(spark, folder, full=True).write.mode("overwrite").parquet(f"{base}/replay")
     rep = spark.read.parquet(f"{base}/replay")
     orders = _t(spark, folder, "shop_orders")
-    changed = rep.where("kind = 'order'").select(F.col("order_id").alias("id"), F.col("status_after").alias("_s"),
-                                                  F.col("total_after").alias("_t"), F.col("ts").alias("_ts"),
-                                                  F.col("applied").alias("_changed"))
+    changed = rp.final_orders(rep).select(F.col("order_id").alias("id"), F.col("status_after").alias("_s"),
+                                          F.col("total_after").alias("_t"), F.col("ts").alias("_ts"),
+                                          F.col("changed").alias("_changed"))
     final_orders = orders.join(changed, "id", "left").select(
         "id", "thread_id", "customer",
         F.coalesce("_s", "status").alias("status"), F.coalesce("_t", "total").alias("total"), "created_at",
         F.when(F.col("_changed"), F.greatest("_ts", "last_modified")).otherwise(F.col("last_modified"))
         .alias("last_modified"))
     final_orders.write.mode("overwrite").parquet(f"{base}/final_orders")
-    rep.where("kind = 'stock'").select("thread_id", F.col("item").alias("name"), "stock") \
-        .write.mode("overwrite").parquet(f"{base}/final_stock")
+    rp.final_stock(rep, _t(spark, folder, "menu_stock")).write.mode("overwrite").parquet(f"{base}/final_stock")
     rep.where("kind = 'audit'").select("command_id", "order_id", "from_status", "to_status", "ts") \
         .write.mode("overwrite").parquet(f"{base}/status_audit")
     return rep
@@ -193,7 +199,7 @@ def run_negative_total_orders(spark: SparkSession, folder: str, out_dir: str | N
 
 def run_stock_depletion(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     rep = replay_commands(spark, folder, out_dir or work_dir(spark, "stock_depletion"))
-    return rp.stock_depletion(rep)
+    return rp.stock_depletion(rep, _t(spark, folder, "menu_stock"))
 
 
 def run_tool_rejection_rates(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
