@@ -86,3 +86,43 @@ def test_noise_filtered_nets_are_workflow_nets(spark, sf001):
         assert workflow_net_ok(source, sink, [r.id for r in rs if r.kind == "place"],
                                [(r.id, r.label) for r in rs if r.kind == "transition"],
                                [(r.source, r.target) for r in rs if r.kind == "arc"]), otype
+
+
+def replays(net, trace):
+    """Whether the net can fire the trace's activities in order, from the source place to the sink place."""
+    source, sink, _, transitions, arcs = net
+    takes, puts = defaultdict(list), defaultdict(list)
+    labels = dict(transitions)
+    for a, b in arcs:
+        if b in labels:
+            takes[b].append(a)
+        else:
+            puts[a].append(b)
+    seen, todo = set(), [((source,), 0)]
+    while todo:
+        state = todo.pop()
+        if state in seen:
+            continue
+        seen.add(state)
+        marked, done = state
+        if marked == (sink,) and done == len(trace):
+            return True
+        for t, label in transitions:
+            if label is None or done < len(trace) and label == trace[done]:
+                left = list(marked)
+                if all(p in left and not left.remove(p) for p in takes[t]):
+                    todo.append((tuple(sorted(left + puts[t])), done + (label is not None)))
+    return False
+
+
+def test_nets_replay_their_log():
+    logs = [["abc", "ac"], ["ab", "b"], ["ab", "a"], ["abd", "acd", "ad"], ["a", "aa", "aaa"], ["ab", "abab"],
+            ["ab", "abcab"], ["abcd", "acbd"], ["abcde", "acbde", "ae"], ["abce", "abcbce", "ade"],
+            ["xacy", "axcy", "acxy"], ["abcdf", "abdf", "aedf", "f"], ["a", "b", "cd", "d"]]
+    for log in logs:
+        edges = {pair for t in log for pair in zip(t, t[1:])}
+        net = tree_to_net(mine(set("".join(log)), edges, {t[0] for t in log}, {t[-1] for t in log}), "x")
+        assert workflow_net_ok(*net), log
+        assert all(replays(net, t) for t in log), log
+    strict = tree_to_net(mine("abc", [("a", "b"), ("b", "c")], "a", "c"), "x")
+    assert not replays(strict, "ac") and not replays(strict, "ab")

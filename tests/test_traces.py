@@ -176,3 +176,17 @@ def test_rejection_reasons_match_walker(spark, odd):
     got = {(r.experiment_id, r.reason): (r.traces, r.share)
            for r in tr.rejection_reasons(tr.walk(tr.normalize_traces(raw))).collect()}
     assert got == {k: (v, v / total[k[0]]) for k, v in rejected.items()}
+
+
+def test_documents_that_share_a_file_stay_apart(spark, tmp_path):
+    from tracemill.sources.traces import read_trace_files
+    # made-up documents: a valid one, one with text behind its metadata, and one that is no JSON
+    texts = [json.dumps({"info": {"trace_id": name}, "spans": [
+        {"span_id": "s", "name": "LangGraph", "attributes": {"metadata": metadata}}]})
+        for name, metadata in [("a", '{"thread_id": "t"}'), ("b", '{"thread_id": "t"} junk')]] + ["{broken"]
+    (tmp_path / "day.json").write_text("\n".join([*texts, "", texts[0]]))
+    read = read_trace_files(spark, str(tmp_path), multi_line=False)
+    assert all(r.export_path.startswith("day.json#") for r in read.collect())
+    walked = tr.walk(tr.normalize_traces(read))
+    assert sorted((r.info.trace_id if r.info else "", r.case_id or "") for r in walked.collect()) == [
+        ("", ""), ("a", "t"), ("b", "")]

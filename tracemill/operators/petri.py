@@ -76,11 +76,12 @@ def mine(acts, edges, starts, ends):
     if len(sccs) > 1:
         groups = _sequence_groups(sccs, reach)
         if len(groups) > 1:
-            return ("seq", [_sub(g, edges, starts, ends) for g in groups])
+            return ("seq", [("xor", [("tau",), part]) if skipped else part for part, skipped in zip(
+                [_sub(g, edges, starts, ends) for g in groups], _skipped(groups, edges, starts, ends))])
     # parallel: components of the "not connected both ways" relation
     par = _components(acts, lambda x, y: not ((x, y) in edges and (y, x) in edges))
     if len(par) > 1 and all(p & starts and p & ends for p in par):
-        return ("and", [_sub(p, edges, starts, ends) for p in par])
+        return ("and", [mine(p, edges, starts, ends) for p in par])
     # loop: body holds start and end activities, redo parts lead from ends back to starts
     body_nodes = starts | ends
     rest = acts - body_nodes
@@ -92,9 +93,11 @@ def mine(acts, edges, starts, ends):
         if touches_body_inside:
             body |= comp
     redo = acts - body
-    if redo and body:
+    again = {(a, b) for a, b in edges if a in ends and b in starts}
+    if redo or again:
         redo_parts = _components(redo, lambda x, y: (x, y) in edges or (y, x) in edges)
-        return ("loop", [_sub(body, edges, starts, ends)] + [_sub(r, edges, starts, ends) for r in redo_parts])
+        return ("loop", [_sub(body, edges - again, starts, ends)] + [("tau",)] * bool(again)
+                + [_sub(r, edges, starts, ends) for r in redo_parts])
     # flower model
     return ("loop", [("tau",), ("xor", [("act", a) for a in sorted(acts)])])
 
@@ -111,27 +114,20 @@ def _sub(nodes, edges, starts, ends):
 
 
 def _sequence_groups(sccs, reach):
-    rep = [next(iter(c)) for c in sccs]
-    # topological order: components reached from fewer others come first
-    ancestors = [sum(1 for x in reach if x not in sccs[i] and rep[i] in reach[x]) for i in range(len(sccs))]
-    order = sorted(range(len(sccs)), key=lambda i: (ancestors[i], sorted(sccs[i])))
-    groups: list[set] = []
-    for i in order:
-        placed = False
-        for g in groups:
-            r = next(iter(g))
-            if rep[i] not in reach[r] and r not in reach[rep[i]]:
-                g |= sccs[i]
-                placed = True
-                break
-        if not placed:
-            groups.append(set(sccs[i]))
-    # keep only a valid strict order: every earlier group reaches every later one
-    for x, y in itertools.combinations(range(len(groups)), 2):
-        a, b = next(iter(groups[x])), next(iter(groups[y]))
-        if b not in reach[a] or a in reach[b]:
-            return [set().union(*groups)]
-    return groups
+    """Parts in order: each reaches all later ones; components that do not reach each other share a part."""
+    def apart(x, y):
+        a, b = min(x), min(y)
+        return b not in reach[a] and a not in reach[b]
+    groups = [set().union(*part) for part in _components([frozenset(c) for c in sccs], apart)]
+    return sorted(groups, key=lambda g: -len(reach[min(g)] - g))
+
+
+def _skipped(groups, edges, starts, ends):
+    """For each part of a sequence, whether some trace passes it by."""
+    place = {a: i for i, g in enumerate(groups) for a in g}
+    jumps = [(place[a], place[b]) for a, b in edges]
+    jumps += [(-1, place[a]) for a in starts] + [(place[a], len(groups)) for a in ends]
+    return [any(a < i < b for a, b in jumps) for i in range(len(groups))]
 
 
 # --- process tree to Petri net -----------------------------------------------------------

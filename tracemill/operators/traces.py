@@ -39,6 +39,11 @@ def _is_agent(span: str) -> str:
     return f"coalesce({span}.is_agent, false)"
 
 
+def _json(text: str) -> str:
+    """The text if all of it is one JSON value, else NULL; Spark's parsers ignore what follows the first value."""
+    return f"""case when get_json_object(concat('{{"value":', {text}, ',"end":1}}'), '$.end') = '1' then {text} end"""
+
+
 def _flag_agents(df: DataFrame) -> DataFrame:
     """Add ``has_model`` and ``is_agent`` to every span, in two passes over the span array.
 
@@ -71,11 +76,11 @@ def normalize_traces(traces: DataFrame) -> DataFrame:
     raw = F.coalesce(F.col("spans"), F.col("data.spans"))
     spans_at = (F.when(F.col("spans").isNotNull(), F.lit("spans"))
                 .when(F.col("data.spans").isNotNull(), F.lit("data.spans")).otherwise(F.lit("none")))
-    sp = F.expr("""transform(coalesce(spans, data.spans), (s, i) -> named_struct(
+    sp = F.expr(f"""transform(coalesce(spans, data.spans), (s, i) -> named_struct(
         'pos', i, 'span_id', s.span_id, 'parent', s.parent_span_id, 'name', s.name,
         'st', s.start_time_unix_nano, 'en', s.end_time_unix_nano,
-        'meta', try_element_at(s.attributes, 'metadata'),
-        'node', get_json_object(try_element_at(s.attributes, 'metadata'), '$.langgraph_node'),
+        'meta', {_json("try_element_at(s.attributes, 'metadata')")},
+        'node', get_json_object({_json("try_element_at(s.attributes, 'metadata')")}, '$.langgraph_node'),
         'inp', try_element_at(s.attributes, 'mlflow.spanInputs'),
         'out', try_element_at(s.attributes, 'mlflow.spanOutputs')))""")
     out = d.select("export_path", "info", F.coalesce(F.col("info.trace_id"), fallback).alias("trace_id"),
@@ -114,7 +119,7 @@ def walk(norm: DataFrame, materialize: bool = True) -> DataFrame:
         'steps', transform(filter({_children('a.holder', 'h')}, h -> startswith(h.name, 'agent') or startswith(h.name, 'tools')),
                            h -> named_struct('span', h, 'kind', case when startswith(h.name, 'agent') then 'llm' else 'tool' end,
                                              'models', filter(sp, m -> m.parent = h.span_id and startswith(m.name, 'call_model'))))))"""))
-    root_msgs = F.expr("try_variant_get(try_parse_json(root.inp), '$.messages', 'array<variant>')")
+    root_msgs = F.expr(f"try_variant_get(try_parse_json({_json('root.inp')}), '$.messages', 'array<variant>')")
     w = w.withColumn("root_msgs", root_msgs)
     steps = "flatten(transform(agents, a -> coalesce(a.steps, array())))"
     reason = F.expr(f"""case
@@ -126,11 +131,11 @@ def walk(norm: DataFrame, materialize: bool = True) -> DataFrame:
           or exists(agents, a -> exists(a.kids, k -> k.node is null)) then 'bad_metadata'
         when exists(agents, a -> not a.is_agent and size(a.kids) <> 1) then 'wrapper_children'
         when exists({steps}, s -> s.kind = 'llm' and size(s.models) = 1
-               and (try_variant_get(try_parse_json(s.models[0].out), '$.messages[0]') is null
-                    or is_variant_null(try_variant_get(try_parse_json(s.models[0].out), '$.messages[0]'))))
+               and (try_variant_get(try_parse_json({_json('s.models[0].out')}), '$.messages[0]') is null
+                    or is_variant_null(try_variant_get(try_parse_json({_json('s.models[0].out')}), '$.messages[0]'))))
           then 'no_llm_output'
         when exists({steps}, s -> s.kind = 'tool'
-               and not coalesce(startswith(schema_of_variant(try_variant_get(try_parse_json(s.span.inp), '$[0]')), 'OBJECT'), false))
+               and not coalesce(startswith(schema_of_variant(try_variant_get(try_parse_json({_json('s.span.inp')}), '$[0]')), 'OBJECT'), false))
           then 'bad_tool_input'
         end""")
     w = w.withColumn("reason", reason)

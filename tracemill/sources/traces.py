@@ -3,7 +3,8 @@
 Every file below ``root`` (any depth) holds one trace document, or one per
 line. The relative file path becomes ``export_path``, so traces keep the
 identity they have in the trace store, and the result has the same columns
-as the parquet table of exported traces.
+as the parquet table of exported traces. Documents that share a file are told
+apart by a checksum of their line.
 """
 
 from __future__ import annotations
@@ -24,13 +25,16 @@ def read_trace_files(spark: SparkSession, root: str, multi_line: bool = True) ->
     no spans instead of failing the job.
     """
     schema = StructType([*TRACE_SCHEMA.fields, StructField("corrupt_record", StringType())])
-    df = (spark.read.schema(schema).option("multiLine", str(multi_line).lower())
-          .option("recursiveFileLookup", "true").option("mode", "PERMISSIVE")
-          .option("columnNameOfCorruptRecord", "corrupt_record").json(root))
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "corrupt_record"}
     prefix = root.rstrip("/") + "/"
-    path = F.col("_metadata.file_path")
-    rel = F.regexp_replace(path, "^(file:)?/*" + _escape(prefix.lstrip("/")), "")
-    return df.select(rel.alias("export_path"), "info", "spans", "data", "corrupt_record")
+    rel = F.regexp_replace(F.col("_metadata.file_path"), "^(file:)?/*" + _escape(prefix.lstrip("/")), "")
+    reader = spark.read.option("recursiveFileLookup", "true")
+    if multi_line:
+        df = reader.schema(schema).options(multiLine="true", **options).json(root)
+        return df.select(rel.alias("export_path"), "info", "spans", "data", "corrupt_record")
+    lines = reader.text(root).select(F.concat(rel, F.lit("#"), F.sha2("value", 256)).alias("export_path"), "value")
+    return (lines.where(F.trim("value") != "")
+            .select("export_path", F.from_json("value", schema, options).alias("trace")).select("export_path", "trace.*"))
 
 
 def _escape(text: str) -> str:
