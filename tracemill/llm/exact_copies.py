@@ -145,7 +145,9 @@ def exact_copies(docs: DataFrame) -> DataFrame:
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``exact_copies`` keeps, with all their columns."""
     kept = exact_copies(docs).filter("kept").select(F.col("doc_id").alias("kept_id"), "text_sha256")
-    repeated = docs.groupBy(F.col("doc_id").alias("again")).count().filter("count > 1").select("again")
+    # stored, so that Spark knows its size and moves the documents for it only where many ids repeat
+    repeated = cut_lineage(docs.sparkSession, docs.groupBy(F.col("doc_id").alias("again")).count().filter(
+        "count > 1").select("again"))
     same_id = F.col("doc_id").eqNullSafe(F.col("again"))
     once = docs.join(repeated, same_id, "left_anti").join(
         kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
