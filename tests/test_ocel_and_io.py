@@ -147,12 +147,12 @@ def test_strict_conversion_rejects_unregistered_types(spark):
     import pytest
     log = spark.createDataFrame(GOLDEN, FLAT_LOG_SCHEMA)
     enr = el.enriched_log(log)
-    assert ocel.unregistered_types(enr) == []
+    assert ocel.unregistered_types(enr).collect() == []
     ocel.type_catalog(enr, strict=True)
     odd_log = spark.createDataFrame(GOLDEN + [ev("c1", "e8", 800, 810, "execute_tool", "Agent", dur=10,
                                                   tool="unknown_tool")], FLAT_LOG_SCHEMA)
     enr2 = el.enriched_log(odd_log)
-    assert ocel.unregistered_types(enr2) == [("event", "unknown_tool"), ("object", "Agent")]
+    assert sorted(tuple(r) for r in ocel.unregistered_types(enr2).collect()) == [("event", "unknown_tool"), ("object", "Agent")]
     with pytest.raises(ValueError):
         ocel.type_catalog(enr2, strict=True)
     assert ocel.type_catalog(enr2).where("name = 'event_unknown_tool'").count() == 1

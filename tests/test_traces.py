@@ -143,6 +143,28 @@ def test_golden_trace(spark):
     assert len(ids) == len(set(ids))
 
 
+def test_parts_of_the_golden_trace(spark):
+    norm = tr.normalize_traces(trace_frame(spark, [("golden", golden_spans(), False), ("empty", [], False)]))
+    walked = tr.walk(norm)
+
+    def rows(df):
+        return sorted(tuple(r)[1:] for r in df.where("export_path = 'golden'").collect())
+
+    assert rows(tr.store_scan(norm)) == [("golden", True, "1", "spans", 17)]
+    assert [tuple(r) for r in tr.trace_roots(norm).collect()] == [("golden", "r", "c1")]
+    edges = rows(tr.span_edges(norm))
+    assert [e[:2] for e in edges] == [
+        ("a", "a1"), ("a1", "a2"), ("a1", "a4"), ("a1", "a5"), ("a1", "a7"), ("a2", "a3"), ("a5", "a6"), ("b", "b1"),
+        ("b1", "b2"), ("b1", "b4"), ("b1", "b5"), ("b2", "b3"), ("b5", "b6"), ("r", "a"), ("r", "b"), ("r", "s")]
+    assert edges[2][2:] == ("tools_1", "tools")
+    assert [span_id for span_id, is_agent in rows(tr.agent_span_flags(walked)) if is_agent] == ["a1", "b1"]
+    assert rows(tr.agent_resolution(walked)) == [("a", "order_agent"), ("b", "inventory_agent")]
+    assert rows(tr.agent_steps(walked)) == [
+        ("a", "a2", "order_agent", "llm"), ("a", "a4", "order_agent", "tool"), ("a", "a5", "order_agent", "llm"),
+        ("a", "a7", "order_agent", "tool"), ("b", "b2", "inventory_agent", "llm"),
+        ("b", "b4", "inventory_agent", "tool"), ("b", "b5", "inventory_agent", "llm")]
+
+
 def test_event_ids_stable_across_partitionings(spark, sf001):
     raw = read_table(spark, sf001, "trace_exports")
     a = {(r.trace_id, r.span_id): r.identity_id

@@ -41,8 +41,8 @@ REGISTERED_TOOL_EVENT_TYPES = ["prepare_order", "estimate_prep_time", "process_o
 REGISTERED_AGENTS = ["order_agent", "barista_agent", "inventory_agent", "customer_service_agent"]
 REGISTERED_OBJECT_TYPES = ["agent", "user", "prompt", "response", "order_agent", "barista_agent", "inventory_agent",
                            "customer_service_agent"]
-# Distinct types are few; more than this many means the log is not an agent log.
-MAX_TYPES = 10_000
+# So many unregistered types are named when strict conversion stops.
+TYPES_IN_MESSAGE = 20
 
 
 def registered_event_types() -> list[str]:
@@ -50,21 +50,21 @@ def registered_event_types() -> list[str]:
     return REGISTERED_CORE_EVENT_TYPES + REGISTERED_TOOL_EVENT_TYPES + handovers
 
 
-def unregistered_types(enriched: DataFrame) -> list[tuple[str, str]]:
-    """(kind, type) of every event or object type present but not registered."""
+def unregistered_types(enriched: DataFrame) -> DataFrame:
+    """Rows (kind, type) of every event or object type present but not registered."""
     ev = (enriched.where(~F.col("event_type").isin(registered_event_types()))
-          .select(F.lit("event").alias("kind"), F.col("event_type").alias("t")))
+          .select(F.lit("event").alias("kind"), F.col("event_type").alias("type")))
     ob = (ocel_objects(enriched).where(~F.col("ocel_type").isin(REGISTERED_OBJECT_TYPES))
-          .select(F.lit("object").alias("kind"), F.col("ocel_type").alias("t")))
-    rows = ev.unionByName(ob).distinct().limit(MAX_TYPES).collect()
-    return sorted((r.kind, r.t) for r in rows)
+          .select(F.lit("object").alias("kind"), F.col("ocel_type").alias("type")))
+    return ev.unionByName(ob).distinct()
 
 
 def check_registered(enriched: DataFrame) -> None:
     """Raise when the log holds event or object types outside the registry (strict conversion)."""
-    missing = unregistered_types(enriched)
+    missing = unregistered_types(enriched).orderBy("kind", "type").take(TYPES_IN_MESSAGE + 1)
     if missing:
-        raise ValueError(f"unregistered types: {missing}")
+        more = ", and more" if len(missing) > TYPES_IN_MESSAGE else ""
+        raise ValueError(f"unregistered types: {[tuple(r) for r in missing[:TYPES_IN_MESSAGE]]}{more}")
 
 
 def _registered(attr: str):

@@ -22,6 +22,7 @@ from tracemill.functions.columns import ms_text_from_ns
 
 REJECTION_REASONS = ["no_spans", "no_root", "no_thread_id", "bad_root_input", "bad_metadata",
                      "wrapper_children", "no_llm_output", "bad_tool_input"]
+ROOT = "get(filter(sp, s -> s.name = 'LangGraph'), 0)"
 EVENT_SCHEMA = ("trace_id string, span_id string, case_id string, identity_id string, time_timestamp string, "
                 "concept_instance string, concept_name string, org_resource string, message string, "
                 "time_finished string, duration bigint, model string, input_tokens bigint, response_tokens bigint, "
@@ -99,8 +100,7 @@ def walk(norm: DataFrame, materialize: bool = True) -> DataFrame:
     written to the session's shared checkpoint folder and read back
     (``materialize=False`` for callers that write it themselves).
     """
-    root = F.expr("get(filter(sp, s -> s.name = 'LangGraph'), 0)")
-    w = _flag_agents(norm).withColumn("root", root).withColumn("case_id", F.get_json_object(F.col("root.meta"), "$.thread_id"))
+    w = _flag_agents(norm).withColumn("root", F.expr(ROOT)).withColumn("case_id", F.get_json_object(F.col("root.meta"), "$.thread_id"))
     w = w.withColumn("root_is_agent", F.expr(_is_agent("root")))
     agents = F.expr(f"""case when root_is_agent then array(named_struct('span', root, 'agent', 'Agent'))
         else transform(filter({_children('root', 'a')}, a -> a.name = 'LangGraph' or not coalesce(a.node = '__start__', false)),
@@ -145,16 +145,18 @@ def walk(norm: DataFrame, materialize: bool = True) -> DataFrame:
     return w
 
 
-def trace_roots(walked: DataFrame) -> DataFrame:
-    return walked.where(F.size("sp") > 0).select("export_path", F.col("root.span_id").alias("root_span_id"),
-                                                 "case_id")
+def trace_roots(norm: DataFrame) -> DataFrame:
+    """Root span and conversation of every trace that has spans; needs no walk of the tree."""
+    roots = norm.where(F.size("sp") > 0).select("export_path", F.expr(ROOT).alias("root"))
+    return roots.select("export_path", F.col("root.span_id").alias("root_span_id"),
+                        F.get_json_object("root.meta", "$.thread_id").alias("case_id"))
 
 
 def span_edges(norm: DataFrame) -> DataFrame:
-    kids = norm.select("export_path", "sp", F.explode("sp").alias("c"))
-    return kids.where(F.expr("exists(sp, p -> p.span_id = c.parent)")).select(
-        "export_path", F.col("c.parent").alias("parent_span_id"), F.col("c.span_id").alias("child_span_id"),
-        F.col("c.name").alias("child_name"), F.col("c.node").alias("child_node"))
+    """Parent and child of every span whose parent is in its trace, chosen inside the array before it is expanded."""
+    return norm.select("export_path", F.inline(F.expr("""transform(
+        filter(sp, c -> array_contains(sp.span_id, c.parent)), c -> named_struct(
+            'parent_span_id', c.parent, 'child_span_id', c.span_id, 'child_name', c.name, 'child_node', c.node))""")))
 
 
 def agent_span_flags(walked: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ def run_trace_store_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_trace_roots(spark: SparkSession, folder: str) -> DataFrame:
-    return tr.trace_roots(_walked(spark, folder))
+    return tr.trace_roots(_norm(spark, folder))
 
 
 def run_span_edges(spark: SparkSession, folder: str) -> DataFrame:
