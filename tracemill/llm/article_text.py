@@ -23,8 +23,13 @@ from tracemill.llm.sample_pages import labelled_page
 
 TRAINING_PAGES = 1500
 EPOCHS = 4
-SILENT = frozenset("head title script style noscript template textarea select option svg math iframe object".split())
-INLINE = frozenset(
+SILENT = frozenset("head title script style noscript template textarea select option svg iframe object".split())
+IN_HEAD = frozenset("head base basefont bgsound link meta noframes noscript script style template title".split())
+FORMULA = frozenset(
+    "math maction maligngroup malignmark menclose merror mfenced mfrac mi mlabeledtr mmultiscripts mn mo mover mpadded "
+    "mphantom mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover "
+    "none semantics annotation annotation-xml".split())
+INLINE = FORMULA | frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q s samp small span "
     "strike strong sub sup time tt u var wbr".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -65,7 +70,14 @@ class _Reader(HTMLParser):
         self.silent -= sum(tag in SILENT for tag, _ in self.open[place:])
         del self.open[place:]
 
+    def _end_head(self) -> None:
+        """The end tag of a head may be missing: it ends before the first thing that cannot stand in it."""
+        if self.open and self.open[-1][0] == "head":
+            self._close(len(self.open) - 1)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self._end_head()
         if tag not in INLINE and tag not in SILENT:
             self.finish()
             for place in range(len(self.open) - 1, -1, -1):
@@ -95,6 +107,8 @@ class _Reader(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if self.silent and data.strip():
+            self._end_head()
         if self.silent:
             return
         if not self.pieces:
