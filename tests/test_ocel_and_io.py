@@ -168,3 +168,27 @@ def test_ocel_json_lines_form(spark, scratch):
     got = sorted(canon(tuple(r)) for r in tables["event_object"].collect())
     want = sorted(canon(tuple(r)) for r in ocel.event_object(el.enriched_log(log)).collect())
     assert got == want
+
+
+def test_ocel_document_is_written_in_ordered_parts(spark, scratch):
+    from tracemill.plans import eventlog_plans
+    log = spark.createDataFrame(GOLDEN, FLAT_LOG_SCHEMA)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        path = eventlog_plans.export_ocel(spark, log, scratch)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    files = sorted(f for f in os.listdir(path) if f.startswith("part-"))
+    assert len(files) > 1
+    doc = json.loads("".join(open(os.path.join(path, f)).read() for f in files))
+    assert [len(doc[name]) for name in ("events", "objects")] == [7, 5]
+    read = ocel_json.read_document(spark, path).first()
+    assert [e.id for e in read.events] == [e["id"] for e in doc["events"]]
+
+
+def test_ocel_jobs_return_rows_of_the_partitioned_form(spark, scratch, sf001):
+    from tracemill.plans import eventlog_plans
+    listed = eventlog_plans.run_ocel_json_export(spark, sf001, f"{scratch}/export")
+    assert listed.count() and all("/ocel_jsonl/" in name for name in listed.inputFiles())
+    assert eventlog_plans.run_ocel_json_import(spark, sf001, f"{scratch}/import").count()
+    assert os.path.isdir(f"{scratch}/import/ocel_jsonl/events")

@@ -156,7 +156,8 @@ def run_event_log_to_ocel(spark: SparkSession, folder: str, out_dir: str | None
 
 def export_ocel(spark: SparkSession, log: DataFrame, out_dir: str, as_of: str = DEFAULT_AS_OF,
                 single_document: bool = True) -> str:
-    """Write the OCEL 2.0 records of a flat log; returns the document (or JSON Lines) path."""
+    """Write the OCEL 2.0 records of a flat log as JSON Lines under ``ocel_jsonl`` and, unless told otherwise, as
+    one document too; returns the path of the document, or else of the JSON Lines."""
     base = out_dir.rstrip("/")
     el.enriched_log(log).write.mode("error").parquet(f"{base}/enriched")
     enr = spark.read.parquet(f"{base}/enriched")
@@ -166,27 +167,27 @@ def export_ocel(spark: SparkSession, log: DataFrame, out_dir: str, as_of: str =
     events = ocel.nested_event_records(enr)
     objects = ocel.nested_object_records(ocel.typed_object_tables(enr), ocel.object_object(spark),
                                          ocel.as_of_text(as_of))
-    if single_document:
-        path = f"{base}/ocel.json"
-        ocel_json.write_document(spark, ev_types, ob_types, events, objects, path)
-    else:
-        path = f"{base}/ocel_jsonl"
-        ocel_json.write_jsonl(ev_types, ob_types, events, objects, path)
+    lines = f"{base}/ocel_jsonl"
+    ocel_json.write_jsonl(ev_types, ob_types, events, objects, lines)
+    if not single_document:
+        return lines
+    sections, path = ocel_json.read_jsonl(spark, lines), f"{base}/ocel.json"
+    ocel_json.write_document(spark, *(sections[name] for name in ocel_json.SECTIONS), path)
     return path
 
 
 def run_ocel_json_export(spark: SparkSession, folder: str, out_dir: str | None = None,
                          as_of: str = DEFAULT_AS_OF) -> DataFrame:
     out_dir = out_dir or work_dir(spark, "ocel_json_export")
-    path = export_ocel(spark, load_log(spark, folder), out_dir, as_of)
-    return ocel_json.document_listing(ocel_json.read_document(spark, path))
+    export_ocel(spark, load_log(spark, folder), out_dir, as_of)
+    return ocel_json.record_listing(ocel_json.read_jsonl(spark, f"{out_dir.rstrip('/')}/ocel_jsonl"))
 
 
 def run_ocel_json_import(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Export the log as one document, load it back and return its event-object relation."""
+    """Export the log, load its JSON Lines form back and return its event-object relation."""
     out_dir = out_dir or work_dir(spark, "ocel_json_import")
-    path = export_ocel(spark, load_log(spark, folder), out_dir)
-    tables = ocel_json.document_tables(ocel_json.read_document(spark, path))
+    sections = ocel_json.read_jsonl(spark, export_ocel(spark, load_log(spark, folder), out_dir, single_document=False))
+    tables = ocel_json.tables_from_records(sections["events"], sections["objects"])
     base = out_dir.rstrip("/")
     for name, df in tables.items():
         df.write.mode("error").parquet(f"{base}/imported/{name}")
