@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracemill.llm import (article_text, dialogues, exact_copies, language_model, mixing, near_copies, neighbours,
-                           packing, quality, toxicity)
+from tracemill.llm import (article_text, dialogues, exact_copies, fill_in_middle, language_model, line_copies, mixing,
+                           near_copies, neighbours, packing, quality, resampling, toxicity)
 from tracemill.sources.tables import read_table
 
 PACKING_VOCABULARY = "word_bpe_49k.json"
@@ -74,3 +74,21 @@ def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_articles(spark: SparkSession, folder: str) -> DataFrame:
     return article_text.extract_articles(read_table(spark, folder, "pages"))
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's lines that other documents repeat, and a digest of the text without them."""
+    kept = line_copies.drop_repeated_lines(read_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn so that their words are distributed as in the benchmark texts."""
+    return resampling.resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def middle_filling(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged for learning to fill in a middle, as digests of the output and of the text rebuilt from it."""
+    turned = fill_in_middle.fill_in_middle(read_table(spark, folder, "documents"))
+    return turned.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                         F.sha2(fill_in_middle.restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
