@@ -1,8 +1,9 @@
 """Petri net discovery: known graphs are rediscovered and every net is a sound-looking workflow net."""
 
+import random
 from collections import defaultdict
 
-from tracemill.operators.petri import mine, tree_to_net
+from tracemill.operators.petri import mine, mine_logs, tree_to_net
 from tracemill.plans import eventlog_plans
 
 
@@ -126,3 +127,39 @@ def test_nets_replay_their_log():
         assert all(replays(net, t) for t in log), log
     strict = tree_to_net(mine("abc", [("a", "b"), ("b", "c")], "a", "c"), "x")
     assert not replays(strict, "ac") and not replays(strict, "ab")
+
+
+def test_nets_replay_thousands_of_random_logs(spark):
+    """Every small log is one object type here, so that one run mines them all."""
+    rng = random.Random(5)
+    logs = {"fixed": ["a", "bab"]}
+    while len(logs) < 3000:
+        letters = "abcde"[:rng.randint(1, 5)]
+        logs[f"log {len(logs)}"] = ["".join(rng.choices(letters, k=rng.randint(1, 6))) for _ in range(rng.randint(1, 4))]
+    rows = [(name, f"{name}:{t}", i, a) for name, log in logs.items() for t, trace in enumerate(log)
+            for i, a in enumerate(trace)]
+    trees = mine_logs(spark.createDataFrame(rows, "log string, trace string, position long, activity string"))
+    assert trees.keys() == logs.keys()
+    for name, log in logs.items():
+        net = tree_to_net(trees[name], "x")
+        assert workflow_net_ok(*net), log
+        assert all(replays(net, t) for t in log), (log, trees[name])
+
+
+def test_structured_behaviour_is_found_again(spark):
+    """Logs that show a process's successions give back a net that allows nothing else."""
+    logs = {
+        "sequence": (["abc"], ["ac", "ab", "abcc"]),
+        "skip": (["abc", "ac"], ["ab", "abbc"]),
+        "parallel": (["xaby", "xbay"], ["xay", "xabay", "xy"]),
+        "loop beside": (["cab" + "a", "acba", "abca", "abac", "ca", "ac", "cababa"], ["aca", "cabb", "abab", "c"]),
+        "parallel in loop": (["abrba", "bar" + "ab", "ab", "ba"], ["aab", "abr", "arb"]),
+        "once each": (["a", "bab"], ["aa", "bb", "ba" + "a"]),
+    }
+    rows = [(name, f"{name}:{t}", i, a) for name, (log, _) in logs.items() for t, trace in enumerate(log)
+            for i, a in enumerate(trace)]
+    trees = mine_logs(spark.createDataFrame(rows, "log string, trace string, position long, activity string"))
+    for name, (log, foreign) in logs.items():
+        net = tree_to_net(trees[name], "x")
+        assert all(replays(net, t) for t in log), (name, trees[name])
+        assert not any(replays(net, t) for t in foreign), (name, trees[name])

@@ -88,10 +88,14 @@ def ocdfg_endpoints(links: DataFrame) -> DataFrame:
     return both.groupBy("object_type", "activity", "kind").agg(F.count(F.lit(1)).alias("objects"))
 
 
+def object_positions(links: DataFrame) -> DataFrame:
+    """Each object's events with their rank in it."""
+    return with_position(_object_events(links), "ocel_object_id", OBJECT_ORDER, OBJECT_BUCKET)
+
+
 def flatten_by_type(links: DataFrame, object_type: str) -> DataFrame:
     """Each object of ``object_type`` becomes a case; position ranks its events."""
-    mine = _object_events(links.where(F.col("object_type") == F.lit(object_type)))
-    ranked = with_position(mine, "ocel_object_id", OBJECT_ORDER, OBJECT_BUCKET)
+    ranked = object_positions(links.where(F.col("object_type") == F.lit(object_type)))
     return ranked.select(F.col("ocel_object_id").alias("case_id"), F.col("ocel_event_id").alias("event_id"),
                          "activity", "ocel_time", "position")
 
