@@ -3,11 +3,12 @@
 import json
 
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 import trace_walker as W
 from tracemill.operators import traces as tr
-from tracemill.schemas import TRACE_SCHEMA
+from tracemill.schemas import TRACE_ROW_SCHEMA, TRACE_SCHEMA
 from tracemill.sources.tables import read_table
 
 EV_COLS = ["export_path", "span_id", "case_id", "time_timestamp", "time_finished", "concept_instance", "concept_name",
@@ -212,3 +213,26 @@ def test_documents_that_share_a_file_stay_apart(spark, tmp_path):
     walked = tr.walk(tr.normalize_traces(read))
     assert sorted((r.info.trace_id if r.info else "", r.case_id or "") for r in walked.collect()) == [
         ("", ""), ("a", "t"), ("b", "")]
+
+
+def test_walk_of_a_large_trace_takes_near_linear_time(spark):
+    """Made-up traces of one agent with many steps; the larger one has eight times the spans."""
+    import time
+    times = []
+    for steps in (2_500, 20_000):
+        trace = F.expr(f"""named_struct('export_path', 'x', 'info', named_struct('trace_id', 'x'), 'data', null, 'spans', concat(
+            array(named_struct('span_id', 'root', 'parent_span_id', null, 'name', 'LangGraph', 'attributes',
+                  map('metadata', '{{"thread_id": "t"}}', 'mlflow.spanInputs', '{{"messages": []}}'))),
+            flatten(transform(sequence(1, {steps}), i -> array(
+                named_struct('span_id', 's' || i, 'parent_span_id', 'root', 'name', 'agent_x', 'attributes',
+                             map('metadata', '{{"langgraph_node": "a"}}', 'mlflow.spanInputs', null)),
+                named_struct('span_id', 'm' || i, 'parent_span_id', 's' || i, 'name', 'call_model', 'attributes',
+                             map('metadata', '{{}}', 'mlflow.spanOutputs', '{{"messages": [{{"content": "hi"}}]}}')))))))""")
+        row = spark.range(1).select(trace.alias("t")).select("t.*")
+        row = spark.createDataFrame([], TRACE_ROW_SCHEMA).unionByName(
+            row.select(*[F.from_json(F.to_json(F.struct(c)), StructType([f]))[c].alias(c)
+                         for f in TRACE_ROW_SCHEMA.fields for c in [f.name]]))
+        start = time.monotonic()
+        assert tr.event_log(tr.walk(tr.normalize_traces(row, repeated=False))).count() == steps + 1
+        times.append(time.monotonic() - start)
+    assert times[1] < 20 * times[0]

@@ -75,3 +75,8 @@ def iso_micro_text(ts_ntz: Column) -> Column:
     base = F.date_format(ts_ntz, "yyyy-MM-dd'T'HH:mm:ss")
     frac = F.date_format(ts_ntz, "SSSSSS")
     return F.when(frac == F.lit("000000"), base).otherwise(F.concat(base, F.lit("."), frac))
+
+
+def whole_json(text: str) -> str:
+    """SQL for the text if all of it is one JSON value, else NULL; Spark's parsers ignore what follows the first value."""
+    return f"""case when get_json_object(concat('{{"value":', {text}, ',"end":1}}'), '$.end') = '1' then {text} end"""

@@ -3,8 +3,10 @@
 A trace is one row holding its spans as an array. The tree has fixed depth
 (root -> agent span -> optional wrapper -> steps -> model calls), so the walk
 is a handful of higher-order functions over that array inside one row: no
-recursion, no join and no shuffle except the de-duplication of repeated
-exports. Span attributes are JSON text; each is parsed once per span.
+recursion and no join. An index of each span's children is built once per trace, so the
+walk takes time in proportion to the spans. It passes positions in the span array on; the
+text of a span is read where its event is built. Only exports that repeat are
+shuffled. Span attributes are JSON text; each is parsed once per span.
 
 A trace that cannot be flattened is rejected as a whole with the first
 failing reason, in this order: ``no_spans``, ``no_root``, ``no_thread_id``,
@@ -15,14 +17,19 @@ model calls with NULL usage, are not failures.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracemill.functions.columns import ms_text_from_ns
+from tracemill.functions.columns import ms_text_from_ns, whole_json
+from tracemill.session import cut_lineage
 
+UNREADABLE = "unreadable"
 REJECTION_REASONS = ["no_spans", "no_root", "no_thread_id", "bad_root_input", "bad_metadata",
                      "wrapper_children", "no_llm_output", "bad_tool_input"]
-ROOT = "get(filter(sp, s -> s.name = 'LangGraph'), 0)"
+ROOT = "nullif(array_position(sp.name, 'LangGraph'), 0) - 1"
 EVENT_SCHEMA = ("trace_id string, span_id string, case_id string, identity_id string, time_timestamp string, "
                 "concept_instance string, concept_name string, org_resource string, message string, "
                 "time_finished string, duration bigint, model string, input_tokens bigint, response_tokens bigint, "
@@ -32,44 +39,70 @@ EVENT_COLUMNS = ["trace_id", "span_id", "case_id", "identity_id", "time_timestam
                  "response_tokens", "tool"]
 
 
-def _children(span: str, var: str) -> str:
-    return f"filter(sp, {var} -> {var}.parent = {span}.span_id)"
+def index_children(spans: pa.Array, parents: pa.Array) -> pa.Array:
+    """Per trace: its span positions sorted by parent, and where each span's children begin there and how many they are.
 
+    Takes the lists of span ids and of parent ids of a batch of traces. Children keep the order of the array.
+    """
+    sizes = pc.fill_null(pc.list_value_length(spans), 0).to_numpy()
+    bounds = np.concatenate([[0], np.cumsum(sizes)])
+    place = np.arange(bounds[-1]) - np.repeat(bounds[:-1], sizes)
+    ids, above = spans.flatten(), parents.flatten()
+    codes = pa.concat_arrays([ids, above]).dictionary_encode().indices
+    codes = pc.fill_null(pc.cast(codes, pa.int64()), -1).to_numpy() + 1
+    keys = codes + np.tile(np.repeat(np.arange(len(sizes)), sizes), 2) * (codes.max(initial=0) + 1)
+    own, parent = keys[:len(ids)], keys[len(ids):]
+    order = np.argsort(parent, kind="stable")
+    first = np.searchsorted(parent[order], own)
+    number = np.where(codes[:len(ids)] > 0, np.searchsorted(parent[order], own, "right") - first, 0)
+    offsets = pa.array(bounds, pa.int32())
+    return pa.StructArray.from_arrays(
+        [pa.ListArray.from_arrays(offsets, pa.array(x, pa.int32()))
+         for x in (place[order], first - np.repeat(bounds[:-1], sizes), number)], ["spans", "first", "number"])
+
+
+def _children(span: str) -> str:
+    """Positions of the children of the span at a position."""
+    return f"slice(kids.spans, get(kids.first, {span}) + 1, get(kids.number, {span}))"
 
-def _is_agent(span: str) -> str:
-    return f"coalesce({span}.is_agent, false)"
 
+def _span(position: str, field: str) -> str:
+    return f"get(sp, {position}).{field}"
 
-def _json(text: str) -> str:
-    """The text if all of it is one JSON value, else NULL; Spark's parsers ignore what follows the first value."""
-    return f"""case when get_json_object(concat('{{"value":', {text}, ',"end":1}}'), '$.end') = '1' then {text} end"""
+
+ROOT_MESSAGES = f"try_variant_get(try_parse_json({whole_json('get(sp, root).inp')}), '$.messages', 'array<variant>')"
 
 
 def _flag_agents(df: DataFrame) -> DataFrame:
-    """Add ``has_model`` and ``is_agent`` to every span, in two passes over the span array.
+    """Add ``drives``: whether each span drives an agent loop.
 
-    A span drives an agent loop when a child named ``agent_*`` has a
-    ``call_model*`` child, or a child's node is ``tools``. Testing for model
-    children once per span keeps the walk quadratic in the number of spans of
-    a trace rather than cubic. Unknown answers (missing ids) count as false.
+    It does when a child named ``agent_*`` has a ``call_model*`` child, or a
+    child's node is ``tools``. Unknown answers (missing ids) count as false.
     """
-    sp = F.col("sp")
-    df = df.withColumn("sp", F.transform(sp, lambda x: x.withField("has_model", F.coalesce(F.exists(
-        sp, lambda g: (g["parent"] == x["span_id"]) & g["name"].startswith("call_model")), F.lit(False)))))
-    sp = F.col("sp")
-    return df.withColumn("sp", F.transform(sp, lambda x: x.withField("is_agent", F.coalesce(F.exists(
-        sp, lambda c: (c["parent"] == x["span_id"])
-        & ((c["name"].startswith("agent_") & c["has_model"]) | F.coalesce(c["node"] == "tools", F.lit(False)))),
-        F.lit(False)))))
+    df = df.withColumn("has_model", F.expr(f"""transform(sp, (x, i) -> coalesce(exists(
+        {_children('i')}, g -> startswith({_span('g', 'name')}, 'call_model')), false))"""))
+    return df.withColumn("drives", F.expr(f"""transform(sp, (x, i) -> coalesce(exists({_children('i')}, c ->
+        (startswith({_span('c', 'name')}, 'agent_') and get(has_model, c))
+        or coalesce({_span('c', 'node')} = 'tools', false)), false))""")).drop("has_model")
+
 
+def drop_repeated_exports(traces: DataFrame) -> DataFrame:
+    """One row per ``export_path``; exports that occur once stay where they are."""
+    again = cut_lineage(traces.sparkSession, traces.groupBy("export_path").count().where("count > 1").select("export_path"))
+    same = F.col("export_path").eqNullSafe(F.col("again"))
+    again = again.withColumnRenamed("export_path", "again")
+    return traces.join(again, same, "left_anti").unionByName(
+        traces.join(again, same, "left_semi").dropDuplicates(["export_path"]))
 
-def normalize_traces(traces: DataFrame) -> DataFrame:
+
+def normalize_traces(traces: DataFrame, repeated: bool = True) -> DataFrame:
     """De-duplicate exports and parse every span's attributes once.
 
     Adds ``trace_id`` (``info.trace_id`` or a content hash), ``spans_at`` and
-    ``sp``: the chosen span array with position, node and raw attribute text.
+    ``sp``: the chosen span array with position, node and the attribute text that an event may need.
+    ``repeated`` tells whether exports may occur more than once.
     """
-    d = traces.dropDuplicates(["export_path"])
+    d = drop_repeated_exports(traces) if repeated else traces
     # the content is rendered with a fixed zone so the id does not depend on the session
     content = F.to_json(F.struct(*[F.col(c) for c in d.columns]),
                         {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
@@ -80,10 +113,11 @@ def normalize_traces(traces: DataFrame) -> DataFrame:
     sp = F.expr(f"""transform(coalesce(spans, data.spans), (s, i) -> named_struct(
         'pos', i, 'span_id', s.span_id, 'parent', s.parent_span_id, 'name', s.name,
         'st', s.start_time_unix_nano, 'en', s.end_time_unix_nano,
-        'meta', {_json("try_element_at(s.attributes, 'metadata')")},
-        'node', get_json_object({_json("try_element_at(s.attributes, 'metadata')")}, '$.langgraph_node'),
-        'inp', try_element_at(s.attributes, 'mlflow.spanInputs'),
-        'out', try_element_at(s.attributes, 'mlflow.spanOutputs')))""")
+        'meta', {whole_json("try_element_at(s.attributes, 'metadata')")},
+        'node', get_json_object({whole_json("try_element_at(s.attributes, 'metadata')")}, '$.langgraph_node'),
+        'inp', case when s.name = 'LangGraph' or startswith(s.name, 'tools')
+               then try_element_at(s.attributes, 'mlflow.spanInputs') end,
+        'out', case when startswith(s.name, 'call_model') then try_element_at(s.attributes, 'mlflow.spanOutputs') end))""")
     out = d.select("export_path", "info", F.coalesce(F.col("info.trace_id"), fallback).alias("trace_id"),
                    F.col("info.trace_id").isNotNull().alias("has_trace_id"),
                    F.col("info.experiment_id").alias("experiment_id"), spans_at.alias("spans_at"),
@@ -100,54 +134,50 @@ def walk(norm: DataFrame, materialize: bool = True) -> DataFrame:
     written to the session's shared checkpoint folder and read back
     (``materialize=False`` for callers that write it themselves).
     """
-    w = _flag_agents(norm).withColumn("root", F.expr(ROOT)).withColumn("case_id", F.get_json_object(F.col("root.meta"), "$.thread_id"))
-    w = w.withColumn("root_is_agent", F.expr(_is_agent("root")))
-    agents = F.expr(f"""case when root_is_agent then array(named_struct('span', root, 'agent', 'Agent'))
-        else transform(filter({_children('root', 'a')}, a -> a.name = 'LangGraph' or not coalesce(a.node = '__start__', false)),
-                       a -> named_struct('span', a, 'agent', case when a.name = 'LangGraph' then 'Agent' else a.node end))
-        end""")
-    w = w.withColumn("agents", agents)
-    # per agent: flag, children, step holder and steps (model-calling or tool-calling children)
-    w = w.withColumn("agents", F.expr(f"""transform(agents, a -> named_struct(
-        'span', a.span, 'agent', a.agent, 'is_agent', {_is_agent('a.span')},
-        'kids', {_children('a.span', 'k')}))"""))
+    index = F.arrow_udf(index_children, "struct<spans:array<int>, first:array<int>, number:array<int>>")
+    w = norm.withColumn("kids", index(F.col("sp.span_id"), F.col("sp.parent")))
+    w = _flag_agents(w).withColumn("root", F.expr(ROOT).cast("int"))
+    w = w.withColumn("case_id", F.get_json_object(F.expr(_span("root", "meta")), "$.thread_id"))
+    # per agent: its span, name, children and the span that holds its steps
+    w = w.withColumn("agents", F.expr(f"""case when get(drives, root) then array(named_struct('span', root, 'agent', 'Agent'))
+        else transform(filter({_children('root')}, a -> {_span('a', 'name')} = 'LangGraph'
+                              or not coalesce({_span('a', 'node')} = '__start__', false)),
+                       a -> named_struct('span', a, 'agent', case when {_span('a', 'name')} = 'LangGraph' then 'Agent'
+                                                             else {_span('a', 'node')} end)) end"""))
     w = w.withColumn("agents", F.expr(f"""transform(agents, a -> named_struct(
-        'span', a.span, 'agent', a.agent, 'is_agent', a.is_agent, 'kids', a.kids,
-        'holder', case when a.is_agent then a.span when size(a.kids) = 1 then a.kids[0] end))"""))
+        'span', a.span, 'agent', a.agent, 'holder', case when get(drives, a.span) then a.span
+            when get(kids.number, a.span) = 1 then get({_children('a.span')}, 0) end))"""))
+    # steps: model-calling or tool-calling children
     w = w.withColumn("agents", F.expr(f"""transform(agents, a -> named_struct(
-        'span', a.span, 'agent', a.agent, 'is_agent', a.is_agent, 'kids', a.kids, 'holder', a.holder,
-        'steps', transform(filter({_children('a.holder', 'h')}, h -> startswith(h.name, 'agent') or startswith(h.name, 'tools')),
-                           h -> named_struct('span', h, 'kind', case when startswith(h.name, 'agent') then 'llm' else 'tool' end,
-                                             'models', filter(sp, m -> m.parent = h.span_id and startswith(m.name, 'call_model'))))))"""))
-    root_msgs = F.expr(f"try_variant_get(try_parse_json({_json('root.inp')}), '$.messages', 'array<variant>')")
-    w = w.withColumn("root_msgs", root_msgs)
+        'span', a.span, 'agent', a.agent, 'holder', a.holder,
+        'steps', transform(filter({_children('a.holder')}, h -> startswith({_span('h', 'name')}, 'agent')
+                                                                or startswith({_span('h', 'name')}, 'tools')),
+                           h -> named_struct('span', h, 'kind', case when startswith({_span('h', 'name')}, 'agent') then 'llm'
+                                                                else 'tool' end,
+                                             'models', filter({_children('h')}, m -> startswith({_span('m', 'name')}, 'call_model'))))))"""))
     steps = "flatten(transform(agents, a -> coalesce(a.steps, array())))"
+    first_reply = f"try_variant_get(try_parse_json({whole_json(_span('s.models[0]', 'out'))}), '$.messages[0]')"
     reason = F.expr(f"""case
         when sp is null then 'no_spans'
         when root is null then 'no_root'
         when case_id is null then 'no_thread_id'
-        when root_msgs is null then 'bad_root_input'
-        when exists({_children('root', 'r')}, r -> r.node is null)
-          or exists(agents, a -> exists(a.kids, k -> k.node is null)) then 'bad_metadata'
-        when exists(agents, a -> not a.is_agent and size(a.kids) <> 1) then 'wrapper_children'
+        when {ROOT_MESSAGES} is null then 'bad_root_input'
+        when exists({_children('root')}, r -> {_span('r', 'node')} is null)
+          or exists(agents, a -> exists({_children('a.span')}, k -> {_span('k', 'node')} is null)) then 'bad_metadata'
+        when exists(agents, a -> a.holder is null) then 'wrapper_children'
         when exists({steps}, s -> s.kind = 'llm' and size(s.models) = 1
-               and (try_variant_get(try_parse_json({_json('s.models[0].out')}), '$.messages[0]') is null
-                    or is_variant_null(try_variant_get(try_parse_json({_json('s.models[0].out')}), '$.messages[0]'))))
-          then 'no_llm_output'
-        when exists({steps}, s -> s.kind = 'tool'
-               and not coalesce(startswith(schema_of_variant(try_variant_get(try_parse_json({_json('s.span.inp')}), '$[0]')), 'OBJECT'), false))
+               and ({first_reply} is null or is_variant_null({first_reply}))) then 'no_llm_output'
+        when exists({steps}, s -> s.kind = 'tool' and not coalesce(startswith(schema_of_variant(
+               try_variant_get(try_parse_json({whole_json(_span('s.span', 'inp'))}), '$[0]')), 'OBJECT'), false))
           then 'bad_tool_input'
         end""")
-    w = w.withColumn("reason", reason)
-    if materialize:
-        from tracemill.session import cut_lineage
-        return cut_lineage(w.sparkSession, w)
-    return w
+    w = w.withColumn("reason", reason).drop("kids")
+    return cut_lineage(w.sparkSession, w) if materialize else w
 
 
 def trace_roots(norm: DataFrame) -> DataFrame:
     """Root span and conversation of every trace that has spans; needs no walk of the tree."""
-    roots = norm.where(F.size("sp") > 0).select("export_path", F.expr(ROOT).alias("root"))
+    roots = norm.where(F.size("sp") > 0).select("export_path", F.expr(f"get(sp, cast({ROOT} as int))").alias("root"))
     return roots.select("export_path", F.col("root.span_id").alias("root_span_id"),
                         F.get_json_object("root.meta", "$.thread_id").alias("case_id"))
 
@@ -160,8 +190,8 @@ def span_edges(norm: DataFrame) -> DataFrame:
 
 
 def agent_span_flags(walked: DataFrame) -> DataFrame:
-    flagged = walked.select("export_path", F.expr(f"transform(sp, x -> named_struct('span_id', x.span_id, "
-                                                  f"'is_agent', {_is_agent('x')}))").alias("f"))
+    flagged = walked.select("export_path", F.expr(
+        "transform(sp, (x, i) -> named_struct('span_id', x.span_id, 'is_agent', get(drives, i)))").alias("f"))
     return flagged.select("export_path", F.inline("f"))
 
 
@@ -176,19 +206,24 @@ def accepted(walked: DataFrame) -> DataFrame:
 
 def agent_resolution(walked: DataFrame) -> DataFrame:
     return accepted(walked).select("export_path", F.inline(F.expr(
-        "transform(agents, a -> named_struct('span_id', a.span.span_id, 'agent', a.agent))")))
+        f"transform(agents, a -> named_struct('span_id', {_span('a.span', 'span_id')}, 'agent', a.agent))")))
 
 
-def agent_steps_rows(walked: DataFrame) -> DataFrame:
-    """One row per step of accepted traces, with its agent and model-call children."""
-    a = accepted(walked).select("export_path", "trace_id", "case_id", F.explode("agents").alias("a"))
-    return a.select("export_path", "trace_id", "case_id", F.col("a.span.span_id").alias("agent_span_id"),
-                    F.col("a.agent").alias("agent"), F.explode("a.steps").alias("s"))
+def agent_steps_rows(walked: DataFrame, kind: str | None = None) -> DataFrame:
+    """One row per step of accepted traces: agent, and the spans of the agent, the step and its only model call.
+
+    The spans are picked inside the row, so the array is not repeated for each step.
+    """
+    wanted = "true" if kind is None else f"s.kind = '{kind}'"
+    steps = F.expr(f"""flatten(transform(agents, a -> transform(filter(a.steps, s -> {wanted}), s -> named_struct(
+        'agent', a.agent, 'kind', s.kind, 'agent_span_id', {_span('a.span', 'span_id')}, 'span', get(sp, s.span),
+        'model', case when size(s.models) = 1 then get(sp, s.models[0]) end))))""")
+    return accepted(walked).select("export_path", "trace_id", "case_id", F.inline(steps))
 
 
 def agent_steps(walked: DataFrame) -> DataFrame:
-    return agent_steps_rows(walked).select("export_path", "agent_span_id", F.col("s.span.span_id").alias("step_span_id"),
-                                           "agent", F.col("s.kind").alias("kind"))
+    return agent_steps_rows(walked).select("export_path", "agent_span_id", F.col("span.span_id").alias("step_span_id"),
+                                           "agent", "kind")
 
 
 def _stamp(df: DataFrame, kind: str) -> DataFrame:
@@ -202,15 +237,15 @@ def _stamp(df: DataFrame, kind: str) -> DataFrame:
 
 
 def prompt_events(walked: DataFrame) -> DataFrame:
-    last_user = F.expr("""try_element_at(filter(root_msgs, m ->
+    last_user = F.expr(f"""try_element_at(filter({ROOT_MESSAGES}, m ->
         coalesce(try_variant_get(m, '$.role', 'string') = 'user', false)
         or coalesce(try_variant_get(m, '$.type', 'string') = 'human', false)), -1)""")
     content = F.expr("try_variant_get(_m, '$.content')")
     msg = F.when(F.expr("schema_of_variant(try_variant_get(_m, '$.content'))") == "STRING",
                  F.expr("try_variant_get(_m, '$.content', 'string')")).otherwise(F.to_json(content))
-    a = accepted(walked).select("export_path", "trace_id", "case_id", F.col("root.span_id").alias("span_id"),
-                                F.col("root.st").alias("st"), F.col("root.en").alias("en"),
-                                F.col("root.pos").alias("pos"), last_user.alias("_m"))
+    root = F.expr("get(sp, root)")
+    a = accepted(walked).select("export_path", "trace_id", "case_id", root["span_id"].alias("span_id"), root["st"].alias("st"),
+                                root["en"].alias("en"), root["pos"].alias("pos"), last_user.alias("_m"))
     a = a.withColumn("message", msg).drop("_m")
     return (_stamp(a, "prompt").withColumn("concept_instance", F.lit("prompt"))
             .withColumn("concept_name", F.lit("user_prompt")).withColumn("org_resource", F.lit("user"))
@@ -231,8 +266,7 @@ def response_text(content_variant: str) -> F.Column:
 
 
 def llm_events(walked: DataFrame) -> DataFrame:
-    s = agent_steps_rows(walked).where((F.col("s.kind") == "llm") & (F.size("s.models") == 1))
-    m = s.select("export_path", "trace_id", "case_id", "agent", F.col("s.models")[0].alias("m"))
+    m = agent_steps_rows(walked, "llm").where(F.col("model").isNotNull()).withColumnRenamed("model", "m")
     m = m.select("export_path", "trace_id", "case_id", "agent", F.col("m.span_id").alias("span_id"),
                  F.col("m.st").alias("st"), F.col("m.en").alias("en"), F.col("m.pos").alias("pos"),
                  F.expr("try_variant_get(try_parse_json(m.out), '$.messages[0]')").alias("_o"))
@@ -248,11 +282,10 @@ def llm_events(walked: DataFrame) -> DataFrame:
 
 
 def tool_events(walked: DataFrame) -> DataFrame:
-    s = agent_steps_rows(walked).where(F.col("s.kind") == "tool")
-    first = F.expr("try_variant_get(try_parse_json(s.span.inp), '$[0]')")
-    t = s.select("export_path", "trace_id", "case_id", "agent", F.col("s.span.span_id").alias("span_id"),
-                 F.col("s.span.st").alias("st"), F.col("s.span.en").alias("en"), F.col("s.span.pos").alias("pos"),
-                 first.alias("_f"))
+    first = F.expr("try_variant_get(try_parse_json(span.inp), '$[0]')")
+    t = agent_steps_rows(walked, "tool").select(
+        "export_path", "trace_id", "case_id", "agent", F.col("span.span_id").alias("span_id"), F.col("span.st").alias("st"),
+        F.col("span.en").alias("en"), F.col("span.pos").alias("pos"), first.alias("_f"))
     name = F.expr("""case when coalesce(try_variant_get(_f, '$.type', 'string') = 'tool_call', false)
                           then coalesce(try_variant_get(_f, '$.name', 'string'), 'unknown_tool')
                           else 'unknown_tool' end""")

@@ -23,7 +23,7 @@ def _process_batch(spark: SparkSession, base: str, batch: DataFrame, batch_id: i
     done = spark.read.parquet(processed_path).where(F.col("batch_id") < batch_id).select("export_path")
     fresh = batch.dropDuplicates(["export_path"]).join(done, "export_path", "left_anti")
     part = f"batch_id={batch_id}"
-    tr.walk(tr.normalize_traces(fresh), materialize=False).write.mode("overwrite").parquet(f"{base}/walked/{part}")
+    tr.walk(tr.normalize_traces(fresh, repeated=False), materialize=False).write.mode("overwrite").parquet(f"{base}/walked/{part}")
     w = spark.read.parquet(f"{base}/walked/{part}")
     tr.event_log(w).write.mode("overwrite").parquet(f"{base}/events/{part}")
     tr.rejected(w).write.mode("overwrite").parquet(f"{base}/rejected/{part}")
