@@ -184,9 +184,9 @@ def run_ocel_json_export(spark: SparkSession, folder: str, out_dir: str | None =
 
 
 def run_ocel_json_import(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Export the log, load its JSON Lines form back and return its event-object relation."""
+    """Export the log as one document, load that and return its event-object relation."""
     out_dir = out_dir or work_dir(spark, "ocel_json_import")
-    sections = ocel_json.read_jsonl(spark, export_ocel(spark, load_log(spark, folder), out_dir, single_document=False))
+    sections = ocel_json.read_document_records(spark, export_ocel(spark, load_log(spark, folder), out_dir))
     tables = ocel_json.tables_from_records(sections["events"], sections["objects"])
     base = out_dir.rstrip("/")
     for name, df in tables.items():
