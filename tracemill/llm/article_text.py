@@ -36,6 +36,7 @@ EMPTY = frozenset("area base br col embed hr img input link meta param source tr
 CLOSED_BY_BLOCKS = frozenset(["p"])
 CLOSED_BY_THEMSELVES = frozenset("li dt dd td th tr option".split())
 _NAME_PARTS = re.compile("[a-z]+")
+_COMMENT_END = re.compile("--!?>|(?<=<!--)>|(?<=<!--)->")
 
 
 class Block(NamedTuple):
@@ -106,6 +107,15 @@ class _Reader(HTMLParser):
             if tag in INLINE and self.open[place][0] not in INLINE:
                 break
 
+    def parse_comment(self, i: int, report: bool = True) -> int:
+        """A comment without an end hides the rest of the page."""
+        end = _COMMENT_END.search(self.rawdata, i + 2)
+        return end.end() if end else len(self.rawdata)
+
+    def parse_marked_section(self, i: int, report: bool = True) -> int:
+        """``<![...>`` is a comment up to the next ``>``."""
+        return self.rawdata.find(">", i) + 1 or len(self.rawdata)
+
     def handle_data(self, data: str) -> None:
         if self.silent and data.strip():
             self._end_head()

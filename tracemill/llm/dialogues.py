@@ -34,7 +34,7 @@ def rotate_perspectives(turns: DataFrame) -> DataFrame:
     """One row per conversation, participant and part: (conv_id, turn, role, text) as training dialogues.
 
     Columns: conv_id, perspective (the participant), part (PART_TURNS turn numbers
-    each, from 0), messages (turn, role, name, content, trained), text (the
+    each, from 0; system turns of part 0 head the others too), messages (turn, role, name, content, trained), text (the
     rendered part) and spans (start and length in characters of what is trained
     on: the participant's words and their end marks).
 
@@ -50,6 +50,11 @@ def rotate_perspectives(turns: DataFrame) -> DataFrame:
         F.sort_array(F.collect_set(F.struct("turn", "role", "text"))).alias("turns"))
     speakers = turns.filter(F.col("role").isNotNull() & (F.col("role") != CONTEXT_ROLE)).select(
         F.col("conv_id").alias("speaks_in"), F.col("role").alias("perspective")).distinct()
+    # what everybody sees at the start is repeated in every later part
+    context = parts.filter("part = 0").select(F.col("conv_id").alias("opens"), F.filter(
+        "turns", lambda t: t["role"] == CONTEXT_ROLE).alias("context"))
+    parts = parts.join(context, F.col("conv_id").eqNullSafe(F.col("opens")), "left").select("conv_id", "part", F.when(
+        (F.col("part") == 0) | F.col("context").isNull(), F.col("turns")).otherwise(F.concat("context", "turns")).alias("turns"))
     seen = parts.join(speakers, F.col("conv_id").eqNullSafe(F.col("speaks_in"))).select(
         "conv_id", "perspective", "part", F.transform("turns", _message).alias("all"))
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,length:int>>").alias("spans"))

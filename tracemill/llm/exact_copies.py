@@ -142,19 +142,27 @@ def exact_copies(docs: DataFrame) -> DataFrame:
         "text_sha256")
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that ``exact_copies`` keeps, with all their columns."""
-    kept = exact_copies(docs).filter("kept").select(F.col("doc_id").alias("kept_id"), "text_sha256")
+    """The rows of ``docs`` that ``exact_copies`` keeps, with all their columns, whatever their names."""
+    again, kept_id, digest = (free_name(docs, name) for name in ("again", "kept_id", "digest"))
+    kept = exact_copies(docs).filter("kept").select(F.col("doc_id").alias(kept_id), F.col("text_sha256").alias(digest))
     # stored, so that Spark knows its size and moves the documents for it only where many ids repeat
-    repeated = cut_lineage(docs.sparkSession, docs.groupBy(F.col("doc_id").alias("again")).count().filter(
-        "count > 1").select("again"))
-    same_id = F.col("doc_id").eqNullSafe(F.col("again"))
+    repeated = cut_lineage(docs.sparkSession, docs.groupBy(F.col("doc_id").alias(again)).agg(F.count("*").alias("n")).filter(
+        "n > 1").select(again))
+    same_id = F.col("doc_id").eqNullSafe(F.col(again))
     once = docs.join(repeated, same_id, "left_anti").join(
-        kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+        kept, F.col("doc_id").eqNullSafe(F.col(kept_id)), "left_semi")
     # rows that share their doc_id are told apart by their text
-    digest = F.sha2(F.translate(F.coalesce("text", F.lit("")), _UPPER, _LOWER), 256)
-    marked = docs.join(repeated, same_id, "left_semi").select(F.struct("*").alias("row"), digest.alias("digest"))
-    several = marked.groupBy(F.col("row.doc_id").alias("again"), "digest").agg(F.first("row").alias("row"))
-    several = several.join(kept, F.col("again").eqNullSafe(F.col("kept_id")) & (F.col("digest") == F.col("text_sha256")),
-                           "left_semi")
+    own = F.sha2(F.translate(F.coalesce("text", F.lit("")), _UPPER, _LOWER), 256)
+    marked = docs.join(repeated, same_id, "left_semi").select(F.struct("*").alias("row"), own.alias("own"))
+    several = marked.groupBy(F.col("row.doc_id").alias("id"), "own").agg(F.first("row").alias("row"))
+    several = several.join(kept, F.col("id").eqNullSafe(F.col(kept_id)) & (F.col("own") == F.col(digest)), "left_semi")
     return once.unionByName(several.select("row.*"))

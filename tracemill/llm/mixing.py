@@ -12,6 +12,8 @@ shuffle their documents among themselves. All of it is DataFrame expressions.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +21,8 @@ from tracemill.session import cut_lineage
 
 WEIGHTS = (1, 2, 3)     # of the sources in order, repeating
 MOST_REPEATS = 3
-SHARD_LEVELS = 4        # 2 ** levels output shards
+SHARD_LEVELS = 4        # 2 ** levels output shards of a plan
+SHARD_WORDS = 1 << 21   # of a shard of documents
 BLOCKS = 1 << 16        # of the whole mix; each source has one more at most
 BUCKETS = 1024          # parts of a source whose words are summed on their own
 _NO_SOURCE = ""         # key of the null source; other keys have a sign before the name
@@ -115,11 +118,18 @@ def source_targets(sizes: DataFrame) -> DataFrame:
 
 
 def _with_key(docs: DataFrame) -> DataFrame:
-    """Add size, source_key, order (of the documents in their source) and bucket."""
+    """Add size, source_key, order (of the documents in their source, ties by their text) and bucket."""
     return docs.withColumns({
         "size": F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long"),
         "source_key": F.coalesce(F.concat(F.lit("="), "source"), F.lit(_NO_SOURCE)),
-        "order": F.xxhash64("doc_id", F.lit(1))}).withColumn("bucket", F.pmod("order", F.lit(BUCKETS)))
+        "tie": F.xxhash64("text"),
+        "order": F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), "text"), F.lit(1))}).withColumn(
+        "bucket", F.pmod("order", F.lit(BUCKETS)))
+
+
+def _bucket_words(keyed: DataFrame) -> DataFrame:
+    """Words of every source and bucket: at most BUCKETS rows for each source."""
+    return cut_lineage(keyed.sparkSession, keyed.groupBy("source_key", "bucket").agg(F.sum("size").alias("words")))
 
 
 def _shard_of_blocks(quotas: DataFrame, levels: int) -> DataFrame:
@@ -135,10 +145,12 @@ def _shard_of_blocks(quotas: DataFrame, levels: int) -> DataFrame:
         drawn, ["source_no", "rank"]).select("source_no", "block", "shard")
 
 
-def _mix(docs: DataFrame, sizes: DataFrame, levels: int) -> DataFrame:
-    """Add source_size, target and copies to ``docs``; ``sizes`` holds the key columns of the same rows."""
+def _mix(docs: DataFrame, buckets: DataFrame, levels: int, whole: bool = False) -> DataFrame:
+    """Add source_size, target and copies to ``docs``; ``buckets`` holds the words of each source and bucket.
+
+    With ``whole`` the document at the end of a target is taken as a whole or not at all, whichever comes nearer to it.
+    """
     spark = docs.sparkSession
-    buckets = cut_lineage(spark, sizes.groupBy("source_key", "bucket").agg(F.sum("size").alias("words")))
     sources = source_targets(buckets.groupBy("source_key").agg(F.sum("words").alias("source_size")))
     sources = sources.withColumn("quota", F.round("target").cast("long")).withColumn(
         "block_words", F.greatest(F.lit(1), F.ceil(F.sum("quota").over(Window.partitionBy()) / BLOCKS)))
@@ -147,14 +159,16 @@ def _mix(docs: DataFrame, sizes: DataFrame, levels: int) -> DataFrame:
     ahead = F.sum("words").over(Window.partitionBy("source_key").orderBy("bucket")) - F.col("words")
     buckets = buckets.withColumn("ahead", ahead).join(sources, "source_key").select(
         "source_key", "bucket", "ahead", "source_no", "source_size", "target", "quota", "block_words")
-    inside = Window.partitionBy("source_key", "bucket").orderBy("order", "doc_id").rowsBetween(
+    inside = Window.partitionBy("source_key", "bucket").orderBy("order", "doc_id", "size", "tie").rowsBetween(
         Window.unboundedPreceding, -1)
     placed = docs.withColumn("inside", F.coalesce(F.sum("size").over(inside), F.lit(0))).join(
         buckets, ["source_key", "bucket"])
     copies = []
     for turn in range(MOST_REPEATS):
         begin = F.col("ahead") + F.col("inside") + turn * F.col("source_size")
-        words = F.greatest(F.lit(0), F.least("size", F.col("quota") - begin))
+        left = F.col("quota") - begin
+        words = F.when(2 * left >= F.col("size"), F.col("size")).otherwise(0) if whole else F.greatest(
+            F.lit(0), F.least("size", left))
         # at most BLOCKS rows and one for each source, whatever the corpus
         placed = placed.withColumn("block", F.floor(begin / F.col("block_words"))).join(
             F.broadcast(shards.withColumnRenamed("shard", f"shard_{turn}")), ["source_no", "block"], "left").drop("block")
@@ -174,25 +188,30 @@ def mix_plan(docs: DataFrame, levels: int = SHARD_LEVELS) -> DataFrame:
     separate documents.
     """
     sized = cut_lineage(docs.sparkSession, _with_key(docs.select("doc_id", "text", "source")).select(
-        "doc_id", "source_key", "size", "order", "bucket"))
+        "doc_id", "source_key", "size", "tie", "order", "bucket"))
     taken = F.aggregate("copies", F.lit(0).cast("long"), lambda s, c: s + c["words"])
-    return _mix(sized, sized, levels).select("doc_id", "size", "source_size", "target", taken.alias("taken"), "copies")
+    return _mix(sized, _bucket_words(sized), levels).select("doc_id", "size", "source_size", "target", taken.alias("taken"), "copies")
 
 
-def mix_documents(docs: DataFrame, levels: int = SHARD_LEVELS) -> DataFrame:
+def mix_documents(docs: DataFrame, levels: int | None = None, whole: bool = False) -> DataFrame:
     """The mixed corpus itself, with the columns of ``docs``: a row each time a document is taken.
 
-    Rows are dealt to the shards of the plan and lie there in shuffled order. The
-    one document per source that is taken in part keeps its first words. Documents
-    without words carry nothing to mix and are left out.
+    Rows are dealt to 2 ** levels shards, by default as many as hold SHARD_WORDS words each, and lie there in
+    shuffled order. The one document per source that is taken in part keeps its first words, unless ``whole``
+    documents are wanted: then it is taken whole or left out, whichever comes nearer to the target. Documents
+    without words carry nothing to mix and are left out. Nulls, repeated ids and ties are treated as in ``mix_plan``.
     """
     keyed = _with_key(docs.select("doc_id", "text", "source", F.struct("*").alias("row")))
-    rows = _mix(keyed.drop("text", "source"), keyed.select("source_key", "bucket", "size"), levels)
+    buckets = _bucket_words(keyed)
+    if levels is None:
+        words = buckets.agg(F.coalesce(F.sum("words"), F.lit(0))).first()[0]
+        levels = max(0, math.ceil(math.log2(max(1, words) / SHARD_WORDS)))
+    rows = _mix(keyed.drop("text", "source"), buckets, levels, whole)
     rows = rows.select("row", "size", F.explode("copies").alias("copy"))
     first_words = F.array_join(F.slice(F.split(F.col("row.text"), _WORD_END, F.col("copy.words").cast("int") + 1),
                                        F.lit(1), F.col("copy.words").cast("int")), "")
     text = F.when(F.col("copy.words") < F.col("size"), first_words).otherwise(F.col("row.text"))
-    return rows.withColumn("text", text).repartition(1 << levels, "copy.shard").sortWithinPartitions(
+    return rows.withColumn("text", text).repartitionById(1 << levels, F.col("copy.shard").cast("int")).sortWithinPartitions(
         "copy.shard", "copy.place").select(*[
             F.col("text") if c == "text" else F.length("text").cast("long").alias(c) if c == "n_chars"
             else F.col("row")[c].alias(c) for c in docs.columns])

@@ -137,6 +137,8 @@ def train(features: list[np.ndarray], good: np.ndarray, share: np.ndarray, seed:
             first[k] = 0.9 * first[k] + 0.1 * slope
             second[k] = 0.999 * second[k] + 0.001 * slope ** 2
             weights[k] -= rate * first[k] / (1 - 0.9 ** step) / (np.sqrt(second[k] / (1 - 0.999 ** step)) + 1e-8)
+    if not len(aside):
+        return model
     bounds = np.concatenate([[0], np.cumsum([len(features[i]) for i in aside])])
     level = _threshold(_forward(model, np.concatenate([features[i] for i in aside]), bounds)[-1], good[aside], share[aside])
     return model._replace(bias=model.bias - level + np.log(THRESHOLD / (1 - THRESHOLD)))
@@ -161,7 +163,11 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def train_from(docs: DataFrame, labels: DataFrame) -> Model:
-    """Fit on at most TRAINING_TEXTS documents of each label (doc_id, quality), chosen by a hash of their id."""
+    """Fit on at most TRAINING_TEXTS documents of each label (doc_id, quality), chosen by a hash of their id.
+
+    Null labels, and labels without a document, are left out; a null text is an empty one. Rows that repeat a doc_id are
+    examples of their own. Without labels of both kinds every text gets the same score.
+    """
     labels = labels.filter("quality is not null").select("doc_id", "quality").distinct()
     counts = {r["quality"]: r["n"] for r in labels.groupBy("quality").agg(F.count("*").alias("n")).collect()}
     chosen = [labels.filter(F.col("quality") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_TEXTS)

@@ -197,7 +197,12 @@ def train(texts: pa.Array, toxic: np.ndarray, share: np.ndarray, seed: int = 1)
 
 
 def _calibrate(model: Model, texts: pa.Array, toxic: np.ndarray, share: np.ndarray) -> np.ndarray:
-    """Threshold of each language with the best F1 over the corpus; of all texts where a language has few."""
+    """Threshold of each language with the best F1 over the corpus; of all texts where a language has few.
+
+    Without any texts the thresholds stay at even odds.
+    """
+    if not len(texts):
+        return np.zeros(1 + len(FUNCTION_WORDS))
     found = logits(model, texts)
     language = np.concatenate([words.language for _, words in read_words(texts)])
 
@@ -217,7 +222,11 @@ def _calibrate(model: Model, texts: pa.Array, toxic: np.ndarray, share: np.ndarr
 
 
 def train_from(docs: DataFrame, labels: DataFrame) -> Model:
-    """Fit on at most TRAINING_TEXTS documents of each label (doc_id, toxic), chosen by a hash of their id."""
+    """Fit on at most TRAINING_TEXTS documents of each label (doc_id, toxic), chosen by a hash of their id.
+
+    Null labels, and labels without a document, are left out; a null text is an empty one. Rows that repeat a doc_id are
+    examples of their own. Without labels of both kinds every text gets the same score.
+    """
     labels = labels.filter("toxic is not null").select("doc_id", "toxic").distinct()
     counts = {r["toxic"]: r["n"] for r in labels.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     chosen = [labels.filter(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_TEXTS)
@@ -238,5 +247,5 @@ def toxicity(model: Model, text: Column) -> Column:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that are not toxic, with all their columns."""
+    """The rows of ``docs`` that are not toxic, with all their columns; each row is judged by its text alone."""
     return docs.filter(toxicity(train_from(docs, labels), F.col("text")) < 0.5)
