@@ -35,7 +35,7 @@ def test_every_stage_takes_effect(spark, folder):
         kept.append({r.doc_id for r in docs.select("doc_id").collect()})
     toxic, exact, near, mixed, packed = kept
     assert len(toxic & set(range(120, 180))) <= 3 and len(toxic - set(range(120, 180))) >= 140
-    assert not exact & set(range(20, 30)) and toxic - exact <= set(range(20, 30))
+    assert not exact & set(range(20, 30)) and toxic - exact <= {*range(20, 30), 200}     # 200 is null, 201 empty
     assert all((k in near) != (190 + k in near) for k in range(10) if {k, 190 + k} <= exact)
     assert len(mixed) > 60 and packed == mixed
 
