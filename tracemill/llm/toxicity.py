@@ -10,6 +10,7 @@ its function words.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -28,6 +29,7 @@ WIDTHS = (1, 2, 3)
 PREFIXES = (3, 4, 5, 6, 7)
 STEPS = 400
 BATCH = 64
+_EXAMPLES = pa.schema([("doc_id", pa.int64()), ("text", pa.string()), ("toxic", pa.int64())])
 
 #: Frequent function words by language; a text counts as the language most of its words hint at.
 FUNCTION_WORDS = {
@@ -232,11 +234,20 @@ def train_from(docs: DataFrame, labels: DataFrame) -> Model:
     chosen = [labels.filter(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_TEXTS)
               for label in (0, 1)]
     rows = docs.select("doc_id", "text").join(chosen[0].union(chosen[1]), "doc_id").select(
-        "doc_id", "text", "toxic").toArrow().sort_by("doc_id")
-    toxic = rows["toxic"].to_numpy()
-    taken = np.bincount(toxic, minlength=2)
-    share = np.array([counts.get(k, 0) / max(1, taken[k]) for k in (0, 1)])[toxic]
-    return train(rows["text"].combine_chunks() if len(rows) else pa.array([], pa.string()), toxic, share)
+        "doc_id", "text", F.col("toxic").cast("long").alias("toxic"))
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = list(batches)
+        table = pa.Table.from_batches(batches, batches[0].schema if batches else _EXAMPLES).sort_by("doc_id")
+        toxic = table["toxic"].to_numpy()
+        taken = np.bincount(toxic, minlength=2)
+        share = np.array([counts.get(k, 0) / max(1, taken[k]) for k in (0, 1)])[toxic]
+        texts = table["text"].combine_chunks() if len(table) else pa.array([], pa.string())
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(train(texts, toxic, share))])], ["model"])
+
+    # one task learns, so the texts never come to the driver
+    fitted = rows.repartition(1).mapInArrow(fit, "model binary").first() if counts else None
+    return pickle.loads(fitted["model"]) if fitted else train(pa.array([], pa.string()), np.zeros(0, int), np.zeros(0))
 
 
 def toxicity(model: Model, text: Column) -> Column:
