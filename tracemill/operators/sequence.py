@@ -16,6 +16,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tracemill.session import cut_lineage
+
+_ROW_BITS = 33      # of an increasing id: the place in its partition
 _BKT = "_seq_bucket"
 
 
@@ -129,3 +132,19 @@ def ordered_list(df: DataFrame, key: str, order: Sequence[str], bucket: Column,
     return (part.groupBy(key)
             .agg(F.sort_array(F.collect_list("_bp")).alias("_bps"))
             .select(key, F.flatten(F.transform("_bps", lambda x: x["vs"])).alias(name)))
+
+
+def with_number(df: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
+    """Number all rows in ``order``, from ``after`` + 1 and without gaps.
+
+    Rows are sorted by range; each partition then gets the numbers that follow those of the
+    partitions before it, for which only one count per partition meets in one place.
+    """
+    placed = cut_lineage(df.sparkSession, df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(
+        "_place", F.monotonically_increasing_id()))
+    part = F.shiftright("_place", _ROW_BITS)
+    counts = placed.groupBy(part.alias("_part")).agg(F.count("*").alias("_n"))
+    first = counts.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_first"))
+    number = F.col("_first") + F.col("_place").bitwiseAND((1 << _ROW_BITS) - 1) + F.lit(after + 1)
+    return placed.withColumn("_part", part).join(first, "_part").withColumn(name, number.cast("long")).drop(
+        "_part", "_place", "_first")

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracemill.functions.columns import display_order_id
 from tracemill.operators import lifecycle as lc
 from tracemill.operators import orders as od
 from tracemill.operators import replay as rp
@@ -43,21 +44,60 @@ def _add_missing(spark: SparkSession, path: str, rows: DataFrame, key: str) -> N
     rows.join(stored, key, "left_anti").write.mode("append").parquet(path)
 
 
+def load_requests(spark: SparkSession, store: str, evaluated: DataFrame) -> None:
+    """Add the accepted requests that the store's ``orders`` lack, and their ``order_lines``.
+
+    Requests are told apart by their id, and new orders take the numbers after all in use, so no two ever clash.
+    Lines are stored before their orders: every order is complete, and one whose load was broken off is
+    loaded again under a new number. One load runs at a time.
+    """
+    accepted = evaluated.where(F.col("verdict") == "accepted")
+    for name, table in zip(["orders", "order_lines"], od.new_orders(accepted.limit(0), 0, 0)):
+        table.limit(0).write.mode("ignore").parquet(f"{store}/{name}")
+    orders, lines = spark.read.parquet(f"{store}/orders"), spark.read.parquet(f"{store}/order_lines")
+    known = orders.select("request_id").where("request_id is not null").distinct()
+    in_lines = lines.agg(F.max("id"), F.max("order_id")).first()
+    last = max(orders.agg(F.max("id")).first()[0] or 0, in_lines[1] or 0)
+    added, its_lines = od.new_orders(accepted.join(known, "request_id", "left_anti"), last, in_lines[0] or 0)
+    its_lines.write.mode("append").parquet(f"{store}/order_lines")
+    added.write.mode("append").parquet(f"{store}/orders")
+
+
 def run_order_intake(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Validate and price requests; add new pending orders, their lines and rejected requests to a store.
 
-    Order ids derive from request ids, and a table only takes rows it does not
-    hold yet: earlier orders stay, and a rerun adds none. Lines are stored
-    before their orders, so every order in the store is complete.
+    Earlier orders stay, and a rerun adds none.
     """
     base = (out_dir or work_dir(spark, "order_intake")).rstrip("/")
     ev = cut_lineage(spark, _evaluated(spark, folder))
-    tables = od.intake_tables(ev)
-    for name, key in [("order_lines", "order_id"), ("orders", "id"), ("rejected_requests", "request_id")]:
-        _add_missing(spark, f"{base}/{name}", tables[name], key)
+    load_requests(spark, base, ev)
+    _add_missing(spark, f"{base}/rejected_requests", od.rejected_requests(ev), "request_id")
     return ev.select("request_id", "verdict", "offenders", "total")
 
 
+def run_order_store_load(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Load the requests into a copy of the order store that already holds orders; returns all its orders."""
+    base = (out_dir or work_dir(spark, "order_store_load")).rstrip("/")
+    orders = _t(spark, folder, "shop_orders")
+    orders.select("id", display_order_id(F.col("id")).alias("display_id"), F.lit(None).cast("string").alias("request_id"),
+                  "thread_id", "customer", "status", "total", "created_at", "last_modified").write.mode("error").parquet(
+        f"{base}/orders")
+    _t(spark, folder, "shop_order_lines").select(
+        "id", "order_id", F.lit(None).cast("int").alias("line_no"), "name", "quantity", "price", "size", "extras").write.mode(
+        "error").parquet(f"{base}/order_lines")
+    load_requests(spark, base, cut_lineage(spark, _evaluated(spark, folder)))
+    return od.store_listing(spark.read.parquet(f"{base}/orders"), spark.read.parquet(f"{base}/order_lines"))
+
+
+def run_availability_details(spark: SparkSession, folder: str) -> DataFrame:
+    return od.availability_details(_t(spark, folder, "shop_orders"), _t(spark, folder, "shop_order_lines"),
+                                   _t(spark, folder, "menu_stock"))
+
+
+def run_item_demand(spark: SparkSession, folder: str) -> DataFrame:
+    return od.item_demand(_t(spark, folder, "order_requests"), _t(spark, folder, "menu_stock"))
+
+
 def run_order_lookup(spark: SparkSession, folder: str) -> DataFrame:
     return od.order_lookup(_t(spark, folder, "order_commands"), _t(spark, folder, "shop_orders"))
 

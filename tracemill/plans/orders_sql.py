@@ -76,6 +76,24 @@ select o.id as order_id,
     as outcome
 from shop_orders o left join a on a.order_id = o.id"""
 
+AVAILABILITY_DETAILS_SQL = """
+select l.id as line_id, l.order_id, l.name, l.quantity as requested, m.stock as available,
+  case when m.stock >= l.quantity then 'available' when m.stock > 0 then 'partial' else 'out_of_stock' end as status
+from shop_order_lines l join menu_stock m on m.name = l.name
+where l.order_id in (select id from shop_orders) and l.order_id not in (
+  select order_id from shop_order_lines where name not in (select name from menu_stock))"""
+
+ITEM_DEMAND_SQL = """
+with r as (select distinct on (request_id) request_id, lines from order_requests),
+l as (select request_id, unnest(lines) as line from r),
+d as (
+  select trim(lower(line.name), ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)) as asked,
+    count(distinct request_id) as requests, sum(coalesce(line.quantity, 1)) as units
+  from l where line.name is not null group by 1)
+select coalesce(m.name, d.asked) as name, m.name is not null as on_menu, m.category, m.price, m.stock,
+  coalesce(d.requests, 0) as requests, coalesce(d.units, 0) as units
+from menu_stock m full join d on m.name = d.asked"""
+
 STOCK_ALTERNATIVES_SQL = """
 select a.name as item, b.name as alternative, b.price, b.stock
 from menu_stock a join menu_stock b on a.category = b.category and a.name <> b.name and b.stock > 0"""
