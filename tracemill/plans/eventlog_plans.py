@@ -9,6 +9,7 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tracemill.operators import discovery as disc
 from tracemill.operators import eventlog as el
@@ -196,9 +197,12 @@ def run_ocel_json_import(spark: SparkSession, folder: str, out_dir: str | None =
 
 # --- discovery ----------------------------------------------------------------
 
-def _links(spark: SparkSession, folder: str, stored: bool = False) -> DataFrame:
-    # sequences read the enriched log in several branches (rows and bucket summaries); those store it once
-    return disc.object_links(_enriched_stored(spark, folder) if stored else _enriched(spark, folder))
+def _links(spark: SparkSession, folder: str, stored: bool = False, object_type: str | None = None) -> DataFrame:
+    links = disc.object_links(_enriched(spark, folder))
+    if object_type is not None:
+        links = links.where(F.col("object_type") == object_type)
+    # sequences read the links in several branches (rows and bucket summaries); those store them once, without texts
+    return cut_lineage(spark, links.drop("ocel_qualifier", "identity_id")) if stored else links
 
 
 def run_event_object_type_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -218,7 +222,7 @@ def run_ocdfg_endpoints(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_flatten_ocel_by_type(spark: SparkSession, folder: str, object_type: str = "order_agent") -> DataFrame:
-    return disc.flatten_by_type(_links(spark, folder, stored=True), object_type)
+    return disc.flatten_by_type(_links(spark, folder, stored=True, object_type=object_type), object_type)
 
 
 def run_variable_arcs(spark: SparkSession, folder: str, threshold: float = 0.9) -> DataFrame:

@@ -136,6 +136,18 @@ walk as (
   from walk w join d on d.order_id = w.order_id and d.rn = w.rn + 1)
 select request_id, order_id, seq, from_status, to_status, accepted, status_after from walk"""
 
+_REPLAYED = "with replayed as (" + STATUS_REPLAY_SQL + ")"
+
+FINAL_STATUS_FUNNEL_SQL = _REPLAYED + """,
+last as (select order_id, arg_max(status_after, (seq, request_id)) as status from replayed group by order_id)
+select status, count(*) as orders, count(*) / (select count(*) from last) as share from last group by status"""
+
+TRANSITION_VIOLATION_RATES_SQL = _REPLAYED + """
+select r.context, count(*) as requests, count(*) filter (where not p.accepted) as rejected,
+       count(*) filter (where not p.accepted) / count(*) as rejected_share
+from replayed p join (select distinct on (request_id) request_id, context from status_requests) r using (request_id)
+group by r.context"""
+
 FULL_REFUND_LEDGER_SQL = """
 with c as (select distinct on (command_id) *,
              case when regexp_full_match(trim(replace(upper(order_ref), 'ORD', ''), ' ' || chr(9) || chr(10) || chr(13)),
