@@ -1,7 +1,8 @@
 """Scoring text with a hashed maximum-entropy language model.
 
 The probability of a word is that of its class given the two words before it,
-times its share of the class. Frequent words are classes of their own; the rest
+times that of the word within its class, which also depends on the actual words
+before it (see ``word_contexts``). Frequent words are classes of their own; the rest
 fall into classes by their first letters, with room in each class for words never
 seen. Classes are predicted by a softmax over hashed features: the word before,
 the word before that (a skip) and both together. Counts of the whole training
@@ -20,6 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tracemill.llm.word_contexts import find_features, sum_changes, weigh_features
 from tracemill.llm.wordhash import _BYTE_CODE, find_words, hash_words, mix, utf8_chunks
 from tracemill.session import cut_lineage
 
@@ -65,8 +67,10 @@ def read_tokens(texts: pa.Array) -> Iterator[tuple[int, Tokens]]:
         words, shapes = np.full(size, END), np.zeros(size, np.int64)
         if len(starts):
             words[is_word] = hash_words(data, starts)
-            after = np.minimum(starts + 1, len(data) - 1)
-            letters = _BYTE_CODE[data[starts]] * np.uint64(3) + _BYTE_CODE[data[after]]
+            second = _BYTE_CODE[data[np.minimum(starts + 1, len(data) - 1)]]
+            last = bounds[1:][bounds[1:] > bounds[:-1]] - 1
+            second[last[np.isin(starts[last] + 1, offsets)]] = 0  # a single letter at the end of a text
+            letters = _BYTE_CODE[data[starts]] * np.uint64(3) + second
             shapes[is_word] = OWN + 1 + (mix(letters) >> np.uint64(32)) % np.uint64(SHAPES)
         yield row, Tokens(words, shapes, np.append(0, ends + 1))
 
@@ -119,6 +123,27 @@ def _count_contexts(vocabulary: Vocabulary):
     return run
 
 
+def _shared_features(tokens: Tokens, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which tokens share their class with other words, and the features of those."""
+    shared = classes > OWN
+    return shared, find_features(tokens.words, classes, ~shared, tokens.bounds, END)[shared]
+
+
+def _count_features(vocabulary: Vocabulary):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for _, tokens in read_tokens(batch.column("text")):
+                shared, features = _shared_features(tokens, _classes(vocabulary, tokens))
+                found.append(np.stack([features, tokens.words[shared]]))
+            if found:
+                features, words = np.concatenate(found, 1)
+                features, first, count = np.unique(features, return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(features.view(np.int64)), pa.array(words[first].view(np.int64)),
+                                                  pa.array(count)], ["feature", "word", "count"])
+    return run
+
+
 def _log_softmax(levels: np.ndarray) -> np.ndarray:
     levels = levels - levels.max(1, keepdims=True)
     return levels - np.log(np.exp(levels).sum(1, keepdims=True))
@@ -175,17 +200,18 @@ def _score(vocabulary: Vocabulary, chances: np.ndarray):
                 classes = _classes(vocabulary, tokens)
                 at = _find(vocabulary.known, tokens.words)
                 count_log = np.where(at >= 0, known_logs[at] if len(known_logs) else 0, 0)
-                shared = classes > OWN
+                shared, features = _shared_features(tokens, classes)
                 model = chances[_contexts(classes, bounds), classes] + np.where(
                     shared, count_log - vocabulary.room[classes], 0)
                 rare = at < 0
-                ends = np.cumsum(np.append(0, rare))[bounds].astype(np.int32)
+                ends, feature_ends = (np.cumsum(np.append(0, some))[bounds].astype(np.int32) for some in (rare, shared))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(row + np.arange(n)), batch.column("doc_id").slice(first, n), pa.array(np.diff(bounds)),
                      pa.array(np.add.reduceat(~rare, bounds[:-1], dtype=np.int64)),
                      pa.array(np.add.reduceat(count_log, bounds[:-1])), pa.array(np.add.reduceat(model, bounds[:-1])),
-                     pa.ListArray.from_arrays(pa.array(ends), pa.array(tokens.words[rare].view(np.int64)))],
-                    ["row", "doc_id", "n_tokens", "n_known", "base", "model", "rare"])
+                     pa.ListArray.from_arrays(pa.array(ends), pa.array(tokens.words[rare].view(np.int64))),
+                     pa.ListArray.from_arrays(pa.array(feature_ends), pa.array(features.view(np.int64)))],
+                    ["row", "doc_id", "n_tokens", "n_known", "base", "model", "rare", "features"])
                 row += n
     return run
 
@@ -233,15 +259,22 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     chances = _log_softmax(fit_classes(events)[CONTEXT_FEATURES].sum(1)) / np.log(10)
     scored = cut_lineage(spark, docs.select("doc_id", "text").mapInArrow(
         _score(vocabulary, chances.astype(np.float32)),
-        "row long, doc_id long, n_tokens long, n_known long, base double, model double, rare array<long>"))
+        "row long, doc_id long, n_tokens long, n_known long, base double, model double, rare array<long>, "
+        "features array<long>"))
     # words that tasks do not have at hand get their counts by a join, once for each text
     rare = scored.select("row", F.explode("rare").alias("word")).groupBy("row", "word").agg(F.count("*").alias("times"))
-    rare = rare.join(words.select("word", "count"), "word", "left").groupBy("row").agg(
-        F.sum(F.when(F.col("count").isNotNull(), F.col("times")).otherwise(0)).alias("more_known"),
-        F.sum(F.col("times") * F.log10(F.coalesce("count", F.lit(0)) + ADDED)).alias("logs"))
+    rare = rare.join(words.select("word", "count"), "word", "left").select(
+        "row", F.when(F.col("count").isNotNull(), F.col("times")).otherwise(0).alias("more_known"),
+        (F.col("times") * F.log10(F.coalesce("count", F.lit(0)) + ADDED)).alias("logs"), F.lit(0.0).alias("change"))
+    weights = weigh_features(
+        training.mapInArrow(_count_features(vocabulary), "feature long, word long, count long"),
+        words.withColumn("share", F.col("count") + ADDED), 10 ** vocabulary.room)
+    changes = sum_changes(scored, weights, vocabulary.tokens).select(
+        "row", F.lit(0).cast("long").alias("more_known"), F.lit(0.0).alias("logs"), "change")
+    more = rare.unionByName(changes).groupBy("row").agg(*(F.sum(x).alias(x) for x in ("more_known", "logs", "change")))
     logs = F.coalesce("logs", F.lit(0.0))
     each = float(np.log10(vocabulary.tokens + ADDED * (vocabulary.words + 1)))
-    return scored.drop("rare").join(rare, "row", "left").select(
+    return scored.drop("rare", "features").join(more, "row", "left").select(
         "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         F.lit(vocabulary.tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + logs - F.col("n_tokens") * each).alias("base_score"), (F.col("model") + logs).alias("score"))
+        (F.col("base") + logs - F.col("n_tokens") * each).alias("base_score"), (F.col("model") + logs + F.coalesce("change", F.lit(0.0))).alias("score"))
