@@ -60,12 +60,9 @@ def test_a_phrase_of_rare_words_is_learnt(spark):
 def test_chances_within_a_class_sum_to_one():
     rng = np.random.default_rng(5)
     plain = rng.dirichlet(np.ones(50))
-    context = np.uint64(77) << word_contexts.WORD_BITS
-    names = context | np.arange(50, dtype=np.uint64)
-    names[3] = names[4]                             # two words that meet in one number
-    counts = rng.integers(1, 9, 20)                 # the other words never stood here
-    more = np.stack([counts, plain[:20]], 1).astype(np.float32)
-    shard = word_contexts._Shard([names[:20].tobytes()], [more.tobytes()])
-    assert (plain * 10 ** shard.changes(names).astype(float)).sum() == pytest.approx(1, abs=1e-4)
-    elsewhere = names + (np.uint64(1) << word_contexts.WORD_BITS)
-    assert not shard.changes(elsewhere).any()
+    names = (np.uint64(77) << word_contexts.TARGET_BITS) | np.arange(50, dtype=np.uint64)
+    shard = word_contexts.Shard(plain)
+    for _ in range(3):                              # the last 30 words never stood here
+        shard.add(names[:20], rng.integers(1, 9, 20))
+    assert (plain * 10 ** shard.changes(names)).sum() == pytest.approx(1)
+    assert not shard.changes(names + (np.uint64(1) << word_contexts.TARGET_BITS)).any()

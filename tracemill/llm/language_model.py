@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracemill.llm.word_contexts import find_features, sum_changes, weigh_features
+from tracemill.llm.word_contexts import find_features, sum_changes
 from tracemill.llm.wordhash import _BYTE_CODE, find_words, hash_words, mix, utf8_chunks
 from tracemill.session import cut_lineage
 
@@ -32,6 +32,7 @@ FEATURES = 4096         # hashed pairs of preceding words, beside 2 * CLASSES si
 UPDATES = 6
 ADDED = 0.1             # to every word's count
 KNOWN_WORDS = 1 << 18   # counts that every task keeps at hand; the others are joined
+GROUPS = 1 << 13        # of the other words of each class, as targets of the words before them
 END = np.uint64(0x5851F42D4C957F2D)
 
 _pairs = np.arange(CLASSES * CLASSES, dtype=np.uint64)
@@ -53,6 +54,7 @@ class Vocabulary(NamedTuple):
     known_count: np.ndarray
     tokens: int             # in the training text
     words: int              # distinct among them
+    plain: np.ndarray       # share in its class of each known word, then of each group of other words
     room: np.ndarray        # of each class: its count with all that is added, in log10; 0 for single words
 
 
@@ -123,25 +125,20 @@ def _count_contexts(vocabulary: Vocabulary):
     return run
 
 
-def _shared_features(tokens: Tokens, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _shared_features(vocabulary: Vocabulary, tokens: Tokens, classes: np.ndarray,
+                     known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which tokens share their class with other words, and the features of those."""
     shared = classes > OWN
-    return shared, find_features(tokens.words, classes, ~shared, tokens.bounds, END)[shared]
+    groups = KNOWN_WORDS + (classes - OWN - 1) * GROUPS + (tokens.words % np.uint64(GROUPS)).astype(np.int64)
+    targets = np.where(known >= 0, known, groups)
+    return shared, find_features(tokens.words, classes, ~shared, np.where(shared, targets, 0), tokens.bounds, END)[shared]
 
 
-def _count_features(vocabulary: Vocabulary):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for _, tokens in read_tokens(batch.column("text")):
-                shared, features = _shared_features(tokens, _classes(vocabulary, tokens))
-                found.append(np.stack([features, tokens.words[shared]]))
-            if found:
-                features, words = np.concatenate(found, 1)
-                features, first, count = np.unique(features, return_index=True, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(features.view(np.int64)), pa.array(words[first].view(np.int64)),
-                                                  pa.array(count)], ["feature", "word", "count"])
-    return run
+def _read_features(vocabulary: Vocabulary):
+    def read(texts: pa.Array) -> list[np.ndarray]:
+        return [_shared_features(vocabulary, tokens, _classes(vocabulary, tokens), _find(vocabulary.known, tokens.words))[1]
+                for _, tokens in read_tokens(texts)]
+    return read
 
 
 def _log_softmax(levels: np.ndarray) -> np.ndarray:
@@ -200,7 +197,7 @@ def _score(vocabulary: Vocabulary, chances: np.ndarray):
                 classes = _classes(vocabulary, tokens)
                 at = _find(vocabulary.known, tokens.words)
                 count_log = np.where(at >= 0, known_logs[at] if len(known_logs) else 0, 0)
-                shared, features = _shared_features(tokens, classes)
+                shared, features = _shared_features(vocabulary, tokens, classes, at)
                 model = chances[_contexts(classes, bounds), classes] + np.where(
                     shared, count_log - vocabulary.room[classes], 0)
                 rare = at < 0
@@ -225,7 +222,7 @@ def _vocabulary(words: DataFrame) -> Vocabulary:
     sizes = words.groupBy("count").agg(F.count("*").alias("n")).toArrow().sort_by([("count", "descending")])
     fits = np.cumsum(sizes["n"].to_numpy()) <= KNOWN_WORDS
     least = int(sizes["count"].to_numpy()[fits][-1]) if fits.any() else np.iinfo(np.int64).max
-    known = words.filter(F.col("count") >= least).select("word", "count").toArrow()
+    known = words.filter(F.col("count") >= least).select("word", "count", "shape").toArrow()
     names = known["word"].to_numpy().astype(np.int64).view(np.uint64)
     order = np.argsort(names)
     own = own.astype(np.int64)
@@ -234,10 +231,19 @@ def _vocabulary(words: DataFrame) -> Vocabulary:
     room = np.zeros(CLASSES)
     room[OWN + 1:] = np.log10(ADDED)
     room[by_shape["shape"].to_numpy()] = np.log10(by_shape["count"].to_numpy() + ADDED * (by_shape["words"].to_numpy() + 1))
+    # one word never seen belongs to every group
+    group = (F.col("shape") - (OWN + 1)) * GROUPS + F.col("word").bitwiseAND(F.lit(GROUPS - 1))
+    others = words.filter(~end & (F.col("count") < least)).groupBy(group.alias("group")).agg(
+        F.sum("count").alias("count"), F.count("*").alias("words")).toArrow()
+    plain = np.ones(KNOWN_WORDS + SHAPES * GROUPS)
+    plain[:len(order)] = (known["count"].to_numpy() + ADDED)[order] / 10 ** room[known["shape"].to_numpy()[order]]
+    at = others["group"].to_numpy()
+    plain[KNOWN_WORDS + at] = (others["count"].to_numpy() + ADDED * (others["words"].to_numpy() + 1)) / 10 ** room[
+        OWN + 1 + at // GROUPS]
     names_own = np.append(own.view(np.uint64), END)
     order_own = np.argsort(names_own)
     return Vocabulary(names_own[order_own], np.append(np.arange(1, len(own) + 1), 0)[order_own], names[order],
-                      known["count"].to_numpy()[order], int(totals[0]), int(totals[1]), room)
+                      known["count"].to_numpy()[order], int(totals[0]), int(totals[1]), plain, room)
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -266,10 +272,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     rare = rare.join(words.select("word", "count"), "word", "left").select(
         "row", F.when(F.col("count").isNotNull(), F.col("times")).otherwise(0).alias("more_known"),
         (F.col("times") * F.log10(F.coalesce("count", F.lit(0)) + ADDED)).alias("logs"), F.lit(0.0).alias("change"))
-    weights = weigh_features(
-        training.mapInArrow(_count_features(vocabulary), "feature long, word long, count long"),
-        words.withColumn("share", F.col("count") + ADDED), 10 ** vocabulary.room)
-    changes = sum_changes(scored, weights, vocabulary.tokens).select(
+    changes = sum_changes(scored, training, _read_features(vocabulary), vocabulary.plain, vocabulary.tokens).select(
         "row", F.lit(0).cast("long").alias("more_known"), F.lit(0.0).alias("logs"), "change")
     more = rare.unionByName(changes).groupBy("row").agg(*(F.sum(x).alias(x) for x in ("more_known", "logs", "change")))
     logs = F.coalesce("logs", F.lit(0.0))

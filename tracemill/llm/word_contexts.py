@@ -6,80 +6,79 @@ is the word before, or the two words before where the last one is a frequent wor
 which says little by itself. There is a weight for every such pair in the training
 text, so the model grows with it.
 
-A feature's upper 36 bits name the context and the class, its lower 28 bits the word.
-Contexts or words that meet in one number share their counts, and probabilities still sum to one.
-Weights are dealt by context over shards of bounded size. Texts send their features
-to the shards in packed blocks, and each shard answers with sums per text.
+A feature's upper 45 bits name the context and the class, its lower 19 bits the target:
+the word, or the group of a word that is too rare to be known to every task. Counted
+features are dealt by context over shards, whose number grows with the training text.
+Texts send their features to the shards in packed blocks, and each shard answers with
+sums per text. Within a shard, six bytes name a feature; contexts that meet in them
+share their counts, and the chances of a class still sum to one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tracemill.llm.wordhash import mix
 
 PULL = 1.0                  # seen words that the plain frequencies weigh as much as, in each context
-SHARD_TOKENS = 1 << 21      # training tokens for each shard, so at most as many weights
+SHARD_TOKENS = 1 << 21      # training tokens for each shard
 LEAST_SHARDS = 16
-WORD_BITS = np.uint64(28)
+BLOCK_TOKENS = 1 << 17      # of a run of texts, or one longer text
+TARGET_BITS = np.uint64(19)
+BYTES = 6
 BLOCK_SCHEMA = "shard int, first long, features binary, more binary"
 
 
-def find_features(words: np.ndarray, classes: np.ndarray, frequent: np.ndarray, bounds: np.ndarray,
-                  end: np.uint64) -> np.ndarray:
+def find_features(words: np.ndarray, classes: np.ndarray, frequent: np.ndarray, targets: np.ndarray,
+                  bounds: np.ndarray, end: np.uint64) -> np.ndarray:
     """The feature of each token; ``end`` stands before every text."""
     last, skip = np.full((2, len(words)), end)
     last[1:], skip[2:] = words[:-1], words[:-2]
-    plain = np.ones(len(words), bool)
-    plain[1:] = frequent[:-1]
+    both = np.ones(len(words), bool)
+    both[1:] = frequent[:-1]
     starts, second = bounds[:-1], bounds[:-1] + 1
     last[starts] = skip[starts] = end
-    plain[starts] = True
+    both[starts] = True
     skip[second[second < bounds[1:]]] = end
-    context = mix(last + np.where(plain, mix(skip), np.uint64(0)))
-    context = mix(context + classes.astype(np.uint64))
-    return (context >> WORD_BITS << WORD_BITS) | (mix(context ^ words) >> (np.uint64(64) - WORD_BITS))
-
-
-def weigh_features(counts: DataFrame, words: DataFrame, room: np.ndarray) -> DataFrame:
-    """What the weights follow from: (feature, count, plain) for each counted (feature, word, count).
-
-    ``words`` holds each word's class (``shape``) and ``share``, its smoothed count;
-    ``room`` is the sum of the shares of each class, and ``plain`` the word's part of it.
-    """
-    counts = counts.groupBy("feature", "word").agg(F.sum("count").alias("count"))
-    plain = F.col("share") / F.get(F.lit([float(x) for x in room]), F.col("shape").cast("int"))
-    return counts.join(words.select("word", "shape", "share"), "word").select("feature", "count", plain.alias("plain"))
+    context = mix(mix(last + np.where(both, mix(skip), np.uint64(0))) + classes.astype(np.uint64))
+    return (context >> TARGET_BITS << TARGET_BITS) | targets.astype(np.uint64)
 
 
 def _blocks(shards: int, features: np.ndarray, more: np.ndarray, first: int) -> pa.RecordBatch:
-    """One row for each shard with its features and what belongs to them."""
-    shard = ((features >> WORD_BITS) % np.uint64(shards)).astype(np.int32)
+    """One row for each shard with its features and the number that belongs to each."""
+    shard = ((features >> TARGET_BITS) % np.uint64(shards)).astype(np.int32)
     order = np.argsort(shard, kind="stable")
     used, begins = np.unique(shard[order], return_index=True)
-    cuts = begins[1:]
+    ends = np.append(begins[1:], len(order))
+    packed = np.ascontiguousarray(features[order].view(np.uint8).reshape(-1, 8)[:, :BYTES])
+    more = more.astype(np.int32)[order]
+    cuts = list(zip(begins, ends, strict=False))
     return pa.RecordBatch.from_arrays(
         [pa.array(used), pa.array(np.full(len(used), first)),
-         pa.array([x.tobytes() for x in np.split(features[order], cuts)][:len(used)], pa.binary()),
-         pa.array([x.tobytes() for x in np.split(more[order], cuts)][:len(used)], pa.binary())],
-        ["shard", "first", "features", "more"])
+         pa.array([packed[a:b].tobytes() for a, b in cuts], pa.binary()),
+         pa.array([more[a:b].tobytes() for a, b in cuts], pa.binary())], ["shard", "first", "features", "more"])
 
 
-def _pack_weights(shards: int):
+def _unpack(features: bytes) -> np.ndarray:
+    wide = np.zeros((len(features) // BYTES, 8), np.uint8)
+    wide[:, :BYTES] = np.frombuffer(features, np.uint8).reshape(-1, BYTES)
+    return wide.view(np.uint64)[:, 0]
+
+
+def _pack_training(shards: int, read_features: Callable[[pa.Array], list[np.ndarray]]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            more = np.stack([batch.column(name).to_numpy().astype(np.float32) for name in ("count", "plain")], 1)
-            yield _blocks(shards, batch.column("feature").to_numpy().view(np.uint64), more, -1)
+            found = read_features(batch.column("text"))
+            if found:
+                yield _blocks(shards, *np.unique(np.concatenate(found), return_counts=True), -1)
     return run
 
 
 def _pack_texts(shards: int):
-    """Blocks of the features of up to about 2^17 tokens, or of one longer text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, lists = batch.column("row").to_numpy(), batch.column("features")
@@ -87,75 +86,94 @@ def _pack_texts(shards: int):
             values = lists.values.to_numpy().view(np.uint64)
             start = 0
             while start < len(rows):
-                stop = max(start + 1, int(np.searchsorted(ends, ends[start] + (1 << 17), "right")) - 1)
-                # rows of one batch may come from several parts of the table, far apart in number
-                far = np.flatnonzero(rows[start:stop] - rows[start] >> 31)
+                stop = max(start + 1, int(np.searchsorted(ends, ends[start] + BLOCK_TOKENS, "right")) - 1)
+                # a batch may hold several parts of the table, whose rows are far apart in number
+                far = np.flatnonzero((rows[start:stop] - rows[start]) >> 31)
                 stop = start + int(far[0]) if len(far) else stop
-                places = np.repeat((rows[start:stop] - rows[start]).astype(np.int32), np.diff(ends[start:stop + 1]))
+                places = np.repeat(rows[start:stop] - rows[start], np.diff(ends[start:stop + 1]))
                 yield _blocks(shards, values[ends[start]:ends[stop]], places, int(rows[start]))
                 start = stop
     return run
 
 
-class _Shard:
-    """Weights of one shard, sorted by feature, and the log10 of what each context's shares sum to with them.
+class Shard:
+    """Counted features of one shard, and the weights that follow from them.
 
     Only one feature speaks for a word, so the gradient of the likelihood, with a pull
     of PULL words towards the plain shares, vanishes at weights known in closed form.
     """
 
-    def __init__(self, features: list[bytes], more: list[bytes]):
-        names = np.frombuffer(b"".join(features), np.uint64)
-        totals = np.frombuffer(b"".join(more), np.float32).reshape(-1, 2)
+    def __init__(self, plain: np.ndarray):
+        self.plain = plain                          # share of each target in its class
+        self.names, self.counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.added, self.n_added, self.ready = [], 0, False
+
+    def add(self, names: np.ndarray, counts: np.ndarray) -> None:
+        self.added.append((names, counts))
+        self.n_added += len(names)
+        if self.n_added > SHARD_TOKENS:             # repeated features take no room of their own
+            self._merge()
+
+    def _merge(self) -> None:
+        names, counts = (np.concatenate(x) for x in zip((self.names, self.counts), *self.added, strict=True))
         order = np.argsort(names)
         self.names, begins = np.unique(names[order], return_index=True)
-        if len(names):
-            totals = np.add.reduceat(totals[order], begins, dtype=np.float64)
-        self.gains = np.log10(1 + totals[:, 0] / (PULL * totals[:, 1])).astype(np.float32)
-        self.contexts, begins = np.unique(self.names >> WORD_BITS, return_index=True)
-        seen = np.add.reduceat(totals[:, 0], begins) if len(names) else np.zeros(0)
-        self.sums = np.log10(1 + seen / PULL).astype(np.float32)
+        self.counts = np.add.reduceat(counts[order], begins, dtype=np.int64) if len(names) else self.counts
+        self.added, self.n_added = [], 0
+
+    def _fit(self) -> None:
+        self._merge()
+        targets = (self.names & ((np.uint64(1) << TARGET_BITS) - np.uint64(1))).astype(np.int64)
+        self.gains = np.log10(1 + self.counts / (PULL * self.plain[targets]))
+        self.contexts, begins = np.unique(self.names >> TARGET_BITS, return_index=True)
+        seen = np.add.reduceat(self.counts, begins) if len(begins) else np.zeros(0)
+        self.sums = np.log10(1 + seen / PULL)
+        self.ready = True
 
     def changes(self, features: np.ndarray) -> np.ndarray:
         """What each feature adds to the log10 probability of its word."""
+        if not self.ready:
+            self._fit()
         if not len(self.names):
-            return np.zeros(len(features), np.float32)
+            return np.zeros(len(features))
         at = np.minimum(np.searchsorted(self.names, features), len(self.names) - 1)
-        contexts = features >> WORD_BITS
+        contexts = features >> TARGET_BITS
         of = np.minimum(np.searchsorted(self.contexts, contexts), len(self.contexts) - 1)
         return (np.where(self.names[at] == features, self.gains[at], 0)
                 - np.where(self.contexts[of] == contexts, self.sums[of], 0))
 
 
-def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sums per text from rows sorted by shard, weights (first = -1) before texts."""
-    current, shard, held = None, None, ([], [])
-    for batch in batches:
-        for name, first, features, more in zip(*(column.to_pylist() for column in batch.columns)):
-            if name != current:
-                current, shard, held = name, None, ([], [])
-            if first < 0:
-                held[0].append(features)
-                held[1].append(more)
-                continue
-            if shard is None:
-                shard, held = _Shard(*held), ([], [])
-            places = np.frombuffer(more, np.int32)
-            begins = np.flatnonzero(np.append(True, places[1:] != places[:-1]))
-            changes = shard.changes(np.frombuffer(features, np.uint64))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(first + places[begins].astype(np.int64)),
-                 pa.array(np.add.reduceat(changes, begins, dtype=np.float64))], ["row", "change"])
-
-
-def sum_changes(texts: DataFrame, weights: DataFrame, tokens: int) -> DataFrame:
-    """What the weights add to the log10 probability of each text (row, features): rows (row, change) to be summed.
-
-    ``row`` numbers the texts in ascending order within each part of the table. A
-    text without features, or an empty table, gives no rows.
+def _answer(plain: np.ndarray):
+    """Arrow function from rows sorted by shard, training (first = -1) before texts, to sums per text."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, shard = None, None
+        for batch in batches:
+            for k in range(batch.num_rows):
+                name, first, features, more = (column[k].as_py() for column in batch.columns)
+                if name != current:
+                    current, shard = name, Shard(plain)
+                features, more = _unpack(features), np.frombuffer(more, np.int32)
+                if first < 0:
+                    shard.add(features, more)
+                    continue
+                begins = np.flatnonzero(np.append(True, more[1:] != more[:-1]))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(first + more[begins].astype(np.int64)),
+                     pa.array(np.add.reduceat(shard.changes(features), begins))], ["row", "change"])
+    return run
+
+
+def sum_changes(texts: DataFrame, training: DataFrame, read_features: Callable[[pa.Array], list[np.ndarray]],
+                plain: np.ndarray, tokens: int) -> DataFrame:
+    """What the contexts add to the log10 probability of each text: rows (row, change) to be summed by row.
+
+    ``texts`` holds (row, features), numbered in ascending order within each part of
+    the table; ``read_features`` finds the features of the ``text`` column of
+    ``training``, which has ``tokens`` tokens. ``plain`` is each target's share of its
+    class. A text without features, or an empty table, gives no rows.
     """
-    shards = LEAST_SHARDS + tokens // SHARD_TOKENS
-    blocks = weights.mapInArrow(_pack_weights(shards), BLOCK_SCHEMA).unionByName(
+    shards = (LEAST_SHARDS + tokens // SHARD_TOKENS) | 1    # odd, so that it is independent of a feature's low bits
+    blocks = training.select("text").mapInArrow(_pack_training(shards, read_features), BLOCK_SCHEMA).unionByName(
         texts.select("row", "features").mapInArrow(_pack_texts(shards), BLOCK_SCHEMA))
     return blocks.repartitionById(shards, "shard").sortWithinPartitions("shard", "first").mapInArrow(
-        _answer, "row long, change double")
+        _answer(plain), "row long, change double")
