@@ -135,9 +135,11 @@ def _shared_features(vocabulary: Vocabulary, tokens: Tokens, classes: np.ndarray
 
 
 def _read_features(vocabulary: Vocabulary):
-    def read(texts: pa.Array) -> list[np.ndarray]:
-        return [_shared_features(vocabulary, tokens, _classes(vocabulary, tokens), _find(vocabulary.known, tokens.words))[1]
-                for _, tokens in read_tokens(texts)]
+    def read(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        for row, tokens in read_tokens(texts):
+            shared, features = _shared_features(vocabulary, tokens, _classes(vocabulary, tokens),
+                                                _find(vocabulary.known, tokens.words))
+            yield row, features, np.cumsum(np.append(0, shared))[tokens.bounds]
     return read
 
 
@@ -197,18 +199,18 @@ def _score(vocabulary: Vocabulary, chances: np.ndarray):
                 classes = _classes(vocabulary, tokens)
                 at = _find(vocabulary.known, tokens.words)
                 count_log = np.where(at >= 0, known_logs[at] if len(known_logs) else 0, 0)
-                shared, features = _shared_features(vocabulary, tokens, classes, at)
+                shared = classes > OWN
                 model = chances[_contexts(classes, bounds), classes] + np.where(
                     shared, count_log - vocabulary.room[classes], 0)
                 rare = at < 0
-                ends, feature_ends = (np.cumsum(np.append(0, some))[bounds].astype(np.int32) for some in (rare, shared))
+                ends = np.cumsum(np.append(0, rare))[bounds].astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(row + np.arange(n)), batch.column("doc_id").slice(first, n), pa.array(np.diff(bounds)),
                      pa.array(np.add.reduceat(~rare, bounds[:-1], dtype=np.int64)),
                      pa.array(np.add.reduceat(count_log, bounds[:-1])), pa.array(np.add.reduceat(model, bounds[:-1])),
                      pa.ListArray.from_arrays(pa.array(ends), pa.array(tokens.words[rare].view(np.int64))),
-                     pa.ListArray.from_arrays(pa.array(feature_ends), pa.array(features.view(np.int64)))],
-                    ["row", "doc_id", "n_tokens", "n_known", "base", "model", "rare", "features"])
+                     batch.column("key").slice(first, n)],
+                    ["row", "doc_id", "n_tokens", "n_known", "base", "model", "rare", "key"])
                 row += n
     return run
 
@@ -253,7 +255,9 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     n_tokens, n_known (tokens that the training text holds), train_tokens,
     base_score (of single words by their frequency, ADDED to every count) and
     score (of the model). Null and empty texts are a single end. Rows that repeat
-    a doc_id are scored each. Other columns are not read.
+    a doc_id are scored each. Other columns are not read. Rows are told apart by a
+    64-bit hash when contexts are looked up; should two meet, they share the mean of
+    what their contexts add to ``score``.
     """
     spark = docs.sparkSession
     training = training.select("text")
@@ -263,21 +267,24 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     events = cut_lineage(spark, training.mapInArrow(_count_contexts(vocabulary), "event long, count long").groupBy(
         "event").agg(F.sum("count").alias("count")).coalesce(6))
     chances = _log_softmax(fit_classes(events)[CONTEXT_FEATURES].sum(1)) / np.log(10)
-    scored = cut_lineage(spark, docs.select("doc_id", "text").mapInArrow(
+    docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
+    scored = cut_lineage(spark, docs.mapInArrow(
         _score(vocabulary, chances.astype(np.float32)),
         "row long, doc_id long, n_tokens long, n_known long, base double, model double, rare array<long>, "
-        "features array<long>"))
+        "key long"))
     # words that tasks do not have at hand get their counts by a join, once for each text
     rare = scored.select("row", F.explode("rare").alias("word")).groupBy("row", "word").agg(F.count("*").alias("times"))
-    rare = rare.join(words.select("word", "count"), "word", "left").select(
-        "row", F.when(F.col("count").isNotNull(), F.col("times")).otherwise(0).alias("more_known"),
-        (F.col("times") * F.log10(F.coalesce("count", F.lit(0)) + ADDED)).alias("logs"), F.lit(0.0).alias("change"))
-    changes = sum_changes(scored, training, _read_features(vocabulary), vocabulary.plain, vocabulary.tokens).select(
-        "row", F.lit(0).cast("long").alias("more_known"), F.lit(0.0).alias("logs"), "change")
-    more = rare.unionByName(changes).groupBy("row").agg(*(F.sum(x).alias(x) for x in ("more_known", "logs", "change")))
+    rare = rare.join(words.select("word", "count"), "word", "left").groupBy("row").agg(
+        F.sum(F.when(F.col("count").isNotNull(), F.col("times")).otherwise(0)).alias("more_known"),
+        F.sum(F.col("times") * F.log10(F.coalesce("count", F.lit(0)) + ADDED)).alias("logs"))
     logs = F.coalesce("logs", F.lit(0.0))
+    # repeated rows have one key, so their sum is shared out
+    changes = sum_changes(docs, training, _read_features(vocabulary), vocabulary.plain, vocabulary.tokens)
+    changes = changes.withColumn("copies", F.lit(0)).unionByName(
+        scored.select("key", F.lit(0.0).alias("change"), F.lit(1).alias("copies"))).groupBy("key").agg(
+        (F.sum("change") / F.sum("copies")).alias("change"))
     each = float(np.log10(vocabulary.tokens + ADDED * (vocabulary.words + 1)))
-    return scored.drop("rare", "features").join(more, "row", "left").select(
+    return scored.drop("rare").join(rare, "row", "left").join(changes, "key").select(
         "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         F.lit(vocabulary.tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + logs - F.col("n_tokens") * each).alias("base_score"), (F.col("model") + logs + F.coalesce("change", F.lit(0.0))).alias("score"))
+        (F.col("base") + logs - F.col("n_tokens") * each).alias("base_score"), (F.col("model") + logs + F.col("change")).alias("score"))

@@ -25,12 +25,14 @@ from pyspark.sql import DataFrame
 from tracemill.llm.wordhash import mix
 
 PULL = 1.0                  # seen words that the plain frequencies weigh as much as, in each context
-SHARD_TOKENS = 1 << 21      # training tokens for each shard
+SHARD_TOKENS = 1 << 22      # training tokens for each shard
 LEAST_SHARDS = 16
-BLOCK_TOKENS = 1 << 17      # of a run of texts, or one longer text
 TARGET_BITS = np.uint64(19)
 BYTES = 6
-BLOCK_SCHEMA = "shard int, first long, features binary, more binary"
+BLOCK_SCHEMA = "shard int, asks boolean, features binary, more binary"
+
+#: From texts to runs of whole texts: first row, their features, and how many stand before each text and after the last.
+FeatureReader = Callable[[pa.Array], Iterator[tuple[int, np.ndarray, np.ndarray]]]
 
 
 def find_features(words: np.ndarray, classes: np.ndarray, frequent: np.ndarray, targets: np.ndarray,
@@ -48,19 +50,19 @@ def find_features(words: np.ndarray, classes: np.ndarray, frequent: np.ndarray,
     return (context >> TARGET_BITS << TARGET_BITS) | targets.astype(np.uint64)
 
 
-def _blocks(shards: int, features: np.ndarray, more: np.ndarray, first: int) -> pa.RecordBatch:
+def _blocks(shards: int, features: np.ndarray, more: np.ndarray, asks: bool) -> pa.RecordBatch:
     """One row for each shard with its features and the number that belongs to each."""
     shard = ((features >> TARGET_BITS) % np.uint64(shards)).astype(np.int32)
     order = np.argsort(shard, kind="stable")
     used, begins = np.unique(shard[order], return_index=True)
     ends = np.append(begins[1:], len(order))
     packed = np.ascontiguousarray(features[order].view(np.uint8).reshape(-1, 8)[:, :BYTES])
-    more = more.astype(np.int32)[order]
+    more = more.astype(np.int64)[order]
     cuts = list(zip(begins, ends, strict=False))
     return pa.RecordBatch.from_arrays(
-        [pa.array(used), pa.array(np.full(len(used), first)),
+        [pa.array(used), pa.array(np.full(len(used), asks)),
          pa.array([packed[a:b].tobytes() for a, b in cuts], pa.binary()),
-         pa.array([more[a:b].tobytes() for a, b in cuts], pa.binary())], ["shard", "first", "features", "more"])
+         pa.array([more[a:b].tobytes() for a, b in cuts], pa.binary())], ["shard", "asks", "features", "more"])
 
 
 def _unpack(features: bytes) -> np.ndarray:
@@ -69,30 +71,21 @@ def _unpack(features: bytes) -> np.ndarray:
     return wide.view(np.uint64)[:, 0]
 
 
-def _pack_training(shards: int, read_features: Callable[[pa.Array], list[np.ndarray]]):
+def _pack_training(shards: int, read_features: FeatureReader):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = read_features(batch.column("text"))
+            found = [features for _, features, _ in read_features(batch.column("text"))]
             if found:
-                yield _blocks(shards, *np.unique(np.concatenate(found), return_counts=True), -1)
+                yield _blocks(shards, *np.unique(np.concatenate(found), return_counts=True), False)
     return run
 
 
-def _pack_texts(shards: int):
+def _pack_texts(shards: int, read_features: FeatureReader):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, lists = batch.column("row").to_numpy(), batch.column("features")
-            ends = lists.offsets.to_numpy().astype(np.int64)
-            values = lists.values.to_numpy().view(np.uint64)
-            start = 0
-            while start < len(rows):
-                stop = max(start + 1, int(np.searchsorted(ends, ends[start] + BLOCK_TOKENS, "right")) - 1)
-                # a batch may hold several parts of the table, whose rows are far apart in number
-                far = np.flatnonzero((rows[start:stop] - rows[start]) >> 31)
-                stop = start + int(far[0]) if len(far) else stop
-                places = np.repeat(rows[start:stop] - rows[start], np.diff(ends[start:stop + 1]))
-                yield _blocks(shards, values[ends[start]:ends[stop]], places, int(rows[start]))
-                start = stop
+            keys = batch.column("key").to_numpy()
+            for first, features, ends in read_features(batch.column("text")):
+                yield _blocks(shards, features, np.repeat(keys[first:first + len(ends) - 1], np.diff(ends)), True)
     return run
 
 
@@ -144,36 +137,34 @@ class Shard:
 
 
 def _answer(plain: np.ndarray):
-    """Arrow function from rows sorted by shard, training (first = -1) before texts, to sums per text."""
+    """Arrow function from rows sorted by shard, training before texts that ask, to sums per text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, shard = None, None
         for batch in batches:
             for k in range(batch.num_rows):
-                name, first, features, more = (column[k].as_py() for column in batch.columns)
+                name, asks, features, more = (column[k].as_py() for column in batch.columns)
                 if name != current:
                     current, shard = name, Shard(plain)
-                features, more = _unpack(features), np.frombuffer(more, np.int32)
-                if first < 0:
+                features, more = _unpack(features), np.frombuffer(more, np.int64)
+                if not asks:
                     shard.add(features, more)
                     continue
                 begins = np.flatnonzero(np.append(True, more[1:] != more[:-1]))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(first + more[begins].astype(np.int64)),
-                     pa.array(np.add.reduceat(shard.changes(features), begins))], ["row", "change"])
+                    [pa.array(more[begins]), pa.array(np.add.reduceat(shard.changes(features), begins))], ["key", "change"])
     return run
 
 
-def sum_changes(texts: DataFrame, training: DataFrame, read_features: Callable[[pa.Array], list[np.ndarray]],
-                plain: np.ndarray, tokens: int) -> DataFrame:
-    """What the contexts add to the log10 probability of each text: rows (row, change) to be summed by row.
+def sum_changes(texts: DataFrame, training: DataFrame, read_features: FeatureReader, plain: np.ndarray,
+                tokens: int) -> DataFrame:
+    """What the contexts add to the log10 probability of each of ``texts`` (key, text): rows (key, change) to be summed.
 
-    ``texts`` holds (row, features), numbered in ascending order within each part of
-    the table; ``read_features`` finds the features of the ``text`` column of
-    ``training``, which has ``tokens`` tokens. ``plain`` is each target's share of its
-    class. A text without features, or an empty table, gives no rows.
+    ``training`` (text) has ``tokens`` tokens, and ``plain`` is each target's share of
+    its class. A text without features, or an empty table, gives no rows; texts of one
+    key are summed together.
     """
     shards = (LEAST_SHARDS + tokens // SHARD_TOKENS) | 1    # odd, so that it is independent of a feature's low bits
     blocks = training.select("text").mapInArrow(_pack_training(shards, read_features), BLOCK_SCHEMA).unionByName(
-        texts.select("row", "features").mapInArrow(_pack_texts(shards), BLOCK_SCHEMA))
-    return blocks.repartitionById(shards, "shard").sortWithinPartitions("shard", "first").mapInArrow(
-        _answer(plain), "row long, change double")
+        texts.select("key", "text").mapInArrow(_pack_texts(shards, read_features), BLOCK_SCHEMA))
+    return blocks.repartitionById(shards, "shard").sortWithinPartitions("shard", "asks").mapInArrow(
+        _answer(plain), "key long, change double")
