@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tracemill.functions.columns import parse_order_ref
 from tracemill.operators.lifecycle import ALLOWED_TRANSITIONS
-from tracemill.operators.sequence import with_position
+from tracemill.operators.sequence import with_number, with_position
 
 ORDER_TOOLS = ["check_inventory", "update_stock", "calculate_total", "prepare_order", "remake_order_item",
                "estimate_prep_time", "offer_partial_refund", "offer_refund", "get_order"]
@@ -148,10 +148,11 @@ _REPLAYED = pa.schema([
     ("kind", pa.string()), ("thread_id", pa.string()), ("command_id", pa.int64()), ("order_id", pa.int64()),
     ("tool", pa.string()), ("applied", pa.bool_()), ("status_after", pa.string()), ("total_after", pa.float64()),
     ("allocated", pa.bool_()), ("units", pa.int64()), ("item", pa.string()), ("stock", pa.int64()),
-    ("from_status", pa.string()), ("to_status", pa.string()), ("ts", pa.int64())])
+    ("from_status", pa.string()), ("to_status", pa.string()), ("ts", pa.int64()), ("change_no", pa.int32()),
+    ("stock_before", pa.int64()), ("seq", pa.int64())])
 REPLAY_SCHEMA = ("kind string, thread_id string, command_id long, order_id long, tool string, applied boolean, "
                  "status_after string, total_after double, allocated boolean, units long, item string, stock long, "
-                 "from_status string, to_status string, ts long")
+                 "from_status string, to_status string, ts long, change_no int, stock_before long, seq long")
 # Output rows are handed back in batches of about this many rows.
 _OUT_ROWS = 10_000
 
@@ -170,6 +171,7 @@ class Conversation:
         self.stock: dict[str, int] = {}
         self.orders: dict[int, dict] = {}
         self.out: list[dict] = []
+        self.moves = 0      # status changes of the command at hand
 
     def _emit(self, kind: str, **values) -> None:
         self.out.append({"kind": kind, "thread_id": self.thread_id, **values})
@@ -180,21 +182,24 @@ class Conversation:
     def _move(self, row: dict, order: dict, to: str) -> bool:
         if to not in ALLOWED_TRANSITIONS.get(order["status"], []):
             return False
-        self._emit("audit", command_id=row["command_id"], order_id=row["order_id"], from_status=order["status"],
-                   to_status=to, ts=row["ts"])
+        self.moves += 1
+        self._emit("audit", command_id=row["command_id"], order_id=row["order_id"], tool=row["tool"],
+                   change_no=self.moves, from_status=order["status"], to_status=to, ts=row["ts"])
         order.update(status=to, ts=row["ts"], changed=True)
         return True
 
-    def _deduct(self, lines: list[tuple[str, int]]) -> int | None:
-        """Take all lines from stock and return the units, or take nothing and return None."""
+    def _deduct(self, lines: list[tuple[str, int]]) -> list[int] | None:
+        """Take all lines from stock and return what each line found there, or take nothing and return None."""
         left: dict[str, int] = {}
+        found = []
         for name, quantity in lines:
             have = left.get(name, self._in_stock(name))
             if have is None or have < quantity:
                 return None
+            found.append(have)
             left[name] = have - quantity
         self.stock.update(left)
-        return sum(quantity for _, quantity in lines)
+        return found
 
     def add_stored(self, row: dict) -> None:
         """Take in one line of a stored order (line fields NULL for an order without lines)."""
@@ -207,19 +212,27 @@ class Conversation:
 
     def apply(self, row: dict) -> None:
         tool, told = row["tool"], {k: row[k] for k in ("command_id", "tool", "ts")}
+        self.moves = 0
         if tool == "reset_inventory":
+            if self.full:
+                for name, left in self.stock.items():
+                    self._emit("reset", item=name, stock_before=left, **told)
             self.stock.clear()
             self._emit("command", applied=True, **told)
         elif tool == "set_item_stock":
             known = row["menu_stock"] is not None and row["stock_value"] is not None
             if known:
                 self.menu[row["item_name"]] = row["menu_stock"]
+                if self.full:
+                    self._emit("set", item=row["item_name"], change_no=1, stock_before=self._in_stock(row["item_name"]),
+                               stock=row["stock_value"], seq=row["seq"], **told)
                 self.stock[row["item_name"]] = row["stock_value"]
             self._emit("command", applied=known, **told)
         elif not self.full:
             order = self.orders.get(row["order_id"])
-            units = self._deduct(order["lines"]) if order else None
-            self._emit("command", order_id=row["order_id"], allocated=units is not None, units=units or 0, **told)
+            allocated = order is not None and self._deduct(order["lines"]) is not None
+            self._emit("command", order_id=row["order_id"], allocated=allocated,
+                       units=sum(quantity for _, quantity in order["lines"]) if allocated else 0, **told)
         elif row["order_id"] not in self.orders:
             self._emit("command", order_id=row["order_id"], applied=False, **told)
         else:
@@ -238,11 +251,13 @@ class Conversation:
         if tool == "update_stock":
             if order["status"] != "inventory_confirmed":
                 return False
-            if self._deduct(lines) is None:
+            found = self._deduct(lines)
+            if found is None:
                 self._move(row, order, "inventory_issues")
                 return False
-            for name, quantity in lines:
-                self._emit("deduct", command_id=row["command_id"], order_id=row["order_id"], item=name, units=quantity)
+            for number, ((name, quantity), before) in enumerate(zip(lines, found), 1):
+                self._emit("deduct", command_id=row["command_id"], order_id=row["order_id"], tool=tool, seq=row["seq"],
+                           item=name, units=quantity, change_no=number, stock_before=before, stock=before - quantity)
             return True
         if tool == "prepare_order":
             if order["status"] != "inventory_confirmed" or not self._move(row, order, "in_preparation"):
@@ -352,6 +367,32 @@ def command_results(replayed: DataFrame) -> DataFrame:
         "command_id", "order_id", "tool", "applied", "status_after", "total_after")
 
 
+def status_changes(replayed: DataFrame) -> DataFrame:
+    """Every status change of an order, numbered within the command that made it."""
+    return replayed.where(F.col("kind") == "audit").select(
+        "command_id", "change_no", "thread_id", "order_id", "tool", "from_status", "to_status",
+        F.col("ts").alias("changed_at"))
+
+
+def stock_movements(replayed: DataFrame, resolved: DataFrame, menu: DataFrame) -> DataFrame:
+    """Every change of an item's stock within its conversation, with the stock directly before and after.
+
+    An applied deduction gives one row per order line, in line order, a setting one row. A reset gives one row for
+    every menu item, numbered by name; only items whose stock differed from the menu's come from the replay.
+    """
+    columns = ["command_id", "change_no", "thread_id", "seq", "tool", "order_id", "name", "stock_before", "stock_after"]
+    single = replayed.where(F.col("kind").isin("deduct", "set")).withColumnsRenamed(
+        {"item": "name", "stock": "stock_after"}).select(columns)
+    changed = replayed.where(F.col("kind") == "reset").select("command_id", F.col("item").alias("name"), "stock_before")
+    items = with_number(_menu_stock(menu), ["name"], "change_no")
+    resets = resolved.where(F.col("tool") == "reset_inventory").select("command_id", "thread_id", "seq", "tool")
+    every = resets.crossJoin(items).join(changed, ["command_id", "name"], "left").select(
+        "command_id", F.col("change_no").cast("int").alias("change_no"), "thread_id", "seq", "tool",
+        F.lit(None).cast("long").alias("order_id"), "name",
+        F.coalesce("stock_before", "menu_stock").alias("stock_before"), F.col("menu_stock").alias("stock_after"))
+    return single.unionByName(every)
+
+
 def stock_allocation(replayed_stock: DataFrame) -> DataFrame:
     return replayed_stock.where((F.col("kind") == "command") & (F.col("tool") == "update_stock")).select(
         "command_id", "thread_id", "order_id", F.coalesce(F.col("allocated"), F.lit(False)).alias("allocated"),

@@ -245,3 +245,15 @@ def run_stock_depletion(spark: SparkSession, folder: str, out_dir: str | None =
 def run_tool_rejection_rates(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     rep = replay_commands(spark, folder, out_dir or work_dir(spark, "tool_rejection_rates"))
     return rp.tool_rejection_rates(rep, _resolved(spark, folder))
+
+
+def run_order_command_replay_audit(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Audit trail of the orders: every status change that replaying the commands makes."""
+    rep = replay_commands(spark, folder, out_dir or work_dir(spark, "order_command_replay_audit"))
+    return rp.status_changes(rep)
+
+
+def run_stock_movements(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Ledger of every stock change in each conversation."""
+    rep = replay_commands(spark, folder, out_dir or work_dir(spark, "stock_movements"))
+    return rp.stock_movements(rep, _resolved(spark, folder, ["reset_inventory"]), _t(spark, folder, "menu_stock"))
