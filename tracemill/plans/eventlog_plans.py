@@ -301,10 +301,22 @@ def run_event_log_json_export(spark: SparkSession, folder: str, out_dir: str | N
     return eventlog_io.read_log_json(spark, path)
 
 
-
-
 def run_ocpn_discovery(spark: SparkSession, folder: str, variable_threshold: float = 0.9,
                        noise_threshold: float = 0.0) -> DataFrame:
     """Object-centric Petri net (places, transitions, arcs per object type, merged on activities)."""
     from tracemill.operators import petri
     return petri.discover_ocpn(_links(spark, folder, stored=True), variable_threshold, noise_threshold)
+
+
+def run_net_conformance(spark: SparkSession, folder: str, noise_threshold: float = 0.0) -> DataFrame:
+    """Per object type, how well its net fits the log and how little it allows beyond it.
+
+    Agents that a model drives and agents that follow a script are judged together, as one log.
+    """
+    from tracemill.operators import conformance, petri
+    log = load_log(spark, folder).unionByName(
+        read_table(spark, folder, "scripted_event_log", FLAT_LOG_COLUMNS, schema=FLAT_LOG_SCHEMA))
+    links = cut_lineage(spark, disc.object_links(el.enriched_log(log)).drop("ocel_qualifier", "identity_id"))
+    sequences = cut_lineage(spark, petri.object_sequences(links))
+    return conformance.pair_conformance(sequences, petri.mine_logs(sequences, noise_threshold)).withColumnRenamed(
+        "log", "object_type")
