@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from tracemill.operators import lifecycle as lc
 from tracemill.operators import orders as od
@@ -143,13 +144,40 @@ def test_availability_lines_are_not_summed(spark, menu):
 
 def test_store_merge_is_idempotent(spark, sf001, scratch):
     from tracemill.plans import orders_plans
+    from tracemill.sources import order_store
     first = orders_plans.run_order_store_upsert(spark, sf001, out_dir=scratch)
-    again = orders_plans.merge_into_store(spark, f"{scratch}/orders",
-                                          lc.replay_status(spark.read.parquet(f"{sf001}/status_requests.parquet")))
+    requests = lc.replay_status(spark.read.parquet(f"{sf001}/status_requests.parquet"))
+    assert order_store.merge_status(spark, f"{scratch}/orders", requests) == 0
+    again = order_store.read_orders(spark, f"{scratch}/orders")
     assert sorted(map(tuple, first.collect())) == sorted(map(tuple, again.collect()))
     assert first.count() == spark.read.parquet(f"{sf001}/shop_orders.parquet").count()
 
 
+def test_empty_store_takes_merges(spark, sf001, scratch):
+    from tracemill.sources import order_store
+    order_store.create_store(spark.read.parquet(f"{sf001}/shop_orders.parquet").limit(0), f"{scratch}/store")
+    requests = lc.replay_status(spark.read.parquet(f"{sf001}/status_requests.parquet"))
+    assert order_store.merge_status(spark, f"{scratch}/store", requests) == 0
+    assert order_store.read_orders(spark, f"{scratch}/store").count() == 0
+
+
+def test_store_merge_writes_only_changed_parts(spark, sf001, scratch):
+    from tracemill.sources import order_store
+    store, rows = f"{scratch}/store", spark.read.parquet(f"{sf001}/shop_orders.parquet")
+    requests = lc.replay_status(spark.read.parquet(f"{sf001}/status_requests.parquet")).cache()
+    order_store.create_store(rows, store, part_orders=10)
+    some = requests.where("order_id < 25")
+    assert order_store.merge_status(spark, store, some, 10) <= 3
+    # a merge that broke off before it was listed does not count
+    rows.limit(5).withColumn("part", F.lit(0)).withColumn("merge", F.lit("broken")).write.mode("append").partitionBy(
+        "merge", "part").parquet(f"{store}/rows")
+    for wanted in (some, requests):
+        order_store.merge_status(spark, store, wanted, 10)
+        found = order_store.read_orders(spark, store)
+        assert sorted(map(tuple, found.collect())) == sorted(
+            map(tuple, lc.with_changes(rows, lc.last_changes(wanted)).select(found.columns).collect()))
+
+
 def _python_ledger(cmds, orders, tool, default):
     """Plain-Python fold of one percentage tool over each order's commands."""
     import re

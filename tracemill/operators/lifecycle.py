@@ -131,14 +131,18 @@ def transition_violation_rates(replayed: DataFrame) -> DataFrame:
             .withColumn("rejected_share", F.col("rejected") / F.col("requests")))
 
 
-def upsert_orders(orders: DataFrame, replayed: DataFrame) -> DataFrame:
-    """Orders with at least one accepted request take its last status; last_modified moves forward."""
-    last = (replayed.where("accepted").groupBy("order_id")
-            .agg(F.max_by(F.struct("status_after", "requested_at"), F.struct("seq", "request_id")).alias("_c")))
+def last_changes(replayed: DataFrame) -> DataFrame:
+    """The last accepted request of each order, as ``change``."""
+    return (replayed.where("accepted").groupBy("order_id")
+            .agg(F.max_by(F.struct("status_after", "requested_at"), F.struct("seq", "request_id")).alias("change")))
+
+
+def with_changes(orders: DataFrame, last: DataFrame) -> DataFrame:
+    """Orders with an accepted request take its status; last_modified moves forward."""
     j = orders.join(last, orders["id"] == last["order_id"], "left")
-    changed = F.col("_c").isNotNull()
+    changed = F.col("change").isNotNull()
     return j.select("id", "thread_id", "customer",
-                    F.when(changed, F.col("_c.status_after")).otherwise(F.col("status")).alias("status"),
+                    F.when(changed, F.col("change.status_after")).otherwise(F.col("status")).alias("status"),
                     "total", "created_at",
-                    F.when(changed, F.greatest(F.col("_c.requested_at"), F.col("last_modified")))
+                    F.when(changed, F.greatest(F.col("change.requested_at"), F.col("last_modified")))
                     .otherwise(F.col("last_modified")).alias("last_modified"))

@@ -14,6 +14,7 @@ from tracemill.operators import lifecycle as lc
 from tracemill.operators import orders as od
 from tracemill.operators import replay as rp
 from tracemill.session import cut_lineage, work_dir
+from tracemill.sources import order_store
 from tracemill.sources.tables import read_table
 
 
@@ -141,31 +142,12 @@ def run_final_status_funnel(spark: SparkSession, folder: str) -> DataFrame:
     return lc.final_status_funnel(_replayed_status(spark, folder))
 
 
-def merge_into_store(spark: SparkSession, store_dir: str, replayed: DataFrame) -> DataFrame:
-    """Merge accepted status changes into a versioned order store and return the new current table.
-
-    The store is a parquet table partitioned by ``version``; the current
-    table is its highest version. A merge reads the current version (one
-    partition, pruned at the scan), applies the changes and appends the result
-    as the next version; a rerun with the same changes yields an identical
-    table. Jobs that read during a merge name the version they want, as files
-    of the next one may still be arriving.
-    """
-    store = spark.read.parquet(store_dir)
-    current = store.agg(F.max("version")).collect()[0][0]
-    orders = store.where(F.col("version") == current).drop("version")
-    merged = lc.upsert_orders(orders, replayed)
-    merged.withColumn("version", F.lit(current + 1)).write.mode("append").partitionBy("version").parquet(store_dir)
-    return spark.read.parquet(store_dir).where(F.col("version") == current + 1).drop("version")
-
-
 def run_order_store_upsert(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Copy the order store as version 0 of a versioned store, then merge the accepted status changes."""
-    base = (out_dir or work_dir(spark, "order_store_upsert")).rstrip("/")
-    store_dir = f"{base}/orders"
-    (_t(spark, folder, "shop_orders").withColumn("version", F.lit(0))
-     .write.mode("error").partitionBy("version").parquet(store_dir))
-    return merge_into_store(spark, store_dir, _replayed_status(spark, folder))
+    """Begin an order store with the stored orders, then merge the accepted status changes into it."""
+    store = f"{(out_dir or work_dir(spark, 'order_store_upsert')).rstrip('/')}/orders"
+    order_store.create_store(_t(spark, folder, "shop_orders"), store)
+    order_store.merge_status(spark, store, _replayed_status(spark, folder))
+    return order_store.read_orders(spark, store)
 
 
 # --- command replay -------------------------------------------------------------
