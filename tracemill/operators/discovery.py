@@ -16,6 +16,7 @@ from tracemill.functions.columns import micros_between, parse_ms_text
 from tracemill.operators.eventlog import LOG_ORDER, dedup_log, hour_of_ms_text
 from tracemill.operators.ocel import link_rows
 from tracemill.operators.sequence import ordered_list, with_neighbours, with_position, with_running_sum
+from tracemill.session import cut_lineage
 
 # An object's events are ordered by event time, then by the flat log order.
 OBJECT_ORDER = ["ocel_time", "time_timestamp", "time_finished", "ocel_event_id"]
@@ -113,32 +114,52 @@ def variable_arcs(links: DataFrame, threshold: float) -> DataFrame:
 
 # --- flat-log analytics ------------------------------------------------------
 
-def _case_variants(log: DataFrame) -> DataFrame:
-    d = dedup_log(log)
-    return ordered_list(d, "case_id", LOG_ORDER, hour_of_ms_text(), F.col("concept_instance"), name="variant")
+_VARIANT = ["n", "x", "y"]
+_LIST_PART = 1 << 16     # events of a case that are put in order together
+
+
+def _variants(log: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per case the fingerprint of its activities in order and its first start, and the events in their places.
+
+    A fingerprint is the number of events and two checksums of (position, activity). These add up over any split of a
+    long case, so cases are compared without bringing their lists together.
+    """
+    events = dedup_log(log.select("case_id", "concept_instance", *LOG_ORDER))
+    placed = cut_lineage(log.sparkSession, with_position(events, "case_id", LOG_ORDER, hour_of_ms_text()).select(
+        "case_id", "position", F.col("concept_instance").alias("activity"), "time_timestamp"))
+    cases = placed.groupBy("case_id").agg(
+        F.count("*").alias("n"), F.bit_xor(F.xxhash64("position", "activity")).alias("x"),
+        F.bit_xor(F.xxhash64("activity", "position")).alias("y"), F.min("time_timestamp").alias("first"))
+    return cases, placed
+
+
+def _with_lists(counts: DataFrame, cases: DataFrame, placed: DataFrame) -> DataFrame:
+    """Add each variant's list of activities, read from one case that follows it."""
+    examples = cases.groupBy(*_VARIANT).agg(F.min("case_id").alias("case_id"))
+    lists = ordered_list(placed.join(examples.select("case_id"), "case_id", "left_semi"), "case_id", ["position"],
+                         F.expr(f"position div {_LIST_PART}"), F.col("activity"), name="variant")
+    return counts.join(examples.join(lists, "case_id").select(*_VARIANT, "variant"), _VARIANT)
 
 
 def trace_variants(log: DataFrame) -> DataFrame:
     """Distinct activity sequences of conversations with case counts and shares.
 
-    The number of cases is computed first as one scalar (a distinct count of
-    case ids), so the shares need neither a global window nor a cross join.
+    The number of cases is computed first as one scalar, so the shares need neither a global window nor a cross join.
     """
-    total = log.select("case_id").distinct().count()
-    counts = _case_variants(log).groupBy("variant").agg(F.count(F.lit(1)).alias("cases"))
-    return counts.select("variant", "cases", (F.col("cases") / F.lit(float(max(total, 1)))).alias("share"))
+    cases, placed = _variants(log)
+    counts = cut_lineage(log.sparkSession, cases.groupBy(*_VARIANT).agg(F.count("*").alias("cases")))
+    total = counts.agg(F.sum("cases")).first()[0] or 1
+    return _with_lists(counts, cases, placed).select("variant", "cases", (F.col("cases") / F.lit(float(total))).alias("share"))
 
 
 def variants_over_time(log: DataFrame) -> DataFrame:
-    d = dedup_log(log)
-    variants = ordered_list(d, "case_id", LOG_ORDER, hour_of_ms_text(), F.col("concept_instance"), name="variant")
-    starts = d.groupBy("case_id").agg(F.min("time_timestamp").alias("_first"))
-    per_case = variants.join(starts, "case_id").withColumn(
-        "month_start", F.trunc(F.to_date(F.substring("_first", 1, 10)), "month"))
-    counts = per_case.groupBy("month_start", "variant").agg(F.count(F.lit(1)).alias("cases"))
-    totals = per_case.groupBy("month_start").agg(F.count(F.lit(1)).alias("_month_cases"))
-    return counts.join(totals, "month_start").select(
-        "month_start", "variant", "cases", (F.col("cases") / F.col("_month_cases")).alias("share"))
+    """Variants of the conversations that start in each month, with their share of these."""
+    cases, placed = _variants(log)
+    counts = cases.groupBy(F.trunc(F.to_date(F.substring("first", 1, 10)), "month").alias("month_start"), *_VARIANT).agg(
+        F.count("*").alias("cases"))
+    totals = counts.groupBy("month_start").agg(F.sum("cases").alias("all_cases"))
+    return _with_lists(counts, cases, placed).join(totals, "month_start").select(
+        "month_start", "variant", "cases", (F.col("cases") / F.col("all_cases")).alias("share"))
 
 
 def activity_follows_counts(log: DataFrame) -> DataFrame:
