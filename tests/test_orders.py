@@ -307,7 +307,7 @@ def test_order_named_by_two_conversations_ends_once(spark, menu):
 def test_long_conversation_is_handed_back_in_batches(monkeypatch):
     import pyarrow as pa
     monkeypatch.setattr(rp, "_OUT_ROWS", 10)
-    row = {"thread_id": "t", "is_command": True, "tool": "reset_inventory", "ts": 0}
+    row = {"thread_id": "t", "part": 0, "is_command": True, "tool": "reset_inventory", "ts": 0}
     batches = [pa.RecordBatch.from_pylist([{**row, "command_id": 7 * b + i} for i in range(7)]) for b in range(9)]
     out = list(rp._replay_sorted(iter(batches), True))
     assert [n for b in out for n in b.column("command_id").to_pylist()] == list(range(63))
@@ -327,3 +327,43 @@ def test_second_intake_keeps_the_first_orders(spark, menu, scratch):
     assert sorted(r.request_id for r in stored.collect()) == ["A", "B"]
     assert spark.read.parquet(f"{scratch}/store/order_lines").count() == 2
     assert spark.read.parquet(f"{scratch}/store/rejected_requests").count() == 1
+
+
+def test_stock_replay_split_at_resets_equals_plain_replay(spark, monkeypatch):
+    """Commands are made up; conversation None has no name."""
+    import random
+    monkeypatch.setattr(rp, "_SEQ_BUCKET", 7)
+    rng = random.Random(2)
+    stock = {"tea": 6, "bun": 4, "pie": 0}
+    menu = spark.createDataFrame([(n, s, 1.0) for n, s in stock.items()], "name string, stock long, price double")
+    wanted = {o: [(rng.choice(list(stock)[:2]), rng.randint(1, 3)) for _ in range(rng.randint(0, 2))] for o in range(1, 9)}
+    orders = spark.createDataFrame([(o, "pending", 1.0, dt.datetime(2026, 3, 1)) for o in wanted],
+                                   "id long, status string, total double, last_modified timestamp")
+    lines = spark.createDataFrame([(10 * o + i, o, *line) for o, ls in wanted.items() for i, line in enumerate(ls)],
+                                  "id long, order_id long, name string, quantity long")
+    rows, allocated, final = [], {}, {}
+    for thread in ("hot", "calm", None):
+        now = dict(stock)
+        for seq in range({"hot": 120, "calm": 9}.get(thread, 30)):
+            tool = rng.choice(["update_stock"] * 5 + ["set_item_stock", "reset_inventory"])
+            order, item, value = rng.randint(1, 8), rng.choice(["tea", "pie", "cake"]), rng.randint(0, 5)
+            rows.append((len(rows), thread, seq, dt.datetime(2026, 3, 2), tool, str(order) if tool == "update_stock" else None,
+                         None, item, value, None))
+            if tool == "reset_inventory":
+                now = dict(stock)
+            elif tool == "set_item_stock":
+                now |= {item: value} if item in stock else {}
+            else:
+                left = dict(now)
+                for name, quantity in wanted[order]:
+                    left[name] -= quantity
+                allocated[len(rows) - 1] = min(left.values()) >= 0
+                now = left if min(left.values()) >= 0 else now
+        final |= {(thread, name): left for name, left in now.items()}
+    rng.shuffle(rows)
+    commands = spark.createDataFrame(rows, "command_id long, thread_id string, seq long, ts timestamp, tool string, "
+                                           "order_ref string, percent int, item_name string, stock_value long, outcome boolean")
+    replayed = rp.replay_threads(rp.resolve_commands(commands, orders), orders, lines, menu, full=False).cache()
+    assert {r.command_id: r.allocated for r in rp.stock_allocation(replayed).collect()} == allocated
+    found = {(r.thread_id, r.name): r.stock for r in rp.final_stock(replayed, menu).collect() if r.thread_id}
+    assert found == {key: left for key, left in final.items() if key[0]}

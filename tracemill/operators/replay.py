@@ -6,7 +6,8 @@ Commands apply in ``(seq, command_id)`` order within their conversation
 commands and run as ordered folds per order. Stock depends on every earlier
 command of the conversation, including rejected ones, so it is replayed as a
 fold over rows sorted by conversation and command order: conversations run in
-parallel, each one command by command. A task holds the orders of the
+parallel, each one command by command, and so do the stretches between resets
+where only stock matters. A task holds the orders of the
 conversation at hand and the stock of the items they name, not its commands.
 """
 
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tracemill.functions.columns import parse_order_ref
 from tracemill.operators.lifecycle import ALLOWED_TRANSITIONS
-from tracemill.operators.sequence import with_number, with_position
+from tracemill.operators.sequence import with_number, with_position, with_running_sum
 
 ORDER_TOOLS = ["check_inventory", "update_stock", "calculate_total", "prepare_order", "remake_order_item",
                "estimate_prep_time", "offer_partial_refund", "offer_refund", "get_order"]
@@ -155,6 +156,8 @@ REPLAY_SCHEMA = ("kind string, thread_id string, command_id long, order_id long,
                  "from_status string, to_status string, ts long, change_no int, stock_before long, seq long")
 # Output rows are handed back in batches of about this many rows.
 _OUT_ROWS = 10_000
+# Sequence numbers of a conversation whose resets are counted together.
+_SEQ_BUCKET = 4096
 
 
 class Conversation:
@@ -162,11 +165,11 @@ class Conversation:
 
     ``stock`` holds only items whose stock differs from the menu's; ``menu``
     holds the menu stock of the items that orders and settings name. Times are
-    microseconds since 1970.
+    microseconds since 1970. ``part`` numbers the parts of a split conversation.
     """
 
-    def __init__(self, thread_id: str | None, full: bool):
-        self.thread_id, self.full = thread_id, full
+    def __init__(self, thread_id: str | None, full: bool, part: int | None = None):
+        self.thread_id, self.full, self.part = thread_id, full, part
         self.menu: dict[str, int] = {}
         self.stock: dict[str, int] = {}
         self.orders: dict[int, dict] = {}
@@ -281,23 +284,24 @@ class Conversation:
         return True     # the other tools only read
 
     def finish(self) -> None:
-        for name, left in self.stock.items():
-            self._emit("stock", item=name, stock=left)
+        if self.part == 0:      # later parts begin with the menu's stock again
+            for name, left in self.stock.items():
+                self._emit("stock", item=name, stock=left)
         for order_id, order in self.orders.items():
             self._emit("order", order_id=order_id, status_after=order["status"], total_after=order["total"],
                        ts=order["ts"], applied=order["changed"])
 
 
 def _replay_sorted(batches: Iterator[pa.RecordBatch], full: bool) -> Iterator[pa.RecordBatch]:
-    """Replay rows sorted by conversation, its stored orders first and then its commands in order."""
+    """Replay rows sorted by conversation and part, its stored orders first and then its commands in order."""
     now = None
     for batch in batches:
         for row in batch.to_pylist():
-            if now is None or row["thread_id"] != now.thread_id:
+            if now is None or (row["thread_id"], row["part"]) != (now.thread_id, now.part):
                 done = now.out if now else []
                 if now:
                     now.finish()
-                now = Conversation(row["thread_id"], full)
+                now = Conversation(row["thread_id"], full, row["part"])
                 now.out = done
             if row["is_command"]:
                 now.apply(row)
@@ -319,15 +323,21 @@ def replay_threads(resolved: DataFrame, orders: DataFrame, lines: DataFrame, men
     refunds). ``full=False`` replays only stock: resets, settings and the
     all-or-nothing deduction of ``update_stock`` without a status check.
 
+    A reset gives every item its menu stock again. When only stock is replayed, a
+    conversation is therefore split at its resets and the parts run in parallel.
+    Orders keep their status across resets, so the full replay takes it whole.
+
     Rows of kind ``stock`` tell the items whose stock ends up set or reduced;
     all others keep the menu's (see ``final_stock``).
     """
     cmds = resolved.select("command_id", "thread_id", "seq", F.unix_micros("ts").alias("ts"), "tool", "order_id",
                            "percent", "item_name", "stock_value", "outcome")
     if not full:
-        cmds = cmds.where(F.col("tool").isin(["update_stock", *STOCK_TOOLS]))
+        cmds = _split_at_resets(cmds.where(F.col("tool").isin(["update_stock", *STOCK_TOOLS])))
+    else:
+        cmds = cmds.withColumn("part", F.lit(0).cast("long"))
     in_menu = _menu_stock(menu).select(F.col("name").alias("item_name"), "menu_stock")
-    refs = cmds.where(F.col("order_id").isNotNull()).select("thread_id", "order_id").distinct()
+    refs = cmds.where(F.col("order_id").isNotNull()).select("thread_id", "part", "order_id").distinct()
     o = orders.select(F.col("id").alias("order_id"), "status", "total",
                       F.unix_micros("last_modified").alias("last_modified"))
     ln = lines.select("order_id", F.col("id").alias("line_id"), F.col("name").alias("item_name"), "quantity")
@@ -337,12 +347,22 @@ def replay_threads(resolved: DataFrame, orders: DataFrame, lines: DataFrame, men
     # An explicit partition count keeps adaptive execution from merging all
     # conversations into one Python task.
     n = int(cmds.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = both.repartition(n, "thread_id").sortWithinPartitions(
-        "thread_id", "is_command", "seq", "command_id", "order_id", "line_id")
+    ordered = both.repartition(n, "thread_id", "part").sortWithinPartitions(
+        "thread_id", "part", "is_command", "seq", "command_id", "order_id", "line_id")
     replayed = ordered.mapInArrow(lambda batches: _replay_sorted(batches, full), REPLAY_SCHEMA)
     return replayed.withColumn("ts", F.timestamp_micros("ts"))
 
 
+def _split_at_resets(cmds: DataFrame) -> DataFrame:
+    """Number the parts of each conversation backwards, so that its last one is 0; a reset begins a part."""
+    is_reset = F.when(F.col("tool") == "reset_inventory", 1).otherwise(0)
+    begun = with_running_sum(cmds, "thread_id", ["seq", "command_id"], F.expr(f"seq div {_SEQ_BUCKET}"), is_reset, "_begun")
+    resets = cmds.groupBy("thread_id").agg(F.sum(is_reset).alias("_resets"))
+    # commands without a conversation stay together
+    return begun.join(resets, "thread_id", "left").withColumn(
+        "part", F.coalesce(F.col("_resets") - F.col("_begun"), F.lit(0))).drop("_resets", "_begun")
+
+
 def final_stock(replayed: DataFrame, menu: DataFrame) -> DataFrame:
     """Stock of every menu item at the end of every conversation that has a command."""
     threads = replayed.where(F.col("kind") == "command").select("thread_id").distinct()
