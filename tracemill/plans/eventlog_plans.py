@@ -11,6 +11,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracemill.operators import agent_design
 from tracemill.operators import discovery as disc
 from tracemill.operators import eventlog as el
 from tracemill.operators import ocel
@@ -287,6 +288,10 @@ def run_daily_active_cases_approx(spark: SparkSession, folder: str) -> DataFrame
     return disc.daily_active_cases_approx(load_log(spark, folder))
 
 
+def run_agent_design_conformance(spark: SparkSession, folder: str) -> DataFrame:
+    return agent_design.design_violations(load_log(spark, folder))
+
+
 # --- file round trips -----------------------------------------------------------
 
 def run_event_log_csv_roundtrip(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

@@ -260,3 +260,21 @@ select case_id, identity_id, time_timestamp, concept_instance, concept_name, org
 from agent_event_log"""
 
 EVENT_LOG_JSON_EXPORT_SQL = "select * from agent_event_log"
+
+AGENT_DESIGN_CONFORMANCE_SQL = """
+with judged as (
+  select distinct on (identity_id) * from agent_event_log
+  where org_resource in ('order_agent', 'inventory_agent', 'barista_agent', 'customer_service_agent')),
+e as (select *, lag(org_resource) over (partition by case_id order by time_timestamp, time_finished, identity_id) as before
+      from judged)
+select identity_id as event_id, 'tool' as kind, case_id, org_resource as agent, tool as target from e
+where concept_name = 'execute_tool' and tool not like 'transfer\\_to\\_%' escape '\\' and tool <> 'get_order'
+  and not (org_resource = 'order_agent' and tool in ('process_order', 'calculate_total')
+    or org_resource = 'inventory_agent' and tool in ('check_inventory', 'update_stock', 'get_alternatives')
+    or org_resource = 'barista_agent' and tool in ('prepare_order', 'remake_order_item', 'estimate_prep_time')
+    or org_resource = 'customer_service_agent' and tool in ('offer_refund', 'offer_partial_refund'))
+union all
+select identity_id, 'handover', case_id, before, org_resource from e
+where before <> org_resource and before <> 'customer_service_agent' and org_resource <> 'customer_service_agent'
+  and not (before = 'order_agent' and org_resource = 'inventory_agent'
+    or before = 'inventory_agent' and org_resource = 'barista_agent')"""
