@@ -96,3 +96,12 @@ def test_hourly_usage_with_bounded_dedup_state(spark, sf001, scratch):
     feed(log, src, 1, "case_id")
     run_until_caught_up(usage_stream.start_hourly_usage(spark, src, out, name=None, dedup_watermark="3650 days"))
     assert rows(usage_stream.current_totals(spark, out)) == rows(usage_stream.hourly_usage(log))
+
+
+def test_status_stream_keeps_neighbouring_orders_in_one_group(spark, scratch):
+    rows = [(k, k, 1, None, "preparing", "staff") for k in range(64)]
+    spark.createDataFrame(rows, status_stream.REQUEST_SCHEMA).write.parquet(f"{scratch}/src")
+    query = status_stream.start_status_audit(spark, f"{scratch}/src", f"{scratch}/out", name=None)
+    run_until_caught_up(query)
+    assert spark.read.parquet(f"{scratch}/out/audit").count() == 64
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1

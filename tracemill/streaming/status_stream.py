@@ -1,6 +1,6 @@
 """Online order status: requested transitions applied as they arrive.
 
-Keyed state per order holds the current status, the highest sequence number
+State kept for each order holds the current status, the highest sequence number
 processed and the request ids already seen. Within a micro-batch an order's
 requests apply in (seq, request_id) order; a request arriving in a later
 batch with a sequence number at or below the highest processed one is
@@ -10,10 +10,12 @@ once. Audit rows go to a parquet sink (exactly once with the checkpoint).
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -27,34 +29,36 @@ REQUEST_SCHEMA = T.StructType([
 ])
 AUDIT_SCHEMA = ("request_id long, order_id long, seq long, from_status string, to_status string, "
                 "accepted boolean, status_after string, stale boolean")
-STATE_SCHEMA = "status string, max_seq long, seen array<long>"
+STATE_SCHEMA = "order_ids array<long>, statuses array<string>, max_seqs array<long>, seen array<array<long>>"
+_NEIGHBOUR_BITS = 6     # 64 orders of neighbouring ids share a group, since each group costs milliseconds
 
 
 def apply_requests(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        status, max_seq, seen = state.get
-        seen = set(seen or [])
-    else:
-        status, max_seq, seen = START_STATUS, None, set()
+    orders = {o: (status, max_seq, set(seen)) for o, status, max_seq, seen in zip(*state.get)} if state.exists else {}
     rows = pd.concat(list(batches), ignore_index=True)
     out = []
-    batch_max = max_seq
-    cols = [rows[c].tolist() for c in ("seq", "request_id", "order_id", "to_status")]
-    for seq, rid, oid, to_status in sorted(zip(*cols), key=lambda r: (r[0], r[1])):
-        rid, seq, oid = int(rid), int(seq), int(oid)
-        if rid in seen:
-            continue
-        seen.add(rid)
-        if max_seq is not None and seq <= max_seq:
-            out.append((rid, oid, seq, status, to_status, False, status, True))
-            continue
-        ok = to_status in ALLOWED_TRANSITIONS.get(status, [])
-        before = status
-        if ok:
-            status = to_status
-        out.append((rid, oid, seq, before, to_status, ok, status, False))
-        batch_max = seq if batch_max is None else max(batch_max, seq)
-    state.update((status, batch_max, sorted(seen)))
+    cols = [rows[c].tolist() for c in ("order_id", "seq", "request_id", "to_status")]
+    requests = sorted(zip(*cols), key=lambda r: r[:3])
+    for oid, of_order in itertools.groupby(requests, key=lambda r: int(r[0])):
+        status, max_seq, seen = orders.get(oid, (START_STATUS, None, set()))
+        batch_max = max_seq
+        for _, seq, rid, to_status in of_order:
+            rid, seq = int(rid), int(seq)
+            if rid in seen:
+                continue
+            seen.add(rid)
+            if max_seq is not None and seq <= max_seq:
+                out.append((rid, oid, seq, status, to_status, False, status, True))
+                continue
+            ok = to_status in ALLOWED_TRANSITIONS.get(status, [])
+            before = status
+            if ok:
+                status = to_status
+            out.append((rid, oid, seq, before, to_status, ok, status, False))
+            batch_max = seq if batch_max is None else max(batch_max, seq)
+        orders[oid] = (status, batch_max, seen)
+    state.update((list(orders), [o[0] for o in orders.values()], [o[1] for o in orders.values()],
+                  [sorted(o[2]) for o in orders.values()]))
     yield pd.DataFrame(out, columns=["request_id", "order_id", "seq", "from_status", "to_status", "accepted",
                                      "status_after", "stale"])
 
@@ -63,7 +67,8 @@ def start_status_audit(spark: SparkSession, source_folder: str, out_dir: str, na
                        max_files_per_trigger: int | None = None):
     base = out_dir.rstrip("/")
     stream = read_table_stream(spark, source_folder, name, REQUEST_SCHEMA, max_files_per_trigger)
-    audit = stream.groupBy("order_id").applyInPandasWithState(
+    stream = stream.withColumn("neighbours", F.shiftright("order_id", _NEIGHBOUR_BITS))
+    audit = stream.groupBy("neighbours").applyInPandasWithState(
         apply_requests, AUDIT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     return (audit.writeStream.format("parquet").option("path", f"{base}/audit")
             .option("checkpointLocation", f"{base}/checkpoint").outputMode("append")
