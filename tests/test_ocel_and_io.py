@@ -1,5 +1,6 @@
 """Object-centric conversion of a hand-built log, file round trips and trace files."""
 
+import gzip
 import json
 import os
 
@@ -192,3 +193,12 @@ def test_ocel_jobs_return_rows_of_the_partitioned_form(spark, scratch, sf001):
     assert listed.count() and all("/ocel_jsonl/" in name for name in listed.inputFiles())
     assert eventlog_plans.run_ocel_json_import(spark, sf001, f"{scratch}/import").count()
     assert os.path.isdir(f"{scratch}/import/ocel_jsonl/events")
+
+
+def test_compressed_export_is_one_gzip_document(spark, scratch):
+    from tracemill.plans import eventlog_plans
+    path = eventlog_plans.export_ocel(spark, spark.createDataFrame(GOLDEN, FLAT_LOG_SCHEMA), scratch, compression="gzip")
+    parts = sorted(f for f in os.listdir(path) if f.startswith("part-"))
+    doc = json.loads(gzip.decompress(b"".join(open(os.path.join(path, f), "rb").read() for f in parts)))
+    assert [len({r["id"] for r in doc[name]}) for name in ("events", "objects")] == [7, 5]
+    assert [len(doc[name]) for name in ("events", "objects")] == [7, 5]
