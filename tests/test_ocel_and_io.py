@@ -202,3 +202,9 @@ def test_compressed_export_is_one_gzip_document(spark, scratch):
     doc = json.loads(gzip.decompress(b"".join(open(os.path.join(path, f), "rb").read() for f in parts)))
     assert [len({r["id"] for r in doc[name]}) for name in ("events", "objects")] == [7, 5]
     assert [len(doc[name]) for name in ("events", "objects")] == [7, 5]
+
+
+def test_discovery_report_stores_no_message_texts(spark, scratch, sf001):
+    from tracemill.plans import eventlog_plans
+    assert eventlog_plans.run_process_discovery_report(spark, sf001, scratch).count()
+    assert "message" not in spark.read.parquet(f"{scratch}/enriched").columns

@@ -235,7 +235,9 @@ def run_variable_arcs(spark: SparkSession, folder: str, threshold: float = 0.9)
 def run_process_discovery_report(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write node, edge, start/end and type-usage tables; return the edges."""
     base = (out_dir or work_dir(spark, "process_discovery_report")).rstrip("/")
-    el.enriched_log(load_log(spark, folder)).write.mode("error").parquet(f"{base}/enriched")
+    # the graph needs no texts, so they are neither shuffled nor stored
+    el.enriched_log(load_log(spark, folder)).drop("message").write.mode("error").option("compression", "zstd").parquet(
+        f"{base}/enriched")
     links = disc.object_links(spark.read.parquet(f"{base}/enriched"))
     disc.ocdfg_nodes(links).write.mode("error").parquet(f"{base}/nodes")
     disc.ocdfg_edges(links).write.mode("error").parquet(f"{base}/edges")
