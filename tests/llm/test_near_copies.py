@@ -32,11 +32,11 @@ def brute_classes(texts, similarity):
     return [find(k) for k in range(len(texts))], [len(x) for x in links]
 
 
-@pytest.mark.parametrize("tile", [1024, 40])
-def test_classes_equal_brute_force(spark, monkeypatch, tile):
-    """Groups of edited texts; with small slices a group is spread over many of them."""
+@pytest.mark.parametrize("tile, tile_words", [(1024, 2_000_000), (40, 2_000_000), (1024, 800)])
+def test_classes_equal_brute_force(spark, monkeypatch, tile, tile_words):
+    """Groups of edited texts; with small slices a group is spread over many of them, some of which get no text."""
     monkeypatch.setattr(near_copies, "TILE", tile)
-    monkeypatch.setattr(near_copies, "SHARED", 8)
+    monkeypatch.setattr(near_copies, "TILE_WORDS", tile_words)
     rng = random.Random(6)
     words = ["".join(rng.choices("abcdefghij", k=5)) for _ in range(3000)]
     texts = []
@@ -55,5 +55,4 @@ def test_classes_equal_brute_force(spark, monkeypatch, tile):
     assert sum(r.kept for r in got.values()) == len(set(want))
     found = [got[k].n_links for k in range(len(texts))]
     assert all(a <= b and (a > 0) == (b > 0) for a, b in zip(found, links))
-    if tile == 1024:
-        assert sum(found) > 0.99 * sum(links)
+    assert sum(found) > 0.99 * sum(links)

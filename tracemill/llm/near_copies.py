@@ -8,10 +8,9 @@ similar pair is expected to stay together on one path at any depth, while
 others part. Small nodes are compared by brute force over the exact shingle
 sets, and runs are repeated until a pair at the threshold is found with the target recall.
 
-Nodes that remain large at the last level hold groups of near-copies. Each of their
-texts is compared with its slice of the node and with some texts of the whole
-node, which is enough to join such a group. Only where a node still holds texts
-of several classes do those outside its largest class meet all its slices.
+Nodes that remain large at the last level hold groups of near-copies, which meet
+in most nodes of most runs. Such nodes are joined to one crowd, whose texts are all
+compared with each other once: slice by slice, so that no task holds more than two slices.
 """
 
 from __future__ import annotations
@@ -33,10 +32,10 @@ RECALL = 0.995
 SIGNATURE = 64          # min-wise values per text
 NODE_LIMIT = 64         # larger nodes are split further
 MAX_DEPTH = 6
-TILE = 1024             # texts per slice of a larger node
-SHARED = 32             # texts of a larger node that meet all its slices, on average
+TILE = 1024             # texts per slice of a crowd
+TILE_WORDS = 2_000_000  # words per slice of a crowd
 _COLUMN_BLOCK = 4096
-_SLICED = ["node", "slice", "text_id", "guest", "stays", "of_class"]
+_FOUND = "text_id long, links long, root long"
 
 _rng = np.random.default_rng(77)
 _FACTORS = _rng.integers(0, 1 << 31, SIGNATURE, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -123,9 +122,12 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                                              ["text_id", "shingles"])
 
 
-def overlaps(values: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
-    """n x n counts of the distinct values that two rows share; rows[i] is the row of values[i]."""
-    out = np.zeros((n, n), np.float32)
+def overlaps(values: np.ndarray, rows: np.ndarray, n: int, first: int = 0) -> np.ndarray:
+    """Counts of the distinct values that two of n rows share; rows[i] is the row of values[i].
+
+    Counts the first rows against the rest, or all rows against each other if ``first`` is 0.
+    """
+    out = np.zeros((first or n, n - first), np.float32)
     order = np.argsort(values, kind="stable")
     values, rows = values[order], rows[order]
     new = np.concatenate([[True], values[1:] != values[:-1]]) if len(values) else np.zeros(0, bool)
@@ -139,76 +141,75 @@ def overlaps(values: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
         a, b = np.searchsorted(name, [low, low + _COLUMN_BLOCK])
         part = np.zeros((n, min(_COLUMN_BLOCK, int(name[-1]) + 1 - low)), np.float32)
         part[rows[a:b], name[a:b] - low] = 1
-        out += part @ part.T
+        out += part[:first or n] @ part[first:].T
     return out
 
 
-def compare_node(node: int, ids: np.ndarray, compared: np.ndarray, sets: list[np.ndarray], nodes: list[np.ndarray],
-                 similarity: float) -> tuple[np.ndarray, np.ndarray]:
-    """Links of each text of one slice of a node, and the smallest text of its linked group there.
+def compare_node(node: int, ids: np.ndarray, sets: list[np.ndarray], nodes: list[np.ndarray], similarity: float,
+                 first: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Links of each text of a node, and the smallest text of its linked group there.
 
-    ``compared`` tells for each two texts whether this slice compares them. ``nodes`` lists the nodes that hold each text:
-    a pair counts as a link only in the first node it shares, so that no link
+    Compares the first texts with the rest, or all with each other if ``first`` is 0. ``nodes`` lists
+    the nodes that hold each text: a pair counts as a link only in the first node it shares, so that no link
     is counted twice.
     """
     n = len(ids)
+    left, right = slice(0, first or n), slice(first, n)
     size = np.array([len(x) for x in sets], np.float64)
-    row = np.repeat(np.arange(n), [len(x) for x in sets])
-    both = overlaps(np.concatenate(sets), row, n).astype(np.float64)
-    union = size[:, None] + size[None, :] - both
-    linked = (both >= similarity * union - 1e-6) & compared
-    np.fill_diagonal(linked, False)
-    links = np.zeros(n, np.int64)
+    both = overlaps(np.concatenate(sets), np.repeat(np.arange(n), [len(x) for x in sets]), n, first)
+    linked = both >= similarity * (size[left, None] + size[None, right] - both) - 1e-6
+    if not first:
+        np.fill_diagonal(linked, False)
+    links, root = np.zeros(n, np.int64), ids.copy()
     if linked.any():
         before = [x[x < node] for x in nodes]
-        again = overlaps(np.concatenate(before), np.repeat(np.arange(n), [len(x) for x in before]), n) > 0
-        links = (linked & ~again).sum(1)
-    root = ids.copy()
+        again = overlaps(np.concatenate(before), np.repeat(np.arange(n), [len(x) for x in before]), n, first) > 0
+        links[left] = (linked & ~again).sum(1)
+        if first:
+            links[right] = (linked & ~again).sum(0)
     while linked.any():
-        least = np.minimum(root, np.where(linked, root[None, :], np.iinfo(np.int64).max).min(1))
-        if (least == root).all():
+        last, none = root.copy(), np.iinfo(np.int64).max
+        root[left] = np.minimum(root[left], np.where(linked, root[None, right], none).min(1))
+        root[right] = np.minimum(root[right], np.where(linked, root[left, None], none).min(0))
+        if (last == root).all():
             break
-        root = least
     return links, root
 
 
-def _visits(ids: np.ndarray, guest: np.ndarray, stays: np.ndarray) -> np.ndarray:
-    """Every guest and text of the slice; two texts that visit each other's slices meet in one of them only."""
-    visit = guest[:, None] & ~guest[None, :] & (stays[None, :] | (ids[:, None] > ids[None, :]))
-    return visit | visit.T
-
-
-def _within_slices(ids: np.ndarray, guest: np.ndarray, stays: np.ndarray, of_class: np.ndarray) -> np.ndarray:
-    return _visits(ids, guest, stays) | ~(guest[:, None] | guest[None, :])
+def _found(node: int, texts: list[tuple], similarity: float, first: int = 0) -> pa.Table:
+    """(text_id, links, smallest linked text) of the linked ones among texts (text_id, shingles, nodes)."""
+    ids, sets, nodes = zip(*texts)
+    ids = np.array(ids, np.int64)
+    links, root = compare_node(node, ids, [unpack_set(x) for x in sets], [np.array(x, np.int64) for x in nodes],
+                               similarity, first)
+    some = (links > 0) | (root != ids)
+    return pa.table([pa.array(ids[some]), pa.array(links[some]), pa.array(root[some])], ["text_id", "links", "root"])
 
 
-def _across_classes(ids: np.ndarray, guest: np.ndarray, stays: np.ndarray, of_class: np.ndarray) -> np.ndarray:
-    return _visits(ids, guest, stays) & (of_class[:, None] != of_class[None, :])
-
-
-def _compare(similarity: float, pairs):
+def _compare_nodes(similarity: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows sorted by (node, slice) to (text, links, smallest linked text)."""
-        held: list[tuple] = []
-
-        def flush() -> pa.RecordBatch:
-            _, _, ids, guest, stays, of_class, sets, nodes = zip(*held)
-            ids = np.array(ids, np.int64)
-            compared = pairs(ids, np.array(guest, bool), np.array(stays, bool), np.array(of_class, np.int64))
-            links, root = compare_node(held[0][0], ids, compared, [unpack_set(x) for x in sets],
-                                       [np.array(x, np.int64) for x in nodes], similarity)
-            some = (links > 0) | (root != ids)
-            return pa.RecordBatch.from_arrays([pa.array(ids[some]), pa.array(links[some]), pa.array(root[some])],
-                                              ["text_id", "links", "root"])
-
+        """Texts sorted by node to the links within each node."""
+        node, held = None, []
         for batch in batches:
-            for row in zip(*(batch.column(c).to_pylist() for c in _SLICED + ["shingles", "nodes"])):
-                if held and held[0][:2] != row[:2]:
-                    yield flush()
+            for of, *text in zip(*(batch.column(c).to_pylist() for c in ["node", "text_id", "shingles", "nodes"])):
+                if held and of != node:
+                    yield from _found(node, held, similarity).to_batches()
                     held = []
-                held.append(row)
+                node = of
+                held.append(text)
         if held:
-            yield flush()
+            yield from _found(node, held, similarity).to_batches()
+
+    return run
+
+
+def _compare_slices(similarity: float):
+    def run(pair: pa.Table) -> pa.Table:
+        """The links between two slices of a crowd, or within the only one."""
+        slices = [[tuple(text.values()) for text in texts] for texts in pair.column("texts").to_pylist()]
+        if len(slices) == 1 and pair.column("slice")[0] != pair.column("other")[0]:  # no text fell into the other slice
+            return pa.table([pa.array([], pa.int64())] * 3, ["text_id", "links", "root"])
+        return _found(pair.column("node")[0].as_py(), sum(slices, []), similarity, len(slices[0]) if slices[1:] else 0)
 
     return run
 
@@ -275,41 +276,25 @@ def connect(spark: SparkSession, edges: DataFrame) -> DataFrame:
         last = state
 
 
-def _slice_of(text_id: str = "text_id"):
-    return F.pmod(F.xxhash64(text_id), "slices").cast("int")
-
+def _join_large(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Small nodes, and crowds in place of larger ones: (node, text_id, slices).
 
-def _slices(nodes: DataFrame) -> DataFrame:
-    """Each text in its slice of each of its nodes, and a few texts of a node of several slices in all of them."""
-    sliced = nodes.withColumn("slices", F.ceil(F.col("members") / TILE).cast("int"))
-    shared = F.pmod(F.xxhash64("text_id", "node"), F.ceil(F.col("members") / SHARED)) == 0
-    stays = (F.col("slices") == 1) | ~shared
-    met = F.when(stays, F.array(_slice_of())).otherwise(F.expr("sequence(0, slices - 1)"))
-    return sliced.withColumn("slice", F.explode(met)).select(
-        "node", "slice", "text_id", (F.col("slice") != _slice_of()).alias("guest"), stays.alias("stays"),
-        F.lit(0).cast("long").alias("of_class"))
-
-
-def _unsettled_slices(nodes: DataFrame, classes: DataFrame) -> DataFrame:
-    """The same for nodes of several slices and classes: texts outside of a node's largest class meet all slices.
-
-    They do so in groups of limited size, each of which meets the slices apart.
+    A large node belongs to the crowd of the largest node that most of its texts are in, and
+    a crowd has all texts of its nodes. A small node whose texts all meet in a crowd is left out.
     """
-    large = nodes.filter(F.col("members") > TILE).join(classes, "text_id", "left").withColumn(
-        "of_class", F.coalesce("component", "text_id"))
-    sizes = large.groupBy("node", "members", "of_class").agg(F.count("*").alias("n"))
-    mixed = sizes.groupBy("node", "members").agg(F.max_by("of_class", F.struct("n", "of_class")).alias("most"),
-                                                 F.max("n").alias("n")).filter("n < members").select(
-        "node", "most", F.ceil(F.col("members") / TILE).cast("int").alias("slices"),
-        F.ceil((F.col("members") - F.col("n")) / TILE).cast("int").alias("groups"))
-    rows = large.join(mixed, "node").withColumn("stays", F.col("of_class") == F.col("most"))
-    group = F.pmod(F.xxhash64("text_id", F.lit(1)), "groups").cast("int")
-    home = rows.withColumn("group", F.explode(F.expr("sequence(0, groups - 1)"))).withColumn(
-        "slice", _slice_of()).withColumn("guest", F.lit(False))
-    visits = rows.filter("not stays").withColumn("group", group).withColumn(
-        "slice", F.explode(F.expr("sequence(0, slices - 1)"))).filter(F.col("slice") != _slice_of()).withColumn(
-        "guest", F.lit(True))
-    return home.unionByName(visits).withColumn("slice", F.col("slice") * F.col("groups") + F.col("group")).select(*_SLICED)
+    large = nodes.filter(F.col("members") > NODE_LIMIT)
+    widest = large.groupBy("text_id").agg(F.max(F.struct("members", "node")).alias("widest"))
+    crowd_of = large.join(widest, "text_id").groupBy("node", "widest").agg(F.count("*").alias("n")).groupBy("node").agg(
+        F.max_by("widest.node", F.struct("n", "widest")).alias("crowd"))
+    crowds = large.join(crowd_of, "node").select(F.col("crowd").alias("node"), "text_id").distinct()
+    sizes = crowds.join(texts.select("text_id", "words"), "text_id").groupBy("node").agg(F.greatest(
+        F.ceil(F.count("*") / TILE), F.ceil(F.sum("words") / TILE_WORDS)).cast("int").alias("slices"))
+    small = nodes.filter(F.col("members") <= NODE_LIMIT).select("node", "text_id").join(
+        crowds.groupBy("text_id").agg(F.min("node").alias("crowd")), "text_id", "left")
+    apart = small.groupBy("node").agg(F.min("crowd").alias("a"), F.max("crowd").alias("b"),
+                                      F.count_if(F.col("crowd").isNull()).alias("n")).filter("n > 0 or a != b")
+    return small.join(apart, "node", "left_semi").select("node", "text_id", F.lit(1).alias("slices")).unionByName(
+        crowds.join(sizes, "node"))
 
 
 def near_copies(docs: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
@@ -317,8 +302,7 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY, recall: float =
 
     Columns: doc_id, class_id (smallest doc_id of all documents connected by
     links, that is by shingle sets of at least the given Jaccard similarity), n_links (other texts
-    found to be linked to it; in a group of over a thousand similar texts each meets only some of the
-    others, so the number is a lower bound there), copies (documents of the same word sequence, itself
+    linked to it), copies (documents of the same word sequence, itself
     included), kept (true for the document with the class_id of its class).
 
     Texts of equal words enter the join once, whatever their number. Null and
@@ -330,33 +314,36 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY, recall: float =
     docs = docs.select("doc_id", "text")
     sketches = cut_lineage(spark, docs.mapInArrow(_sketch, "doc_id long, text_id long, words long, signature binary"))
     texts = cut_lineage(spark, sketches.filter("words > 0").groupBy("text_id").agg(
-        F.min("doc_id").alias("first_doc"), F.count("*").alias("copies"), F.first("signature").alias("signature")))
-    nodes = cut_lineage(spark, _nodes(spark, texts, similarity, recall))
+        F.min("doc_id").alias("first_doc"), F.count("*").alias("copies"), F.first("words").alias("words"),
+        F.first("signature").alias("signature")))
+    nodes = cut_lineage(spark, _join_large(cut_lineage(spark, _nodes(spark, texts, similarity, recall)), texts))
     held = nodes.groupBy("text_id").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
-    firsts = texts.join(held, "text_id", "left_semi").select(F.col("first_doc").alias("id"))
-    sets = docs.join(firsts, F.col("doc_id").eqNullSafe(F.col("id")), "left_semi").select("text").mapInArrow(
-        _shingle_sets, "text_id long, shingles binary").join(held, "text_id").dropDuplicates(["text_id"])
-
-    def compare(sliced: DataFrame, pairs) -> DataFrame:
-        return cut_lineage(spark, sliced.join(sets, "text_id").repartition("node", "slice").sortWithinPartitions(
-            "node", "slice").mapInArrow(_compare(similarity, pairs), "text_id long, links long, root long"))
-
-    def classes_of(found: DataFrame) -> DataFrame:
-        return connect(spark, found.select(F.col("text_id").alias("a"), F.col("root").alias("b"))).withColumnRenamed(
-            "id", "text_id")
-    found = compare(_slices(nodes), _within_slices)
-    classes = classes_of(found)
-    unsettled = cut_lineage(spark, _unsettled_slices(nodes, classes))
-    if not unsettled.isEmpty():
-        found = found.unionByName(compare(unsettled, _across_classes))
-        classes = classes_of(found)
+
+    def with_sets(places: DataFrame) -> DataFrame:
+        own = held.join(places, "text_id", "left_semi")
+        firsts = texts.join(own, "text_id", "left_semi").select(F.col("first_doc").alias("id"))
+        sets = docs.join(firsts, F.col("doc_id").eqNullSafe(F.col("id")), "left_semi").select("text").mapInArrow(
+            _shingle_sets, "text_id long, shingles binary").join(own, "text_id").dropDuplicates(["text_id"])
+        return places.join(sets, "text_id")
+
+    found = cut_lineage(spark, with_sets(nodes.filter("slices = 1")).repartition("node").sortWithinPartitions(
+        "node").select("node", "text_id", "shingles", "nodes").mapInArrow(_compare_nodes(similarity), _FOUND))
+    sliced = nodes.filter("slices > 1")
+    if not sliced.isEmpty():
+        slice_of = F.pmod(F.xxhash64("text_id"), "slices").cast("int").alias("slice")
+        other = F.explode(F.expr("sequence(0, slices - 1)")).alias("other")
+        pairs = with_sets(sliced).groupBy("node", "slices", slice_of).agg(
+            F.collect_list(F.struct("text_id", "shingles", "nodes")).alias("texts")).select("node", "slice", "texts", other)
+        found = found.unionByName(cut_lineage(spark, pairs.groupBy(
+            "node", F.least("slice", "other").alias("a"), F.greatest("slice", "other").alias("b")).applyInArrow(
+            _compare_slices(similarity), _FOUND)))
+    classes = connect(spark, found.select(F.col("text_id").alias("a"), F.col("root").alias("b"))).withColumnRenamed(
+        "id", "text_id")
     links = found.groupBy("text_id").agg(F.sum("links").alias("n_links"))
     texts = texts.select("text_id", "first_doc", "copies").join(links, "text_id", "left").join(
         classes, "text_id", "left").withColumn("component", F.coalesce("component", "text_id"))
-    first = texts.groupBy("component").agg(F.min("first_doc").alias("class_doc"),
-                                           F.when(F.count("*") > 1, 1).otherwise(0).alias("least_links"))
-    texts = texts.join(first, "component").select("text_id", "copies", F.greatest("n_links", "least_links").alias("n_links"),
-                                                  "class_doc")
+    first = texts.groupBy("component").agg(F.min("first_doc").alias("class_doc"))
+    texts = texts.join(first, "component").select("text_id", "copies", "n_links", "class_doc")
     class_id = F.when(F.col("words") == 0, F.col("doc_id")).otherwise(F.col("class_doc"))
     return sketches.select("doc_id", "text_id", "words").join(texts, "text_id", "left").select(
         "doc_id", class_id.alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"),
