@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from compare import canon
 from tracemill.operators import traces as tr
 from tracemill.plans import trace_plans
+from tracemill.sources import traces
 from tracemill.sources.traces import read_trace_files, write_trace_files
 
 
@@ -42,6 +43,16 @@ def test_any_path_survives(spark, scratch):
     assert got == {p: f"t{k}" for k, p in enumerate(paths)}
 
 
+def test_many_files_lie_in_few_folders(spark, scratch, monkeypatch):
+    monkeypatch.setattr(traces, "_SHELVES", 3)
+    rows = spark.range(40).selectExpr("concat('run/', id) as export_path")
+    write_trace_files(spark.createDataFrame([], trace_plans.TRACE_ROW_SCHEMA).unionByName(rows, True), f"{scratch}/many")
+    assert len([x for x in os.scandir(f"{scratch}/many") if x.is_dir()]) <= 3
+    assert not [name for _, _, names in os.walk(f"{scratch}/many") for name in names if name.endswith(".json.crc")]
+    read = read_trace_files(spark, f"{scratch}/many", spelled=True)
+    assert sorted(r.export_path for r in read.collect()) == sorted(f"run/{k}" for k in range(40))
+
+
 def test_plain_files_keep_their_paths_and_bad_ones_are_listed(spark, scratch):
     root = os.path.join(scratch, "a store 100%+")
     files = {"sub dir/a 1.json": '{"info": {"trace_id": "a"}}', "é%20.json": '{"info": {"trace_id": "b"}}',

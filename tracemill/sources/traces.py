@@ -21,6 +21,10 @@ from tracemill.functions.columns import whole_json
 from tracemill.schemas import TRACE_SCHEMA
 
 _NAME_CHARS = 200       # file systems take names of up to 255 bytes
+_SHELVES = 512          # folders right below the root of written trace files; each is listed by one task
+_WRITERS = 128
+# on a local or mounted disk, a checksum file beside each of many small files takes as long as the file itself
+_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 _TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
@@ -51,13 +55,19 @@ def read_spelled_path(folders: Column) -> Column:
 
 
 def write_trace_files(traces: DataFrame, root: str) -> None:
-    """Write each trace (one row per ``export_path``) as a JSON document in its own file; null fields are left out."""
+    """Write each trace (one row per ``export_path``) as a JSON document in its own file; null fields are left out.
+
+    The files are dealt over shelves, each written by one task: so whole shelves are moved to ``root``
+    at the end, and listed one by one later, whatever the number of traces.
+    """
     spelled = spell_path(F.col("export_path"))
     longest = traces.agg(F.max(F.length(spelled))).first()[0] or 0
     names = [f"n{k}" for k in range(longest // _NAME_CHARS + 1)]
     pieces = [F.concat(F.lit("p"), F.substring(spelled, k * _NAME_CHARS + 1, _NAME_CHARS)).alias(n)
               for k, n in enumerate(names)]
-    traces.select(*pieces, *TRACE_SCHEMA.fieldNames()).write.mode("error").options(**_TIMES).partitionBy(*names).json(root)
+    shelf = F.pmod(F.xxhash64(spelled), F.lit(_SHELVES)).alias("shelf")
+    traces.select(shelf, *pieces, *TRACE_SCHEMA.fieldNames()).repartition(_WRITERS, "shelf").write.mode("error").options(
+        **_TIMES, **_NO_CHECKSUM_FILES).partitionBy("shelf", *names).json(root)
 
 
 def read_trace_files(spark: SparkSession, root: str, multi_line: bool = True, spelled: bool = False) -> DataFrame:
