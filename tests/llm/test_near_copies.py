@@ -56,3 +56,21 @@ def test_classes_equal_brute_force(spark, monkeypatch, tile, tile_words):
     found = [got[k].n_links for k in range(len(texts))]
     assert all(a <= b and (a > 0) == (b > 0) for a, b in zip(found, links))
     assert sum(found) > 0.99 * sum(links)
+
+
+def test_a_group_of_alike_texts_is_not_split_further(spark):
+    """Each text of a large group enters few nodes of the search, and they all meet in one crowd."""
+    rng = random.Random(8)
+    words = ["".join(rng.choices("abcdefghij", k=5)) for _ in range(3000)]
+    base, texts = rng.choices(words, k=200), []
+    for _ in range(300):
+        copy = list(base)
+        for place in rng.sample(range(200), 5):
+            copy[place] = rng.choice(words)
+        texts.append(" ".join(copy))
+    sketches = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").mapInArrow(
+        near_copies._sketch, near_copies._SKETCH).cache()
+    nodes = near_copies._nodes(spark, sketches, near_copies.SIMILARITY, near_copies.RECALL).cache()
+    assert nodes.count() < 15 * len(texts)
+    crowds = near_copies._join_large(nodes, sketches).groupBy("node").count().collect()
+    assert max(r["count"] for r in crowds) == len(texts)

@@ -8,9 +8,10 @@ similar pair is expected to stay together on one path at any depth, while
 others part. Small nodes are compared by brute force over the exact shingle
 sets, and runs are repeated until a pair at the threshold is found with the target recall.
 
-Nodes that remain large at the last level hold groups of near-copies, which meet
-in most nodes of most runs. Such nodes are joined to one crowd, whose texts are all
-compared with each other once: slice by slice, so that no task holds more than two slices.
+A large node whose texts are alike on average is not split: it holds a group of near-copies, which
+meet in most nodes of most runs. Such nodes, and those still large at the last level, are joined to one
+crowd, whose texts are all compared with each other once: slice by slice, so that no task holds more
+than two slices.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracemill.llm.wordhash import mix, word_chunks
@@ -30,12 +31,15 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 RECALL = 0.995
 SIGNATURE = 64          # min-wise values per text
+SIGNS = 16              # values of a signature that tell how alike a group is
 NODE_LIMIT = 64         # larger nodes are split further
+ALIKE = 0.5             # large nodes of this mean similarity stay whole: a split would leave most pairs together
 MAX_DEPTH = 6
 TILE = 1024             # texts per slice of a crowd
 TILE_WORDS = 2_000_000  # words per slice of a crowd
 _COLUMN_BLOCK = 4096
 _FOUND = "text_id long, links long, root long"
+_SKETCH = "doc_id long, text_id long, words long, signature binary, signs short"
 
 _rng = np.random.default_rng(77)
 _FACTORS = _rng.integers(0, 1 << 31, SIGNATURE, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -80,7 +84,7 @@ def _text_ids(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc_id, text) to (doc_id, text_id, words, min-wise signature)."""
+    """(doc_id, text) to (doc_id, text_id, words, min-wise signature, signs of its first values)."""
     for batch in batches:
         n = batch.num_rows
         names, count = np.zeros(n, np.int64), np.zeros(n, np.int64)
@@ -93,9 +97,10 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for k in range(SIGNATURE):
                 signature[rows, k] = _segments(np.minimum, short * _FACTORS[k] + _TERMS[k], offsets, 0)
         packed = pa.FixedSizeBinaryArray.from_buffers(pa.binary(4 * SIGNATURE), n, [None, pa.py_buffer(signature)])
+        signs = np.packbits(signature[:, :SIGNS] * np.uint32(0x9E3779B1) >> np.uint32(31) == 1, axis=1).view(np.int16)[:, 0]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(names), pa.array(count), packed.cast(pa.binary())],
-            ["doc_id", "text_id", "words", "signature"])
+            [batch.column("doc_id"), pa.array(names), pa.array(count), packed.cast(pa.binary()), pa.array(signs)],
+            ["doc_id", "text_id", "words", "signature", "signs"])
 
 
 def pack_set(shingles: np.ndarray) -> bytes:
@@ -232,21 +237,40 @@ def _children(similarity: float):
     return F.explode(F.array_distinct(F.when(twice, F.array(child(1), child(2))).otherwise(F.array(child(1)))))
 
 
+def _likeness() -> Column:
+    """Mean similarity of the texts of a group, estimated from their signs.
+
+    Equal values of a signature have equal signs and others cancel out, so the square of the mean of
+    a value's signs (1 or -1) is the share of the pairs of texts that agree in it.
+    """
+    means = [2 * F.sum(F.getbit("signs", F.lit(k))) / F.count("*") - 1 for k in range(SIGNS)]
+    return sum((x * x for x in means), F.lit(0.0)) / SIGNS
+
+
 def _nodes(spark: SparkSession, texts: DataFrame, similarity: float, recall: float) -> DataFrame:
-    """Small or finally split nodes of all runs: (node, text_id, members)."""
+    """Nodes of all runs that are not split further: (node, text_id, members).
+
+    These are the small ones, those of the last level and those of texts so alike that most would stay together.
+    """
     runs = math.ceil(math.log(1 - recall) / math.log(1 - survival(similarity, MAX_DEPTH)))
-    level = texts.select("text_id", "signature", F.explode(F.sequence(F.lit(1), F.lit(runs))).alias("node"))
+    level = texts.select("text_id", "signature", "signs", F.explode(F.sequence(F.lit(1), F.lit(runs))).alias("node"))
     done = None
     for depth in range(MAX_DEPTH):
-        level = level.select("text_id", _children(similarity).alias("node"))
+        level = level.select("text_id", "signs", _children(similarity).alias("node"))
         members = level.groupBy("node").agg(F.count("*").alias("members")).filter("members > 1")
         level = cut_lineage(spark, level.join(members, "node"))
-        small = level if depth == MAX_DEPTH - 1 else level.filter(F.col("members") <= NODE_LIMIT)
-        done = small if done is None else done.unionByName(small)
-        large = level.filter(F.col("members") > NODE_LIMIT)
-        if depth == MAX_DEPTH - 1 or large.isEmpty():
+        mixed = None
+        if depth < MAX_DEPTH - 1:
+            mixed = cut_lineage(spark, level.filter(F.col("members") > NODE_LIMIT).groupBy("node").agg(
+                _likeness().alias("likeness")).filter(F.col("likeness") < ALIKE).select("node"))
+        last = mixed is None or mixed.isEmpty()
+        whole = (level if last else level.join(mixed, "node", "left_anti")).select("node", "text_id", "members")
+        done = whole if done is None else done.unionByName(whole)
+        if last:
             break
-        level = large.select("text_id", "node").join(texts.select("text_id", "signature"), "text_id")
+        level = level.join(mixed, "node", "left_semi").select("text_id", "node").join(
+            texts.select("text_id", "signature", "signs"), "text_id")
+    done = cut_lineage(spark, done)
     # nodes of equal members compare the same pairs: one of them is enough
     same = done.groupBy("node").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("text_id")).alias("x"),
                                     F.bit_xor(F.xxhash64("text_id", F.lit(1))).alias("y"))
@@ -283,8 +307,9 @@ def _join_large(nodes: DataFrame, texts: DataFrame) -> DataFrame:
     a crowd has all texts of its nodes. A small node whose texts all meet in a crowd is left out.
     """
     large = nodes.filter(F.col("members") > NODE_LIMIT)
-    widest = large.groupBy("text_id").agg(F.max(F.struct("members", "node")).alias("widest"))
-    crowd_of = large.join(widest, "text_id").groupBy("node", "widest").agg(F.count("*").alias("n")).groupBy("node").agg(
+    places = large.groupBy("text_id").agg(F.collect_list(F.struct("members", "node")).alias("places"))
+    crowd_of = places.select(F.array_max("places").alias("widest"), F.explode("places.node").alias("node")).groupBy(
+        "node", "widest").agg(F.count("*").alias("n")).groupBy("node").agg(
         F.max_by("widest.node", F.struct("n", "widest")).alias("crowd"))
     crowds = large.join(crowd_of, "node").select(F.col("crowd").alias("node"), "text_id").distinct()
     sizes = crowds.join(texts.select("text_id", "words"), "text_id").groupBy("node").agg(F.greatest(
@@ -312,10 +337,10 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY, recall: float =
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text")
-    sketches = cut_lineage(spark, docs.mapInArrow(_sketch, "doc_id long, text_id long, words long, signature binary"))
+    sketches = cut_lineage(spark, docs.mapInArrow(_sketch, _SKETCH))
     texts = cut_lineage(spark, sketches.filter("words > 0").groupBy("text_id").agg(
         F.min("doc_id").alias("first_doc"), F.count("*").alias("copies"), F.first("words").alias("words"),
-        F.first("signature").alias("signature")))
+        F.first("signature").alias("signature"), F.first("signs").alias("signs")))
     nodes = cut_lineage(spark, _join_large(cut_lineage(spark, _nodes(spark, texts, similarity, recall)), texts))
     held = nodes.groupBy("text_id").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
 
