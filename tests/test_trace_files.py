@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import canon
@@ -53,6 +54,36 @@ def test_many_files_lie_in_few_folders(spark, scratch, monkeypatch):
     assert sorted(r.export_path for r in read.collect()) == sorted(f"run/{k}" for k in range(40))
 
 
+def _documents(root):
+    return {os.path.relpath(folder, root): open(os.path.join(folder, name), encoding="utf-8").read()
+            for folder, _, names in os.walk(root) for name in names if name.endswith(".json")}
+
+
+def test_files_are_the_same_on_a_disk_and_elsewhere(spark, odd, scratch, monkeypatch):
+    table = tr.drop_repeated_exports(trace_plans.load_traces(spark, odd))
+    write_trace_files(table, f"{scratch}/disk")
+    with pytest.raises(FileExistsError):
+        write_trace_files(table, f"{scratch}/disk")
+    monkeypatch.setattr(traces, "on_disk", lambda *_: False)
+    write_trace_files(table, f"{scratch}/elsewhere")
+    assert len(_documents(f"{scratch}/disk")) == table.count()
+    assert _documents(f"{scratch}/disk") == _documents(f"{scratch}/elsewhere")
+
+
+def test_a_file_takes_no_process_of_its_own(spark, scratch):
+    def started():
+        """Processes and threads that the machine has started so far."""
+        with open("/proc/stat") as f:
+            return next(int(line.split()[1]) for line in f if line.startswith("processes"))
+
+    rows = spark.range(1500).selectExpr("concat('run/', id) as export_path")
+    rows = spark.createDataFrame([], trace_plans.TRACE_ROW_SCHEMA).unionByName(rows, True)
+    write_trace_files(rows.limit(1), f"{scratch}/one")
+    before = started()
+    write_trace_files(rows, f"{scratch}/many")
+    assert started() - before < 1000
+
+
 def test_plain_files_keep_their_paths_and_bad_ones_are_listed(spark, scratch):
     root = os.path.join(scratch, "a store 100%+")
     files = {"sub dir/a 1.json": '{"info": {"trace_id": "a"}}', "é%20.json": '{"info": {"trace_id": "b"}}',

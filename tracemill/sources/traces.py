@@ -13,6 +13,11 @@ spell it in letters that every file system takes; ``read_trace_files(..., spelle
 
 from __future__ import annotations
 
+import os
+import uuid
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -23,8 +28,6 @@ from tracemill.schemas import TRACE_SCHEMA
 _NAME_CHARS = 200       # file systems take names of up to 255 bytes
 _SHELVES = 512          # folders right below the root of written trace files; each is listed by one task
 _WRITERS = 128
-# on a local or mounted disk, a checksum file beside each of many small files takes as long as the file itself
-_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 _TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
@@ -36,11 +39,19 @@ def path_below(file_path: Column, root: str) -> Column:
     return F.substr(path, F.lit(len(root) + 2))
 
 
+def _uri(spark: SparkSession, root: str):
+    path = spark._jvm.org.apache.hadoop.fs.Path(root)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toUri()
+
+
 def root_path(spark: SparkSession, root: str) -> str:
     """The absolute path of a folder, without scheme, host and slash at the end."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(root)
-    qualified = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path)
-    return qualified.toUri().getPath().rstrip("/")
+    return _uri(spark, root).getPath().rstrip("/")
+
+
+def on_disk(spark: SparkSession, root: str) -> bool:
+    """Whether a folder lies on a local or mounted disk."""
+    return _uri(spark, root).getScheme() == "file"
 
 
 def spell_path(export_path: Column) -> Column:
@@ -54,20 +65,49 @@ def read_spelled_path(folders: Column) -> Column:
     return F.url_decode(F.translate(F.array_join(pieces, ""), "~!", "%*"))
 
 
+def _write_documents(root: str):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Write each (folder, document) as a file in its folder below ``root``; returns how many there were."""
+        for batch in batches:
+            for folder, document in zip(batch.column("folder").to_pylist(), batch.column("document").to_pylist()):
+                path = f"{root}/{folder}"
+                os.makedirs(path, exist_ok=True)
+                # a task may run twice: so a file gets its name when it is whole
+                with open(part := f"{path}/_{uuid.uuid4().hex}", "w", encoding="utf-8", newline="") as f:
+                    f.write(document + "\n")
+                os.replace(part, f"{path}/trace.json")
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows], pa.int64())], ["files"])
+
+    return run
+
+
 def write_trace_files(traces: DataFrame, root: str) -> None:
     """Write each trace (one row per ``export_path``) as a JSON document in its own file; null fields are left out.
 
-    The files are dealt over shelves, each written by one task: so whole shelves are moved to ``root``
-    at the end, and listed one by one later, whatever the number of traces.
+    The files are dealt over shelves, which are listed one by one later, whatever the number of traces. ``root``
+    must not exist yet and appears when all files are written. On a disk the tasks write the files themselves, since
+    Spark's writer may start a process for each file there, to set its mode. Elsewhere Spark's writer makes
+    them; each shelf is written by one task, so that whole shelves are moved to ``root``.
     """
+    spark = traces.sparkSession
     spelled = spell_path(F.col("export_path"))
     longest = traces.agg(F.max(F.length(spelled))).first()[0] or 0
     names = [f"n{k}" for k in range(longest // _NAME_CHARS + 1)]
     pieces = [F.concat(F.lit("p"), F.substring(spelled, k * _NAME_CHARS + 1, _NAME_CHARS)).alias(n)
               for k, n in enumerate(names)]
     shelf = F.pmod(F.xxhash64(spelled), F.lit(_SHELVES)).alias("shelf")
-    traces.select(shelf, *pieces, *TRACE_SCHEMA.fieldNames()).repartition(_WRITERS, "shelf").write.mode("error").options(
-        **_TIMES, **_NO_CHECKSUM_FILES).partitionBy("shelf", *names).json(root)
+    if not on_disk(spark, root):
+        traces.select(shelf, *pieces, *TRACE_SCHEMA.fieldNames()).repartition(_WRITERS, "shelf").write.mode(
+            "error").options(**_TIMES).partitionBy("shelf", *names).json(root)
+        return
+    path = root_path(spark, root)
+    if os.path.lexists(path):
+        raise FileExistsError(f"{path} exists already")
+    os.makedirs(unfinished := f"{os.path.dirname(path)}/_{uuid.uuid4().hex}")
+    folder = F.concat_ws("/", *[F.concat(F.lit(f"{n}="), c) for n, c in zip(["shelf", *names], [shelf, *pieces])])
+    traces.select(folder.alias("folder"), F.to_json(F.struct(*TRACE_SCHEMA.fieldNames()), _TIMES).alias("document")).mapInArrow(
+        _write_documents(unfinished), "files long").write.format("noop").mode("overwrite").save()
+    os.rename(unfinished, path)
 
 
 def read_trace_files(spark: SparkSession, root: str, multi_line: bool = True, spelled: bool = False) -> DataFrame:
