@@ -4,8 +4,10 @@ import itertools
 import random
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 
+from tracemill.operators import conformance
 from tracemill.operators.conformance import pair_conformance
 from tracemill.operators.petri import mine_logs, tree_to_net
 from tracemill.plans import eventlog_plans
@@ -115,3 +117,21 @@ def test_mined_nets_fit_their_log(spark, odd):
     rows = eventlog_plans.run_net_conformance(spark, odd).collect()
     assert len(rows) > 5
     assert all(r.fitness == 1 and 0 < r.precision <= 1 for r in rows)
+
+
+def test_sequences_that_look_alike_are_followed_once(monkeypatch):
+    monkeypatch.setattr(conformance, "_OUT_ROWS", 1)
+    nets = {"log": conformance.pair_automata(("seq", [("act", "a"), ("act", "b"), ("loop", [("act", "c"), ("tau",)])]))}
+    rows = [{"log": "log", "steps": ["a", "b"] + ["c"] * n, "context": None, "last": None} for n in (1, 2, 3)]
+    found = [tuple(r.values()) for batch in conformance._points(iter([pa.RecordBatch.from_pylist(rows)]), nets)
+             for r in batch.to_pylist()]
+    assert len([r for r in found if r[1] == 0]) == 3    # a, b and the end
+    assert len(found) == len(set(found))
+
+
+def test_letters_do_not_depend_on_the_number_of_activities():
+    steps = [f"act {k * k % 300}" for k in range(900)]
+    pairs = [(("act 0", "act 1"), []), (("act 4", "none"), []), (("none", "act 9"), []), (("none",), [])]
+    for some in (steps[:100], steps, steps + [f"other {k}" for k in range(300)]):
+        assert [list(letters) for _, _, letters in conformance._letters(some, pairs)] == [
+            [pair.index(s) for s in some if s in pair] for pair, _ in pairs]

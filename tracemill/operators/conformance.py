@@ -11,7 +11,6 @@ each piece tells the others what lies before and behind them, so no task holds a
 from __future__ import annotations
 
 import itertools
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -25,6 +24,7 @@ _PRIME, _BASE = (1 << 61) - 1, 0x1F3D5B79A2C4E687
 _STOP = 2       # the step of ending a sequence; 0 and 1 are the pair's activities
 _DEAD = -1      # where a sequence is that the tree does not allow
 _OUT_ROWS = 100_000
+_KNOWN_BYTES = 1 << 26      # of sequences of two activities that a task remembers
 
 
 # --- automaton of a tree for two activities ------------------------------------------------
@@ -122,17 +122,24 @@ def pair_automata(tree: tuple) -> list[tuple[tuple[str, ...], list]]:
 
 # --- points of a log -------------------------------------------------------------------------
 
-def _letters(steps: list[str], pairs: list) -> Iterator[tuple[int, list, list[int]]]:
+def _letters(steps: list[str], pairs: list) -> Iterator[tuple[int, list, bytes]]:
     """For each pair its number, its automaton and its letters among the steps."""
-    places = defaultdict(list)
-    for i, activity in enumerate(steps):
-        places[activity].append(i)
+    codes = {activity: k for k, activity in enumerate(dict.fromkeys(steps))}
+    if len(codes) > 256:
+        for number, (pair, states) in enumerate(pairs):
+            yield number, states, bytes(pair.index(activity) for activity in steps if activity in pair)
+        return
+    coded, every = bytes(codes[activity] for activity in steps), bytes(range(len(codes)))
     for number, (pair, states) in enumerate(pairs):
-        yield number, states, [letter for _, letter in sorted(
-            (i, letter) for letter, activity in enumerate(pair) for i in places.get(activity, ()))]
+        own = {codes[activity]: letter for letter, activity in enumerate(pair) if activity in codes}
+        letters = b""
+        if own:
+            told = bytes(own.get(code, 0) for code in every).ljust(256)
+            letters = coded.translate(told, every.translate(None, bytes(own)))
+        yield number, states, letters
 
 
-def _walk(states: list, state: int, letters: list[int]) -> int:
+def _walk(states: list, state: int, letters: bytes) -> int:
     for letter in letters:
         if state == _DEAD:
             break
@@ -189,33 +196,52 @@ def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _points(batches: Iterator[pa.RecordBatch], nets: dict) -> Iterator[pa.RecordBatch]:
-    """One row for each step that a sequence takes where the tree can follow it, without repeats inside a batch."""
+    """One row for each step that a sequence takes where the tree can follow it, with few repeats.
+
+    Many sequences look alike once all but two activities are left out; a task follows each of those once.
+    """
     alone = {"before": 0, "state": 0, "behind": _checksum([_STOP])}
-    found = set()
+    allowed = {log: [[sum(1 << i for i, after in enumerate(moves) if after != _DEAD) | stops << _STOP for *moves, stops in states]
+                     for _, states in pairs] for log, pairs in nets.items()}
+    found: list[list] = [[] for _ in _POINTS]
+    known, size = set(), 0
 
     def packed():
-        columns = zip(*found) if found else [[]] * len(_POINTS)
-        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _POINTS)], schema=_POINTS)
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(found, _POINTS)], schema=_POINTS)
 
     for batch in batches:
         for row in batch.to_pylist():
-            for number, states, letters in _letters(row["steps"], nets[row["log"]]):
+            log = row["log"]
+            for number, states, letters in _letters(row["steps"], nets[log]):
+                if not row["context"]:
+                    if (key := (log, number, letters)) in known:
+                        continue
+                    if size > _KNOWN_BYTES:
+                        known.clear()
+                        size = 0
+                    known.add(key)
+                    size += len(letters) + 200
                 place = row["context"][number] if row["context"] else alone
                 behind = [place["behind"]]
                 for letter in reversed(letters):
-                    behind.append(_checksum([letter], behind[-1]))
-                before, state = place["before"], place["state"]
-                for step in [*letters, _STOP] if row["last"] is not False else letters:
+                    behind.append((behind[-1] * _BASE + letter + 1) % _PRIME)
+                steps = letters + bytes([_STOP]) if row["last"] is not False else letters
+                before, state, came, reached = place["before"], place["state"], [], []
+                for step in steps:
                     if state == _DEAD:
                         break
-                    *after, stops = states[state]
-                    allowed = sum(1 << i for i, s in enumerate(after) if s != _DEAD) | stops << _STOP
-                    found.add((row["log"], number, state, allowed, before, behind.pop(), 1 << step))
+                    came.append(before)
+                    reached.append(state)
                     if step != _STOP:
-                        before, state = _checksum([step], before), after[step]
-                if len(found) >= _OUT_ROWS:
+                        before, state = (before * _BASE + step + 1) % _PRIME, states[state][step]
+                n = len(reached)
+                for column, values in zip(found, [[log] * n, [number] * n, reached, [allowed[log][number][s] for s in reached],
+                                                  came, behind[::-1][:n], [1 << step for step in steps[:n]]]):
+                    column += values
+                if len(found[0]) >= _OUT_ROWS:
                     yield packed()
-                    found.clear()
+                    for column in found:
+                        column.clear()
     yield packed()
 
 
